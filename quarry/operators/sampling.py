@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 THIN_ABOVE = 100_000
 
 
-def hash_unit(cols: Sequence[str | Column], seed: int) -> Column:
-    """A pseudo-random number in [0, 1) from a seeded hash of ``cols``."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) if isinstance(c, str) else c for c in cols])
+def hash_unit(cols: Sequence[str | Column], seed: int, purpose: str = "") -> Column:
+    """A pseudo-random number in [0, 1) from a seeded hash of ``cols``.
+
+    ``purpose`` salts the hash so that, for one seed, sampling and splitting
+    draw independent numbers for the same row.
+    """
+    h = F.xxhash64(F.lit(seed), F.lit(purpose), *[F.col(c) if isinstance(c, str) else c for c in cols])
     # Keep 53 bits so the double is exact.
     return (F.shiftrightunsigned(h, 11)).cast("double") / F.lit(float(2 ** 53))
 
@@ -33,7 +37,7 @@ def sample_exact(df: DataFrame, n: int, key_cols: Sequence[str], seed: int = 42)
     first thinned by a hash threshold chosen from the row count, with a margin
     of many standard deviations, and the exact take runs on the remainder.
     """
-    u = hash_unit(key_cols, seed)
+    u = hash_unit(key_cols, seed, "sample")
     ranked = df.withColumn("__u", u)
     if n > THIN_ABOVE:
         total = df.count()
@@ -51,7 +55,7 @@ def sample_exact(df: DataFrame, n: int, key_cols: Sequence[str], seed: int = 42)
 def train_valid_split(df: DataFrame, id_col: str, fraction: float = 0.75, seed: int = 42,
                       name: str = "split") -> DataFrame:
     """Label each row ``train`` or ``valid`` from a seeded hash of its ID."""
-    u = hash_unit([id_col], seed)
+    u = hash_unit([id_col], seed, "split")
     return df.withColumn(name, F.when(u < F.lit(fraction), "train").otherwise("valid"))
 
 
