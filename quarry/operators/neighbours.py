@@ -25,21 +25,33 @@ POINTS_PER_CELL = 8.0
 
 
 def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims: list[str], k: int,
-             carry: list[str] | None = None) -> DataFrame:
+             carry: list[str] | None = None, cell_dims: list[str] | None = None) -> DataFrame:
     """The ``k`` nearest reference rows of every query row.
 
     Returns query_id, ref_id, rank (1..k), dist and the ``carry`` columns of
     the reference row. Rows with a NULL coordinate take no part.
+
+    In many dimensions, pass ``cell_dims``: columns (on both sides) holding
+    an orthonormal projection of ``dims``, such as leading principal
+    components. Cubes are then laid over the projection; since a projected
+    distance never exceeds the full one, the stopping rule stays exact.
     """
     carry = carry or []
-    d = len(dims)
-    qn = [f"__q{i}" for i in range(d)]
-    rn = [f"__r{i}" for i in range(d)]
-    q = query.select(query_id, *[F.col(c).cast("double").alias(n) for c, n in zip(dims, qn)]).dropna(subset=qn)
-    r = ref.select(ref_id, *carry, *[F.col(c).cast("double").alias(n) for c, n in zip(dims, rn)]).dropna(subset=rn)
+    cell_dims = cell_dims or dims
+    d = len(cell_dims)
+    # Coordinates travel as one array column, so the plan stays small however
+    # many dimensions there are.
+    def packed(df, id_col, extra, vec, cvec):
+        arr = F.array(*[F.col(c).cast("double") for c in dims])
+        carr = F.array(*[F.col(c).cast("double") for c in cell_dims])
+        out = df.select(id_col, *extra, arr.alias(vec), carr.alias(cvec))
+        return out.filter(~F.exists(vec, lambda x: x.isNull()) & ~F.exists(cvec, lambda x: x.isNull()))
+
+    q = reliable_checkpoint(packed(query, query_id, [], "__qv", "__qc"))
+    r = reliable_checkpoint(packed(ref, ref_id, carry, "__rv", "__rc"))
     stats = r.agg(F.count(F.lit(1)).alias("n"),
-                  *[F.min(c).alias(f"lo{i}") for i, c in enumerate(rn)],
-                  *[F.max(c).alias(f"hi{i}") for i, c in enumerate(rn)]).first()
+                  *[F.min(F.col("__rc")[i]).alias(f"lo{i}") for i in range(d)],
+                  *[F.max(F.col("__rc")[i]).alias(f"hi{i}") for i in range(d)]).first()
     n = stats["n"]
     if n == 0:
         return q.select(query_id, F.lit(None).alias(ref_id), F.lit(1).alias("rank"),
@@ -50,23 +62,23 @@ def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims:
     lo = [stats[f"lo{i}"] for i in range(d)]
     keys = [f"__c{i}" for i in range(d)]
 
-    def cells(df, names):
-        for i, (name, key) in enumerate(zip(names, keys)):
-            df = df.withColumn(key, F.floor((F.col(name) - lo[i]) / h).cast("int"))
-        return df
+    def cells(df, cvec):
+        return df.select("*", *[F.floor((F.col(cvec)[i] - lo[i]) / h).cast("int").alias(key)
+                                for i, key in enumerate(keys)]).drop(cvec)
 
-    rcell = cells(r, rn)
-    pending = cells(q, qn)
+    rcell = cells(r, "__rc")
+    pending = cells(q, "__qc")
     max_ring = int(math.ceil(max(spans) / h)) + 1
     results = []
     ring = 1
     while True:
         rr = min(ring, max_ring)
         offsets = F.array(*[F.array(*[F.lit(v) for v in off]) for off in itertools.product(range(-rr, rr + 1), repeat=d)])
-        probes = pending.select(query_id, *qn, *keys, F.explode(offsets).alias("__o"))
-        probes = probes.select(query_id, *qn, *[(F.col(key) + F.col("__o")[i]).alias(key) for i, key in enumerate(keys)])
+        probes = pending.select(query_id, "__qv", *keys, F.explode(offsets).alias("__o"))
+        probes = probes.select(query_id, "__qv", *[(F.col(key) + F.col("__o")[i]).alias(key) for i, key in enumerate(keys)])
         cand = probes.join(rcell, keys, "inner")
-        dist = F.sqrt(sum(((F.col(a) - F.col(b)) * (F.col(a) - F.col(b)) for a, b in zip(qn, rn)), F.lit(0.0)))
+        sq = F.zip_with("__qv", "__rv", lambda a, b: (a - b) * (a - b))
+        dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
         cand = cand.select(query_id, ref_id, *carry, dist.alias("dist"))
         w = Window.partitionBy(query_id).orderBy(F.col("dist").asc(), F.col(ref_id).asc())
         top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
