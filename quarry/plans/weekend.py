@@ -104,23 +104,22 @@ def weekly_t_test(spark: SparkSession, folder: str, community: str = "canada") -
 def weekend_study(spark: SparkSession, folder: str, community: str = "canada") -> DataFrame:
     """Every test of the study with its statistic and p-value, one row per test.
 
-    The daily counts (at most a few hundred rows) are checkpointed once so the
-    eleven tests do not each rescan the comments.
+    The daily counts (at most a few hundred rows per community) are
+    checkpointed once; normality for every transform and group is one
+    grouped aggregate and Brown-Forsythe for every transform one keyed pass,
+    so the study is five small aggregations.
     """
     daily = reliable_checkpoint(_daily(spark, folder, community))
-    parts = [t_test_of(daily).select(F.lit("t_raw").alias("test"), F.col("t").alias("statistic"), "p_value")]
-    long = _transformed(daily)
-    for name in TRANSFORMS:
-        sub = long.filter(F.col("transform") == name).select("weekend", F.col("value").alias("count"))
-        suffix = "" if name == "raw" else f"_{name}"
-        norm = normality_of(sub)
-        parts.append(norm.select(F.concat(F.lit("normal_"), F.col("group"), F.lit(suffix)).alias("test"),
-                                 "statistic", "p_value"))
-        parts.append(levene_of(sub).select(F.lit(f"levene_{name}").alias("test"), "statistic", "p_value"))
-    parts.append(weekly_t_of(daily).select(F.lit("t_weekly").alias("test"), F.col("t").alias("statistic"), "p_value"))
-    parts.append(rank_sum_of(daily).select(F.lit("mann_whitney").alias("test"), F.col("u").alias("statistic"),
-                                           "p_value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    long = _transformed(daily).withColumn("group", F.when(F.col("weekend"), "weekend").otherwise("weekday"))
+    suffix = F.when(F.col("transform") == "raw", F.lit("")).otherwise(F.concat(F.lit("_"), F.col("transform")))
+    keyed = long.withColumn("tg", F.concat_ws("|", "transform", "group"))
+    norm = dagostino_k2(keyed, "tg", "value").select(
+        F.split("tg", r"\|").getItem(0).alias("transform"), F.split("tg", r"\|").getItem(1).alias("group"),
+        "statistic", "p_value")
+    norm = norm.select(F.concat(F.lit("normal_"), F.col("group"), suffix).alias("test"), "statistic", "p_value")
+    lev = brown_forsythe(long, "weekend", "value", by=["transform"]).select(
+        F.concat(F.lit("levene_"), F.col("transform")).alias("test"), "statistic", "p_value")
+    t_raw = t_test_of(daily).select(F.lit("t_raw").alias("test"), F.col("t").alias("statistic"), "p_value")
+    t_week = weekly_t_of(daily).select(F.lit("t_weekly").alias("test"), F.col("t").alias("statistic"), "p_value")
+    mw = rank_sum_of(daily).select(F.lit("mann_whitney").alias("test"), F.col("u").alias("statistic"), "p_value")
+    return t_raw.unionByName(norm).unionByName(lev).unionByName(t_week).unionByName(mw)
