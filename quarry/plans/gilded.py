@@ -21,14 +21,18 @@ from quarry.sources.tables import read_table
 SEED = 42
 THRESHOLD = 40
 NUMERIC = ["score", "controversiality", "body_chars", "edited_flag"]
+TIE_BREAK = ["controversiality", "gilded", "edited", "distinguished", "body"]
 # Ordinal levels of the distinguished mark.
 DISTINGUISHED_LEVELS = {"none": 0, "moderator": 1, "admin": 2}
 
 
 def latest_comments(df: DataFrame) -> DataFrame:
-    """One row per comment id: the latest retrieval, then the highest score."""
+    """One row per comment id: the latest retrieval, then the highest score (NULL lowest)."""
     cols = [c for c in df.columns if c != "id"]
-    order = F.struct(F.col("retrieved_on"), F.col("score").isNotNull(), F.col("score"))
+    # NULL retrieval times and scores rank lowest; copies tied on both are
+    # told apart by their other columns (non-NULL first) so the pick is stable.
+    keys = ["retrieved_on", "score"] + [c for c in TIE_BREAK if c in cols]
+    order = F.struct(*[x for c in keys for x in (F.col(c).isNotNull(), F.col(c))])
     best = df.groupBy("id").agg(F.max_by(F.struct(*cols), order).alias("__c"))
     return best.select("id", "__c.*")
 
@@ -63,7 +67,10 @@ def gilded_features(spark: SparkSession, folder: str) -> DataFrame:
 
 LATEST_SQL = """
 WITH c AS (SELECT id, arg_max(row(score, controversiality, body, edited, distinguished, gilded),
-                              row(retrieved_on, score IS NOT NULL, score)) AS r
+                              row(retrieved_on IS NOT NULL, retrieved_on, score IS NOT NULL, score,
+                                  controversiality IS NOT NULL, controversiality, gilded IS NOT NULL, gilded,
+                                  edited IS NOT NULL, edited, distinguished IS NOT NULL, distinguished,
+                                  body IS NOT NULL, body)) AS r
            FROM forum_comments GROUP BY id),
 f AS (SELECT id, CAST(coalesce(r[1], 0) AS BIGINT) AS score, CAST(r[2] AS BIGINT) AS controversiality,
              CAST(length(r[3]) AS INTEGER) AS body_chars,
