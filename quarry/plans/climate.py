@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.neighbours import knn_join, knn_vote
+from quarry.operators.reshape import crosstab
 from quarry.operators.sampling import train_valid_split
 from quarry.session import reliable_checkpoint
 from quarry.sources.files import write_csv
@@ -132,10 +133,8 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_profile(spark: SparkSession, folder: str, k: int = 9) -> DataFrame:
     """Count matrix of city labels against clusters, with zeros for empty cells."""
     clusters = reliable_checkpoint(kmeans_of(spark, folder, k))
-    counts = clusters.groupBy("city", "cluster").agg(F.count(F.lit(1)).alias("count"))
-    grid = clusters.select("city").distinct().select("city", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("cluster"))
-    return grid.join(counts, ["city", "cluster"], "left").select(
-        "city", F.col("cluster").cast("int"), F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+    tab = crosstab(clusters, "city", "cluster", list(range(k)))
+    return tab.select("city", F.col("cluster").cast("int"), F.col("count").cast("bigint"))
 
 
 # ---------------------------------------------------------------- classification
