@@ -13,7 +13,6 @@ Ties in distance are broken by the smaller reference id.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame, Window
@@ -73,15 +72,20 @@ def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims:
     ring = 1
     while True:
         rr = min(ring, max_ring)
-        offsets = F.array(*[F.array(*[F.lit(v) for v in off]) for off in itertools.product(range(-rr, rr + 1), repeat=d)])
-        probes = pending.select(query_id, "__qv", *keys, F.explode(offsets).alias("__o"))
-        probes = probes.select(query_id, "__qv", *[(F.col(key) + F.col("__o")[i]).alias(key) for i, key in enumerate(keys)])
+        # One explode of the offsets -rr..rr per dimension: the probes are every
+        # cube within the ring, with expressions whose size does not grow with it.
+        probes = pending.select(query_id, "__qv", *keys)
+        for key in keys:
+            probes = (probes.select("*", F.explode(F.sequence(F.lit(-rr), F.lit(rr))).alias("__o"))
+                      .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
         cand = probes.join(rcell, keys, "inner")
         sq = F.zip_with("__qv", "__rv", lambda a, b: (a - b) * (a - b))
         dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
         cand = cand.select(query_id, ref_id, *carry, dist.alias("dist"))
         w = Window.partitionBy(query_id).orderBy(F.col("dist").asc(), F.col(ref_id).asc())
-        top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        # Each round's k best are written once and reused for the stopping
+        # test, the next round's pending queries and the final union.
+        top = reliable_checkpoint(cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
         if rr >= max_ring:
             results.append(top)
             break

@@ -14,7 +14,6 @@ distance go to the smallest right-hand id.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -34,10 +33,6 @@ def _cells(df: DataFrame, lat: str, lon: str, h: float) -> DataFrame:
             .withColumn("__cz", F.floor(z / h).cast("int")))
 
 
-def _ring(r: int) -> list[tuple[int, int, int]]:
-    return list(itertools.product(range(-r, r + 1), repeat=3))
-
-
 def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                  left_lat: str = "latitude", left_lon: str = "longitude",
                  right_lat: str = "latitude", right_lon: str = "longitude",
@@ -65,12 +60,12 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     r = 1
     while True:
         covers_all = r * h >= 2.0
-        offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                            for a, b, c in _ring(min(r, int(math.ceil(2.0 / h)) + 1))])
-        probes = (pending.select(left_id, "__llat", "__llon", "__cx", "__cy", "__cz",
-                                 F.explode(offsets).alias("__o"))
-                  .select(left_id, "__llat", "__llon", (F.col("__cx") + F.col("__o.a")).alias("__cx"),
-                          (F.col("__cy") + F.col("__o.b")).alias("__cy"), (F.col("__cz") + F.col("__o.c")).alias("__cz")))
+        rr = min(r, int(math.ceil(2.0 / h)) + 1)
+        # Every cube within the ring: one explode of -rr..rr per axis.
+        probes = pending.select(left_id, "__llat", "__llon", "__cx", "__cy", "__cz")
+        for key in ("__cx", "__cy", "__cz"):
+            probes = (probes.select("*", F.explode(F.sequence(F.lit(-rr), F.lit(rr))).alias("__o"))
+                      .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
         cand = probes.join(rcell, ["__cx", "__cy", "__cz"], "inner")
         cand = cand.withColumn("__d", great_circle_m(F.col("__llat"), F.col("__llon"), F.col("__rlat"), F.col("__rlon")))
         best = cand.groupBy(left_id).agg(F.min_by(F.struct("__d", right_id, *carry), F.struct("__d", right_id)).alias("__b"))

@@ -170,7 +170,7 @@ def classify(spark: SparkSession, folder: str, seed: int = SEED) -> tuple[DataFr
     models = {
         "bayes": NaiveBayes(modelType="gaussian"),
         "forest": RandomForestClassifier(numTrees=200, maxDepth=18, seed=seed),
-        "boosting": OneVsRest(classifier=GBTClassifier(maxIter=50, maxDepth=3, seed=seed), parallelism=4),
+        "boosting": OneVsRest(classifier=GBTClassifier(maxIter=50, maxDepth=3, seed=seed), parallelism=8),
     }
     fitted = {}
     for name, est in models.items():
