@@ -30,8 +30,11 @@ def crosstab(df: DataFrame, row: str, col: str, col_values: Sequence | None = No
         found = df.select(col).distinct().collect()
         col_values = sorted((r[0] for r in found), key=lambda v: (v is None, v))
     values = F.array(*[F.lit(v) for v in col_values])
-    grid = df.select(row).distinct().select(row, F.explode(values).alias(col))
-    return grid.join(counts, [row, col], "left").select(row, col, F.coalesce("count", F.lit(0)).alias("count"))
+    grid = df.select(row).distinct().select(F.col(row).alias("__r"), F.explode(values).alias("__c"))
+    # NULL is a category of its own, so the keys are matched null-safely.
+    cond = F.col("__r").eqNullSafe(F.col(row)) & F.col("__c").eqNullSafe(F.col(col))
+    out = grid.join(counts, cond, "left")
+    return out.select(F.col("__r").alias(row), F.col("__c").alias(col), F.coalesce("count", F.lit(0)).alias("count"))
 
 
 def marginal_totals(cells: DataFrame, axis: str, measure: str = "total") -> DataFrame:

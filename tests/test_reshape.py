@@ -11,9 +11,10 @@ def test_melt_and_crosstab(spark):
     df = spark.createDataFrame([(1, 2.0, 3.0), (2, 4.0, None)], "id int, a double, b double")
     got = sorted(tuple(r) for r in reshape.melt(df, ["id"], ["a", "b"]).collect())
     assert got == [(1, "a", 2.0), (1, "b", 3.0), (2, "a", 4.0), (2, "b", None)]
-    labels = spark.createDataFrame([("x", 0), ("x", 1), ("y", 1), ("y", 1)], "city string, cluster int")
-    tab = sorted(tuple(r) for r in reshape.crosstab(labels, "city", "cluster", [0, 1, 2]).collect())
-    assert tab == [("x", 0, 1), ("x", 1, 1), ("x", 2, 0), ("y", 0, 0), ("y", 1, 2), ("y", 2, 0)]
+    labels = spark.createDataFrame([("x", 0), ("x", 1), ("y", 1), ("y", 1), (None, 2)], "city string, cluster int")
+    tab = sorted((tuple(r) for r in reshape.crosstab(labels, "city", "cluster", [0, 1, 2]).collect()), key=str)
+    assert tab == sorted([("x", 0, 1), ("x", 1, 1), ("x", 2, 0), ("y", 0, 0), ("y", 1, 2), ("y", 2, 0),
+                          (None, 0, 0), (None, 1, 0), (None, 2, 1)], key=str)
 
 
 def test_pooled_mean_is_not_mean_of_means(spark):
