@@ -96,6 +96,22 @@ def fit_next_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(f, c) for f, c in zip(FEATURES, coefs)], "feature string, coefficient double")
 
 
+def fit_next_temperature_job(spark: SparkSession, folder: str, model_dir: str) -> DataFrame:
+    """Fit the forecast, save the model for later scoring and return its coefficients."""
+    model = fit_regression(training_rows(readings(spark, folder)))
+    model.write().overwrite().save(model_dir)
+    return spark.createDataFrame([(f, c) for f, c in zip(FEATURES, coefficients_of(model))],
+                                 "feature string, coefficient double")
+
+
+def score_with_saved(spark: SparkSession, rows: DataFrame, model_dir: str) -> DataFrame:
+    """Forecast the next temperature of ``rows`` with a model saved by :func:`fit_next_temperature_job`."""
+    from pyspark.ml.regression import LinearRegressionModel
+    model = LinearRegressionModel.load(model_dir)
+    vec = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="skip").transform(rows)
+    return model.transform(vec).drop("features")
+
+
 def predictions_of(rows: DataFrame, coefs: list[float]) -> DataFrame:
     pred = sum((F.col(f) * c for f, c in zip(FEATURES, coefs)), F.lit(0.0))
     return rows.withColumn("prediction", pred)

@@ -89,3 +89,14 @@ def test_lowess_matches_brute_force_across_blocks(spark, monkeypatch):
         want = _brute_lowess(part.x.to_numpy(), part.y.to_numpy(), 0.3, 3)
         g = got[got.host == host].sort_values("x")["smoothed"].to_numpy()
         assert np.allclose(g, want, rtol=1e-8, atol=1e-8)
+
+
+def test_saved_model_scores_like_the_coefficients(spark, sf):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="model-", dir="/tmp") + "/m"
+    coefs = {r.feature: r.coefficient for r in sensors.fit_next_temperature_job(spark, sf, path).collect()}
+    rows = sensors.training_rows(sensors.readings(spark, sf)).limit(50)
+    scored = sensors.score_with_saved(spark, rows, path).collect()
+    for r in scored:
+        want = sum(r[f] * coefs[f] for f in sensors.FEATURES)
+        assert r.prediction == pytest.approx(want, rel=1e-9, abs=1e-9)
