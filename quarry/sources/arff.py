@@ -39,13 +39,14 @@ def arff_schema(header_lines: list[str]) -> tuple[T.StructType, dict[str, list[s
 
 
 def _header(spark: SparkSession, path: str, limit: int = 10_000) -> list[str]:
+    """Lines up to and including ``@data``; only these reach the driver."""
     lines = spark.read.text(path).limit(limit).collect()
     header = []
     for r in lines:
         header.append(r.value)
         if r.value.strip().lower().startswith("@data"):
-            break
-    return header
+            return header
+    raise ValueError(f"no @data line within the first {limit} lines of {path}")
 
 
 def read_arff(spark: SparkSession, path: str) -> DataFrame:

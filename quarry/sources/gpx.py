@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GPX_ROOT = 'gpx version="1.0" creator="quarry" xmlns="http://www.topografix.com/GPX/1/0"'
+SEGMENT_POINTS = 100_000
 
 TRKPT_SCHEMA = T.StructType([
     T.StructField("_lat", T.DoubleType()),
@@ -45,15 +46,21 @@ def write_gpx(points: DataFrame, path: str, digits: int = 7, time_col: str | Non
               mode: str = "overwrite") -> None:
     """Write one GPX document per track under ``path/track_id=<id>/``.
 
-    ``points`` needs track_id, seq (point order), lat, lon and, when
-    ``time_col`` is given, that timestamp column.
+    ``points`` needs track_id, seq (point order, consecutive integers), lat,
+    lon and, when ``time_col`` is given, that timestamp column.
     """
     pts = formatted_points(points, digits, time_col)
     fields = [F.col("lat_text").alias("_lat"), F.col("lon_text").alias("_lon")]
     if time_col:
         fields.append(F.col("time_text").alias("time"))
     ordered = F.sort_array(F.collect_list(F.struct(F.col("seq").alias("seq"), F.struct(*fields).alias("p"))))
-    tracks = pts.groupBy("track_id").agg(ordered.alias("pts"))
-    tracks = tracks.select("track_id", F.struct(F.transform("pts", lambda s: s["p"]).alias("trkpt")).alias("trkseg"))
-    (tracks.repartition("track_id").write.mode(mode).format("xml")
+    # One <trk> element holds at most SEGMENT_POINTS consecutive points, so no
+    # row grows with the length of a track; longer tracks are written as
+    # consecutive elements of the same document.
+    part = F.floor(F.col("seq") / F.lit(SEGMENT_POINTS)).alias("__part")
+    tracks = pts.groupBy("track_id", part).agg(ordered.alias("pts"))
+    tracks = tracks.select("track_id", "__part",
+                           F.struct(F.transform("pts", lambda s: s["p"]).alias("trkpt")).alias("trkseg"))
+    tracks = tracks.repartition("track_id").sortWithinPartitions("track_id", "__part").drop("__part")
+    (tracks.write.mode(mode).format("xml")
      .option("rootTag", GPX_ROOT).option("rowTag", "trk").partitionBy("track_id").save(path))

@@ -30,3 +30,21 @@ d,N,3.5,0
     assert dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)["genergy"] == "double"
     rows = sorted(tuple(r) for r in df.collect())
     assert rows == [("a", "N", 15180.0, "0"), ("b", "W", None, "1"), ("d", "N", 3.5, "0")]
+
+
+def test_gpx_round_trip_keeps_order_and_decimals(spark):
+    import tempfile
+    from pyspark.sql import functions as F
+    import quarry.sources.gpx as gpx
+    out = tempfile.mkdtemp(prefix="gpx-", dir="/tmp") + "/tracks"
+    pts = spark.createDataFrame([(7, i, 49.0 + i * 1e-5, -123.0 - i * 2e-5) for i in range(25)],
+                                "track_id long, seq long, lat double, lon double")
+    old = gpx.SEGMENT_POINTS
+    gpx.SEGMENT_POINTS = 10
+    try:
+        gpx.write_gpx(pts, out, digits=7)
+    finally:
+        gpx.SEGMENT_POINTS = old
+    back = gpx.read_gpx(spark, out).orderBy("position").collect()
+    assert [round(r.lat, 7) for r in back] == [round(49.0 + i * 1e-5, 7) for i in range(25)]
+    assert [round(r.lon, 7) for r in back] == [round(-123.0 - i * 2e-5, 7) for i in range(25)]
