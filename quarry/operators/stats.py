@@ -186,14 +186,17 @@ def dagostino_k2(df: DataFrame, group: str | None, value: str) -> DataFrame:
 
 # ---------------------------------------------------------------- rank sum
 
-def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int = 64) -> DataFrame:
-    """For a table of distinct values with weights, add ``before`` = total weight of smaller values.
+def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int = 64,
+                        by: list[str] | None = None) -> DataFrame:
+    """For a table of distinct values with weights, add ``before`` = total weight of smaller values
+    (within each ``by`` key).
 
     Distributed prefix sum: values are cut into ``buckets`` ranges at
-    approximate quantiles; a window inside each range gives local prefixes and
-    the (``buckets``-row) table of range totals gives their offsets. No window
-    ever runs over the whole table in one task.
+    approximate quantiles; a window inside each (key, range) gives local
+    prefixes and the small table of range totals (at most ``buckets`` rows per
+    key) gives their offsets. No window runs over a whole key in one task.
     """
+    by = by or []
     probs = [i / buckets for i in range(1, buckets)]
     # The range bounds are a fixed-size list (buckets - 1 values).
     found = counts.agg(F.percentile_approx(value, probs, 10000).alias("b")).first()
@@ -202,12 +205,12 @@ def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int
     for b in bounds:
         bucket = bucket + F.when(F.col(value) > F.lit(b), 1).otherwise(0)
     t = counts.withColumn("__bucket", F.coalesce(bucket, F.lit(0)))
-    w = Window.partitionBy("__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*by, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("__local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    totals = t.groupBy("__bucket").agg(F.sum(weight).alias("__tot"))
-    ow = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(ow), F.lit(0))).select("__bucket", "__off")
-    return (t.join(F.broadcast(offsets), "__bucket")
+    totals = t.groupBy(*by, "__bucket").agg(F.sum(weight).alias("__tot"))
+    ow = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(ow), F.lit(0))).select(*by, "__bucket", "__off")
+    return (t.join(offsets, [*by, "__bucket"])
             .withColumn("before", F.col("__off") + F.col("__local"))
             .drop("__bucket", "__local", "__off"))
 
@@ -223,11 +226,7 @@ def mann_whitney(df: DataFrame, flag: Column, value: str, by: list[str] | None =
     base = df.filter(v.isNotNull()).select(*by, v.alias("v"), flag.alias("f"))
     counts = base.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("t"),
                                         F.count(F.when(F.col("f"), 1)).alias("t1"))
-    if by:
-        w = Window.partitionBy(*by).orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("before", F.coalesce(F.sum("t").over(w), F.lit(0)))
-    else:
-        ranked = value_prefix_counts(counts, "v", "t")
+    ranked = value_prefix_counts(counts, "v", "t", by=by)
     mid = F.col("before") + (F.col("t") + 1) / 2.0
     agg = [F.sum(F.col("t1") * mid).alias("r1"), F.sum("t1").cast("double").alias("n1"),
            F.sum("t").cast("double").alias("N"), F.sum(F.pow(F.col("t").cast("double"), 3) - F.col("t")).alias("ties")]

@@ -94,3 +94,14 @@ def test_chi_square_yates(spark):
     e = np.array([30 * 40, 30 * 60, 70 * 40, 70 * 60]) / 100.0
     want = (np.maximum(0, np.abs(o - e) - 0.5) ** 2 / e).sum()
     assert r.chi2 == pytest.approx(want) and r.p_value == pytest.approx(math.erfc(math.sqrt(want / 2)))
+
+
+def test_keyed_rank_sum_equals_separate_calls(spark):
+    rng = np.random.default_rng(9)
+    rows = [(k, float(v), bool(f)) for k in ("p", "q") for v, f in
+            zip(rng.integers(0, 30, 400), rng.integers(0, 2, 400))]
+    df = spark.createDataFrame(rows, "k string, v double, f boolean")
+    keyed = {r.k: (r.u, r.p_value) for r in stats.mann_whitney(df, F.col("f"), "v", by=["k"]).collect()}
+    for k in ("p", "q"):
+        one = stats.mann_whitney(df.filter(F.col("k") == k), F.col("f"), "v").first()
+        assert keyed[k][0] == pytest.approx(one.u) and keyed[k][1] == pytest.approx(one.p_value)
