@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.series import positions
+from quarry.operators.stats import exact_median
 from quarry.session import reliable_checkpoint
 
 MIN_BLOCK = 4096
@@ -110,7 +111,7 @@ def lowess(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iterat
         if it == iterations:
             break
         resid = F.abs(F.col("__y") - F.col("__fit"))
-        med = current.groupBy(*by).agg(F.median(resid).alias("__s"))
+        med = exact_median(current.select(*by, resid.alias("__e")), by, "__e", "__s")
         u = F.least(F.lit(1.0), resid / (F.lit(6.0) * F.col("__s")))
         weight = (F.when(F.col("__s") > 0, F.pow(1 - u * u, 2))
                   .otherwise(F.when(resid == 0, F.lit(1.0)).otherwise(F.lit(0.0))))

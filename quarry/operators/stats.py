@@ -8,6 +8,7 @@ Arrow UDF that looks up the tail probability.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def brown_forsythe(df: DataFrame, group: str, value: str, by: list[str] | None =
     by = by or []
     v = F.col(value).cast("double")
     rows = df.filter(v.isNotNull()).select(*by, group, v.alias("v"))
-    med = rows.groupBy(*by, group).agg(F.median("v").alias("med"))
+    med = exact_median(rows, [*by, group], "v", "med")
     dev = rows.join(med, [*by, group]).select(*by, group, F.abs(F.col("v") - F.col("med")).alias("d"))
     out = anova(dev, group, "d", by)
     return out.select(*by, F.col("f").alias("statistic"), "p_value")
@@ -201,10 +202,11 @@ def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int
     # The range bounds are a fixed-size list (buckets - 1 values).
     found = counts.agg(F.percentile_approx(value, probs, 10000).alias("b")).first()
     bounds = sorted(set(found["b"] or []))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col(value) > F.lit(b), 1).otherwise(0)
-    t = counts.withColumn("__bucket", F.coalesce(bucket, F.lit(0)))
+    # Binary search over the sorted bounds, inside the JVM.
+    splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
+    bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="__bucket", handleInvalid="keep")
+    t = bucketizer.transform(counts.withColumn(value, F.col(value).cast("double")))
+    t = t.withColumn("__bucket", F.col("__bucket").cast("int"))
     w = Window.partitionBy(*by, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("__local", F.coalesce(F.sum(weight).over(w), F.lit(0)))
     totals = t.groupBy(*by, "__bucket").agg(F.sum(weight).alias("__tot"))
@@ -215,6 +217,30 @@ def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int
             .drop("__bucket", "__local", "__off"))
 
 
+def exact_median(df: DataFrame, by: list[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``by`` key (mean of the two middle values for even counts).
+
+    Distinct values are counted, ranked with :func:`value_prefix_counts`, and
+    the value(s) covering the middle rank(s) picked by a filter, so no group's
+    values are ever held in one buffer.
+    """
+    v = F.col(value).cast("double")
+    counts = df.filter(v.isNotNull()).groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__t"))
+    ranked = value_prefix_counts(counts, "__v", "__t", buckets=1024, by=by)
+    sizes = counts.groupBy(*by).agg(F.sum("__t").alias("__n"))
+    ranked = ranked.join(sizes, by) if by else ranked.withColumn("__n", sizes.select("__n").scalar())
+    lo_k = F.floor((F.col("__n") - 1) / 2)
+    hi_k = F.floor(F.col("__n") / 2)
+
+    def covers(k):
+        return (F.col("before") <= k) & (k < F.col("before") + F.col("__t"))
+
+    picked = ranked.select(*by, F.when(covers(lo_k), F.col("__v")).alias("__lo"),
+                           F.when(covers(hi_k), F.col("__v")).alias("__hi"))
+    agg = [((F.max("__lo") + F.max("__hi")) / 2).alias(name)]
+    return picked.groupBy(*by).agg(*agg) if by else picked.agg(*agg)
+
+
 def mann_whitney(df: DataFrame, flag: Column, value: str, by: list[str] | None = None) -> DataFrame:
     """Two-sided rank-sum test of rows with ``flag`` true (group 1) against false.
 

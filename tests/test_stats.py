@@ -105,3 +105,11 @@ def test_keyed_rank_sum_equals_separate_calls(spark):
     for k in ("p", "q"):
         one = stats.mann_whitney(df.filter(F.col("k") == k), F.col("f"), "v").first()
         assert keyed[k][0] == pytest.approx(one.u) and keyed[k][1] == pytest.approx(one.p_value)
+
+
+def test_exact_median_odd_even_ties_and_keys(spark):
+    rows = [("a", v) for v in (5.0, 1.0, 3.0)] + [("b", v) for v in (4.0, 1.0, 2.0, 2.0)] + [("c", 7.0), ("c", None)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r.median for r in stats.exact_median(df, ["k"], "v").collect()}
+    assert got == {"a": 3.0, "b": 2.0, "c": 7.0}
+    assert stats.exact_median(df, [], "v").first().median == pytest.approx(np.median([5, 1, 3, 4, 1, 2, 2, 7]))
