@@ -54,15 +54,15 @@ def station_years(spark: SparkSession, folder: str) -> DataFrame:
                                                 read_table(spark, folder, "weather_stations")))
 
 
-def fill_means(df: DataFrame, reference: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace NULLs by each column's mean over ``reference`` rows."""
-    means = reference.agg(*[F.avg(c).alias(c) for c in cols]).first()
+def fill_means(df: DataFrame, fit_rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Replace NULLs by each column's mean over ``fit_rows``."""
+    means = fit_rows.agg(*[F.avg(c).alias(c) for c in cols]).first()
     return df.fillna({c: float(means[c]) for c in cols if means[c] is not None})
 
 
-def standardise(df: DataFrame, reference: DataFrame, cols: list[str]) -> DataFrame:
-    """Centre and divide by the population deviation over ``reference`` (0 when constant)."""
-    stats = reference.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
+def standardise(df: DataFrame, fit_rows: DataFrame, cols: list[str]) -> DataFrame:
+    """Centre and divide by the population deviation over ``fit_rows`` (0 when constant)."""
+    stats = fit_rows.agg(*[F.avg(c).alias(f"m_{c}") for c in cols],
                           *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
     out = []
     for c in cols:
