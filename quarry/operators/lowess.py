@@ -83,6 +83,7 @@ def lowess(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iterat
     sizes = sizes.withColumn("__r", F.least(F.col("__r"), F.col("__n")))
     sizes = sizes.withColumn("__block", F.greatest(F.lit(MIN_BLOCK), F.col("__r")).cast("long"))
     pts = reliable_checkpoint(pts.join(sizes, by).withColumn("__rw", F.lit(1.0)))
+    largest = pts.agg(F.max("__n")).first()[0] or 0
     key_fields = [pts.schema[c] for c in by]
     fit_schema = T.StructType(key_fields + [T.StructField("__pos", T.LongType()), T.StructField("__fit", T.DoubleType())])
 
@@ -111,7 +112,7 @@ def lowess(df: DataFrame, by: Sequence[str], x: str, y: str, frac: float, iterat
         if it == iterations:
             break
         resid = F.abs(F.col("__y") - F.col("__fit"))
-        med = exact_median(current.select(*by, resid.alias("__e")), by, "__e", "__s")
+        med = exact_median(current.select(*by, resid.alias("__e")), by, "__e", "__s", largest_group=largest)
         u = F.least(F.lit(1.0), resid / (F.lit(6.0) * F.col("__s")))
         weight = (F.when(F.col("__s") > 0, F.pow(1 - u * u, 2))
                   .otherwise(F.when(resid == 0, F.lit(1.0)).otherwise(F.lit(0.0))))

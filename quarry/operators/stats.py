@@ -217,14 +217,28 @@ def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int
             .drop("__bucket", "__local", "__off"))
 
 
-def exact_median(df: DataFrame, by: list[str], value: str, name: str = "median") -> DataFrame:
+# Groups up to this many rows take Spark's exact median aggregate, whose
+# buffer is bounded by the group's size; larger groups are ranked across tasks.
+MEDIAN_BUFFER_ROWS = 1_000_000
+
+
+def exact_median(df: DataFrame, by: list[str], value: str, name: str = "median",
+                 largest_group: int | None = None) -> DataFrame:
     """Exact median of ``value`` per ``by`` key (mean of the two middle values for even counts).
 
-    Distinct values are counted, ranked with :func:`value_prefix_counts`, and
-    the value(s) covering the middle rank(s) picked by a filter, so no group's
-    values are ever held in one buffer.
+    When the largest group (``largest_group``, or counted here) has at most
+    ``MEDIAN_BUFFER_ROWS`` rows, Spark's exact ``median`` aggregate is used.
+    Otherwise distinct values are counted, ranked with
+    :func:`value_prefix_counts`, and the value(s) covering the middle rank(s)
+    picked by a filter, so no group's values are held in one buffer.
     """
     v = F.col(value).cast("double")
+    if largest_group is None:
+        sizes = df.groupBy(*by).agg(F.count(v).alias("__n")) if by else df.agg(F.count(v).alias("__n"))
+        largest_group = sizes.agg(F.max("__n")).first()[0] or 0
+    if largest_group <= MEDIAN_BUFFER_ROWS:
+        agg = [F.median(v).alias(name)]
+        return df.groupBy(*by).agg(*agg) if by else df.agg(*agg)
     counts = df.filter(v.isNotNull()).groupBy(*by, v.alias("__v")).agg(F.count(F.lit(1)).alias("__t"))
     ranked = value_prefix_counts(counts, "__v", "__t", buckets=1024, by=by)
     sizes = counts.groupBy(*by).agg(F.sum("__t").alias("__n"))

@@ -107,7 +107,10 @@ def test_keyed_rank_sum_equals_separate_calls(spark):
         assert keyed[k][0] == pytest.approx(one.u) and keyed[k][1] == pytest.approx(one.p_value)
 
 
-def test_exact_median_odd_even_ties_and_keys(spark):
+@pytest.mark.parametrize("limit", [0, 10])
+def test_exact_median_odd_even_ties_and_keys(spark, monkeypatch, limit):
+    # Limit 0 forces the distributed ranking path, 10 the buffered aggregate.
+    monkeypatch.setattr(stats, "MEDIAN_BUFFER_ROWS", limit)
     rows = [("a", v) for v in (5.0, 1.0, 3.0)] + [("b", v) for v in (4.0, 1.0, 2.0, 2.0)] + [("c", 7.0), ("c", None)]
     df = spark.createDataFrame(rows, "k string, v double")
     got = {r.k: r.median for r in stats.exact_median(df, ["k"], "v").collect()}
