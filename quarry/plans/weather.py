@@ -168,6 +168,32 @@ def month_matrix(cells: DataFrame, measure: str, year: int = 2016) -> DataFrame:
     return cells.groupBy("station").pivot("month", months).agg(F.first(measure))
 
 
+def monthly_precip_totals(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    """Station x month matrix of precipitation totals for one year; months without rows are NULL."""
+    return month_matrix(station_month_cells(observations(spark, folder), year), "total", year)
+
+
+def monthly_precip_counts(spark: SparkSession, folder: str, year: int = 2016) -> DataFrame:
+    """Station x month matrix of precipitation row counts for one year; months without rows are NULL."""
+    return month_matrix(station_month_cells(observations(spark, folder), year), "n", year)
+
+
+def _matrix_sql(measure: str) -> str:
+    cols = ",\n       ".join(
+        f"CAST(sum(CASE WHEN month = '2016-{m:02d}' THEN {measure} END) AS BIGINT) AS \"2016-{m:02d}\""
+        for m in range(1, 13))
+    return PRCP_SQL + f"""
+, c AS (SELECT station, month, sum(amount) AS total, count(*) AS n FROM p GROUP BY station, month)
+SELECT station,
+       {cols}
+FROM c GROUP BY station
+"""
+
+
+MONTHLY_PRECIP_TOTALS_SQL = _matrix_sql("total")
+MONTHLY_PRECIP_COUNTS_SQL = _matrix_sql("n")
+
+
 def precipitation_summary_job(spark: SparkSession, obs_path: str, stations: DataFrame, out_dir: str,
                               year: int = 2016) -> DataFrame:
     """The full yearly digest, every table saved under one folder.

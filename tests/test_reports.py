@@ -66,3 +66,11 @@ def test_iso_week_of_new_year(spark):
     df = spark.createDataFrame([("2012-01-01",), ("2013-12-30",)], "d string").select(F.to_date("d").alias("d"))
     got = [tuple(r) for r in df.select(iso_year(F.col("d")), iso_week(F.col("d")), is_weekend(F.col("d"))).collect()]
     assert got == [(2011, 52, True), (2014, 1, False)]
+
+
+@pytest.mark.parametrize("query,sql", [
+    (weather.monthly_precip_totals, weather.MONTHLY_PRECIP_TOTALS_SQL),
+    (weather.monthly_precip_counts, weather.MONTHLY_PRECIP_COUNTS_SQL),
+], ids=["monthly_precip_totals", "monthly_precip_counts"])
+def test_month_matrices(spark, sf, duck, query, sql):
+    assert_same_rows(query(spark, sf), duck, sql)
