@@ -38,7 +38,9 @@ def formatted_points(points: DataFrame, digits: int = 7, time_col: str | None =
     cols = ["track_id", "seq", F.format_string(fmt, F.col("lat")).alias("lat_text"),
             F.format_string(fmt, F.col("lon")).alias("lon_text")]
     if time_col:
-        cols.append(F.date_format(F.col(time_col), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time_text"))
+        # Rendered as UTC wall-clock time whatever the session's time zone.
+        utc = F.to_utc_timestamp(F.col(time_col), F.current_timezone())
+        cols.append(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time_text"))
     return points.select(*cols)
 
 
