@@ -15,6 +15,17 @@ def epoch_text_to_day(text: Column) -> Column:
     return F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
 
 
+def local_epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less (``TIMESTAMP_NTZ``) time.
+
+    The wall-clock fields are read as a UTC time, so the session's time zone
+    (and its daylight-saving changes) plays no part.
+    """
+    utc = F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                           F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))
+    return F.unix_micros(utc)
+
+
 def month_label(date: Column) -> Column:
     """``YYYY-MM`` label of a date."""
     return F.date_format(date, "yyyy-MM")

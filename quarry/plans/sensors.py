@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from quarry.operators.groups import histogram
 from quarry.operators.kalman import Model, kalman_smooth
 from quarry.operators.lowess import lowess
-from quarry.operators.series import next_value, time_chunk
+from quarry.functions.calendar import local_epoch_micros
+from quarry.operators.series import next_value
 from quarry.session import reliable_checkpoint
 from quarry.sources.tables import read_table
 
@@ -47,7 +48,7 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _chunk():
-    return time_chunk(F.col("timestamp"), CHUNK_SECONDS)
+    return F.floor(local_epoch_micros(F.col("timestamp")) / F.lit(CHUNK_SECONDS * 1_000_000)).cast("long")
 
 
 # ---------------------------------------------------------------- forecast targets
@@ -176,7 +177,7 @@ def kalman_smooth_cpu(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowess_of(rows: DataFrame, frac: float = 0.02) -> DataFrame:
     pts = rows.select("host", "timestamp", "temperature",
-                      (F.unix_micros(F.col("timestamp").cast("timestamp")) / 1e6).alias("__secs"))
+                      (local_epoch_micros(F.col("timestamp")) / 1e6).alias("__secs"))
     out = lowess(pts, ["host"], "__secs", "temperature", frac, 3,
                  chunk=F.floor(F.col("__secs") / F.lit(float(CHUNK_SECONDS))))
     return out.select("host", "timestamp", "temperature", "smoothed")

@@ -74,3 +74,18 @@ def test_iso_week_of_new_year(spark):
 ], ids=["monthly_precip_totals", "monthly_precip_counts"])
 def test_month_matrices(spark, sf, duck, query, sql):
     assert_same_rows(query(spark, sf), duck, sql)
+
+
+def test_local_epoch_micros_ignores_session_zone(spark):
+    from pyspark.sql import functions as F
+    from quarry.functions.calendar import local_epoch_micros
+    df = spark.createDataFrame([("2024-03-10 02:30:00.5",)], "v string").select(F.to_timestamp_ntz("v").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        got = []
+        for tz in ("UTC", "America/Vancouver", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got.append(df.select(local_epoch_micros(F.col("t"))).first()[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1710037800500000] * 3
