@@ -48,6 +48,36 @@ def weekend_normality(spark: SparkSession, folder: str, community: str = "canada
     return normality_of(_daily(spark, folder, community))
 
 
+WEEKEND_NORMALITY_SQL = """
+WITH d AS (
+  SELECT date '1970-01-01' + CAST(floor(CAST(created_utc AS BIGINT) / 86400) AS INTEGER) AS day,
+         CAST(count(*) AS DOUBLE) AS c
+  FROM forum_comments WHERE subreddit = 'canada' GROUP BY 1),
+g AS (SELECT CASE WHEN isodow(day) >= 6 THEN 'weekend' ELSE 'weekday' END AS grp, c FROM d
+      WHERE year(day) BETWEEN 2012 AND 2013),
+m AS (SELECT grp, count(*)::DOUBLE AS n, avg(c) AS mu FROM g GROUP BY grp),
+k AS (SELECT g.grp, m.n, avg(power(c - mu, 2)) AS m2, avg(power(c - mu, 3)) AS m3, avg(power(c - mu, 4)) AS m4
+      FROM g JOIN m USING (grp) GROUP BY g.grp, m.n),
+s AS (SELECT grp, n, m3 / power(m2, 1.5) AS g1, m4 / (m2 * m2) AS b2 FROM k),
+z AS (SELECT grp, n,
+        g1 * sqrt((n + 1) * (n + 3) / (6.0 * (n - 2))) AS y,
+        sqrt(2.0 * (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)) - 1)) - 1 AS w2,
+        (b2 - 3.0 * (n - 1) / (n + 1)) / sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))) AS x,
+        6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))) AS sb
+      FROM s),
+t AS (SELECT grp, n,
+        CASE WHEN y = 0 THEN 0.0 ELSE asinh(y / sqrt(2.0 / (w2 - 1))) / sqrt(0.5 * ln(w2)) END AS zs,
+        6.0 + 8.0 / sb * (2.0 / sb + sqrt(1.0 + 4.0 / (sb * sb))) AS a, x FROM z),
+u AS (SELECT grp, n, zs,
+        ((1.0 - 2.0 / (9.0 * a)) - cbrt((1.0 - 2.0 / a) / (1.0 + x * sqrt(2.0 / (a - 4.0))))) / sqrt(2.0 / (9.0 * a)) AS zk
+      FROM t)
+SELECT grp AS "group", CAST(n AS BIGINT) AS n,
+       CASE WHEN n >= 8 THEN zs * zs + zk * zk END AS statistic,
+       CASE WHEN n >= 8 THEN exp(-(zs * zs + zk * zk) / 2.0) END AS p_value
+FROM u
+"""
+
+
 def levene_of(daily: DataFrame) -> DataFrame:
     return brown_forsythe(daily, "weekend", "count")
 

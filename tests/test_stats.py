@@ -116,3 +116,9 @@ def test_exact_median_odd_even_ties_and_keys(spark, monkeypatch, limit):
     got = {r.k: r.median for r in stats.exact_median(df, ["k"], "v").collect()}
     assert got == {"a": 3.0, "b": 2.0, "c": 7.0}
     assert stats.exact_median(df, [], "v").first().median == pytest.approx(np.median([5, 1, 3, 4, 1, 2, 2, 7]))
+
+
+def test_weekend_normality_matches_sql(spark, sf, duck):
+    from quarry.plans import weekend
+    from tests.compare import assert_same_rows
+    assert_same_rows(weekend.weekend_normality(spark, sf), duck, weekend.WEEKEND_NORMALITY_SQL)
