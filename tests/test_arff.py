@@ -34,7 +34,6 @@ d,N,3.5,0
 
 def test_gpx_round_trip_keeps_order_and_decimals(spark):
     import tempfile
-    from pyspark.sql import functions as F
     import quarry.sources.gpx as gpx
     out = tempfile.mkdtemp(prefix="gpx-", dir="/tmp") + "/tracks"
     pts = spark.createDataFrame([(7, i, 49.0 + i * 1e-5, -123.0 - i * 2e-5) for i in range(25)],
