@@ -67,7 +67,16 @@ def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims:
 
     rcell = cells(r, "__rc")
     pending = cells(q, "__qc")
-    max_ring = int(math.ceil(max(spans) / h)) + 1
+    # The last ring must reach every reference cube from every query cube, so
+    # its size comes from the box holding both sides.
+    qstats = q.agg(*[F.min(F.col("__qc")[i]).alias(f"lo{i}") for i in range(d)],
+                   *[F.max(F.col("__qc")[i]).alias(f"hi{i}") for i in range(d)]).first()
+    reach = []
+    for i in range(d):
+        lo_all = min(stats[f"lo{i}"], qstats[f"lo{i}"] if qstats[f"lo{i}"] is not None else stats[f"lo{i}"])
+        hi_all = max(stats[f"hi{i}"], qstats[f"hi{i}"] if qstats[f"hi{i}"] is not None else stats[f"hi{i}"])
+        reach.append(hi_all - lo_all)
+    max_ring = int(math.ceil(max(reach) / h)) + 1
     results = []
     ring = 1
     while True:

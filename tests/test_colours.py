@@ -60,3 +60,18 @@ def test_models_beat_majority_on_held_out_rows(spark, data_root):
 def test_tree_uses_at_most_four_labels(spark, sf):
     got = colours.colour_decision_tree(spark, sf).select("predicted").distinct().count()
     assert 1 <= got <= 4
+
+
+def test_knn_exact_for_query_far_outside_reference_box(spark):
+    import numpy as np
+    from quarry.operators.neighbours import knn_join
+    rng = np.random.default_rng(2)
+    ref = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(0, 1, (200, 2)))],
+                                "ref_id long, x double, y double")
+    query = spark.createDataFrame([(1, 50.0, -40.0), (2, 0.5, 0.5)], "qid long, x double, y double")
+    got = knn_join(query, ref, "qid", "ref_id", ["x", "y"], 3).collect()
+    pts = np.array([(r.x, r.y) for r in ref.orderBy("ref_id").collect()])
+    for qid, qx, qy in ((1, 50.0, -40.0), (2, 0.5, 0.5)):
+        d = np.hypot(pts[:, 0] - qx, pts[:, 1] - qy)
+        want = sorted(np.argsort(d, kind="stable")[:3].tolist())
+        assert sorted(r.ref_id for r in got if r.qid == qid) == want
