@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -70,7 +71,7 @@ def test_best_offset_matches_brute_force(spark, sf):
         best, best_o = None, None
         for step in range(-50, 51):
             off = step * 100_000
-            us = [a0 + int(math.floor(round(e, 7) * 1_000_000)) + off for e in ph.elapsed]
+            us = [a0 + math.floor(Decimal(repr(float(e))) * 1_000_000) + off for e in ph.elapsed]
             p = ph.assign(b=[_round4(u) for u in us]).groupby("b").gFx.mean().sort_index().values
             short, long_ = (p, a) if len(p) <= len(a) else (a, p)
             score = max(float(np.dot(short, long_[s:s + len(short)])) for s in range(len(long_) - len(short) + 1))
