@@ -15,6 +15,7 @@ from quarry.functions.calendar import epoch_text_to_day, is_weekend, iso_week, i
 from quarry.functions.text import tokens
 from quarry.operators.groups import best_relative_rows, histogram, relative_to_group
 from quarry.operators.sampling import sample_exact
+from quarry.session import reliable_checkpoint
 from quarry.sources.files import COMMENT_SCHEMA, read_json_lines, read_text, write_csv, write_json
 from quarry.sources.tables import read_table
 
@@ -47,7 +48,8 @@ def average_scores_job(spark: SparkSession, comments_path: str, out_dir: str) ->
     Strings sort by their bytes, so capitalised names come first.
     """
     df = read_json_lines(spark, comments_path, COMMENT_SCHEMA).select("subreddit", "score")
-    result = average_scores_of(df)
+    # One row per community, written once and sorted twice.
+    result = reliable_checkpoint(average_scores_of(df))
     write_csv(result.orderBy(F.col("subreddit").asc()), f"{out_dir}/by_subreddit")
     write_csv(result.orderBy(F.col("average_score").asc(), F.col("subreddit").asc()),
               f"{out_dir}/by_score")

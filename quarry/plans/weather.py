@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import reliable_checkpoint
 from quarry.sources.files import OBSERVATION_SCHEMA, read_csv, write_csv, write_json
 from quarry.sources.tables import read_table
 
@@ -198,21 +199,26 @@ def precipitation_summary_job(spark: SparkSession, obs_path: str, stations: Data
                               year: int = 2016) -> DataFrame:
     """The full yearly digest, every table saved under one folder.
 
-    Reads headerless observation CSV with a declared schema and writes:
-    totals and counts matrices, driest station, pooled means per month and
-    per station, quarterly totals and the long station-month table.
+    Reads headerless observation CSV with a declared schema once: the
+    station-month cells (one row per station and month) are written to the
+    checkpoint folder and every output is derived from them — the long
+    station-month table, totals and counts matrices, driest station, pooled
+    means per month and per station, and quarterly totals.
     """
     obs = read_csv(spark, obs_path, OBSERVATION_SCHEMA, header=False)
-    prcp = precipitation_rows(obs, year)
-    cells = (prcp.groupBy("station", "month", "month_num")
-             .agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("n")))
+    cells = reliable_checkpoint(station_month_cells(obs, year))
     summary = cells.join(stations.select("station", "name"), "station", "left").select(
         "station", "name", "month", "total", "n")
     write_csv(summary, f"{out_dir}/station_month")
     write_csv(month_matrix(cells, "total", year), f"{out_dir}/totals")
     write_csv(month_matrix(cells, "n", year), f"{out_dir}/counts")
-    write_csv(driest_of(obs, year), f"{out_dir}/driest_station")
-    write_csv(pooled_monthly_mean_of(obs, year), f"{out_dir}/pooled_monthly_mean")
-    write_csv(pooled_station_mean_of(obs, year), f"{out_dir}/pooled_station_mean")
-    write_csv(quarterly_totals_of(obs, year), f"{out_dir}/quarterly_totals")
+    per_station = cells.groupBy("station").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    write_csv(per_station.orderBy(F.col("total").asc(), F.col("station").asc()).limit(1).select("station", "total"),
+              f"{out_dir}/driest_station")
+    write_csv(per_station.withColumn("pooled_mean", F.col("total") / F.col("n")), f"{out_dir}/pooled_station_mean")
+    per_month = cells.groupBy("month").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    write_csv(per_month.withColumn("pooled_mean", F.col("total") / F.col("n")), f"{out_dir}/pooled_monthly_mean")
+    quarter = (F.floor((F.col("month_num") - 1) / 3) + 1).cast("int")
+    write_csv(cells.groupBy("station", quarter.alias("quarter")).agg(F.sum("total").alias("total")),
+              f"{out_dir}/quarterly_totals")
     return summary
