@@ -47,3 +47,20 @@ def test_gpx_round_trip_keeps_order_and_decimals(spark):
     back = gpx.read_gpx(spark, out).orderBy("position").collect()
     assert [round(r.lat, 7) for r in back] == [round(49.0 + i * 1e-5, 7) for i in range(25)]
     assert [round(r.lon, 7) for r in back] == [round(-123.0 - i * 2e-5, 7) for i in range(25)]
+
+
+def test_gpx_round_trip_with_times(spark):
+    import datetime as dt
+    import tempfile
+    import quarry.sources.gpx as gpx
+    out = tempfile.mkdtemp(prefix="gpx-", dir="/tmp") + "/timed"
+    base = dt.datetime(2023, 5, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
+    rows = [(3, i, 10.0 + i * 1e-9, 20.0, base + dt.timedelta(seconds=2 * i, milliseconds=400)) for i in range(5)]
+    pts = spark.createDataFrame(rows, "track_id long, seq long, lat double, lon double, time timestamp")
+    gpx.write_gpx(pts, out, digits=10, time_col="time")
+    back = gpx.read_gpx(spark, out).orderBy("position").collect()
+    assert [round(r.lat, 10) for r in back] == [round(10.0 + i * 1e-9, 10) for i in range(5)]
+    got = [r.time.replace(tzinfo=None) if r.time.tzinfo is None else r.time.astimezone(dt.timezone.utc).replace(tzinfo=None)
+           for r in back]
+    # Times are written to whole seconds.
+    assert got == [(base + dt.timedelta(seconds=2 * i)).replace(tzinfo=None) for i in range(5)]
