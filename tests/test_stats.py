@@ -122,3 +122,13 @@ def test_weekend_normality_matches_sql(spark, sf, duck):
     from quarry.plans import weekend
     from tests.compare import assert_same_rows
     assert_same_rows(weekend.weekend_normality(spark, sf), duck, weekend.WEEKEND_NORMALITY_SQL)
+
+
+def test_weekend_study_reports_every_test(spark, sf):
+    from quarry.plans import weekend
+    names = {r.test for r in weekend.weekend_study(spark, sf).collect()}
+    want = {"t_raw", "t_weekly", "mann_whitney"}
+    for suffix in ("", "_sqrt", "_log", "_square"):
+        want |= {f"normal_weekday{suffix}", f"normal_weekend{suffix}"}
+    want |= {f"levene_{k}" for k in ("raw", "sqrt", "log", "square")}
+    assert names == want
