@@ -146,6 +146,9 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     def zs_of(pdf):
         return pdf[zcols].to_numpy(dtype=float, na_value=np.nan)
 
+    # When every series fits in one chunk, step 5 alone is the sequential smoother.
+    single_chunk = (base.agg(F.max(F.col("__last_chunk") - F.col("__first_chunk"))).first()[0] or 0) == 0
+
     # 1. one filtering element per chunk
     elem_schema = T.StructType(key_fields + [T.StructField("__chunk", T.LongType())] +
                                [T.StructField(n, arr) for n in ("A", "b", "C", "eta", "J")])
@@ -183,8 +186,12 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
             acc = e if acc is None else _combine_filter(acc, e)
         return pd.DataFrame(out)
 
-    enter = reliable_checkpoint(elements.groupBy(*by).applyInPandas(entering, enter_schema))
-    with_enter = base.join(enter, [*by, "__chunk"])
+    if single_chunk:
+        enter = None
+        with_enter = base
+    else:
+        enter = reliable_checkpoint(elements.groupBy(*by).applyInPandas(entering, enter_schema))
+        with_enter = base.join(enter, [*by, "__chunk"])
 
     def chunk_filter(pdf):
         pdf = pdf.sort_values(order, kind="stable")
@@ -237,7 +244,7 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
             s = g if s is None else big_e @ s + g
         return pd.DataFrame(out)
 
-    nxt = reliable_checkpoint(back.groupBy(*by).applyInPandas(following, next_schema))
+    nxt = None if single_chunk else reliable_checkpoint(back.groupBy(*by).applyInPandas(following, next_schema))
 
     # 5. backward pass inside each chunk
     out_fields = key_fields + [base.schema[order]] + [T.StructField(n, T.DoubleType()) for n in out_names]
@@ -263,6 +270,9 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
             res[name] = mat[:, i]
         return res
 
+    if single_chunk:
+        # Every series is one chunk: its own sequential pass is the whole answer.
+        return base.groupBy(*by, "__chunk").applyInPandas(chunk_smooth, T.StructType(out_fields))
     final = with_enter.join(nxt, [*by, "__chunk"])
     return final.groupBy(*by, "__chunk").applyInPandas(chunk_smooth, T.StructType(out_fields))
 

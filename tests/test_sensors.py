@@ -100,3 +100,14 @@ def test_saved_model_scores_like_the_coefficients(spark, sf):
     for r in scored:
         want = sum(r[f] * coefs[f] for f in sensors.FEATURES)
         assert r.prediction == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_single_chunk_kalman_equals_sequential(spark, sf):
+    model = Model(sensors.CPU_TRANSITION, sensors.CPU_OBS_SD, sensors.CPU_TRANS_SD)
+    rows = sensors.readings(spark, sf).dropna(subset=sensors.CPU_STATE)
+    got = kalman_smooth(rows, ["host"], "timestamp", sensors.CPU_STATE, model, F.lit(0)).toPandas()
+    raw = rows.select("host", "timestamp", *sensors.CPU_STATE).toPandas()
+    for host, part in raw.groupby("host"):
+        want = sequential_smooth(part.sort_values("timestamp")[sensors.CPU_STATE].to_numpy(float), model)
+        g = got[got.host == host].sort_values("timestamp")[sensors.CPU_STATE].to_numpy(float)
+        assert np.allclose(g, want, rtol=1e-9, atol=1e-9)
