@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, exact, packing
+from quarry.llm import bpe, chat, exact, hosts, packing, phrases, toxicity
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.tables import read_table
 
@@ -42,3 +42,50 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+#: Which hosts and paths the page collection takes or leaves out.
+PAGE_RULES = [hosts.Rule("block", "net/"), hosts.Rule("allow", "example.net/en/"),
+              hosts.Rule("block", "example.com/de/"), hosts.Rule("allow", "org/fr/")]
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or by its host's neighbours."""
+    return hosts.judge_pages(read_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def _part_of(doc_id: str, parts: int):
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out from training."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.filter(_part_of("doc_id", 4) != 2))
+    return (toxicity.score(docs, model)
+            .select("doc_id", (_part_of("doc_id", 4) == 2).alias("held_out"), "score",
+                    (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")))
+
+
+def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike each document is to the next one, and to itself with its second half replaced from there."""
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = phrases.with_next(phrases.add_fingerprint(docs), ["text", "fingerprint"], ranges)
+    n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), (n - half).cast("int")), F.substring("next_text", F.lit(1), half))
+    both = phrases.add_fingerprint(
+        pairs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint", "next_fingerprint"),
+        "edited", "edited_fingerprint")
+    compared = phrases.add_likeness(
+        both.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                    "fingerprint", "edited_fingerprint", "next_fingerprint"),
+        {"near_edited": ("fingerprint", "edited_fingerprint"), "near_next": ("fingerprint", "next_fingerprint")})
+    return compared.select("doc_id", "n_chars", "edited_sha256",
+                           *(F.lower(F.hex(name)).alias(name) for name in ("fingerprint", "edited_fingerprint")),
+                           "near_edited", "near_next")
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as training text."""
+    return chat.render(read_table(spark, folder, "conversations"))

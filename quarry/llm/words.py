@@ -94,6 +94,12 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: n
     return out
 
 
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole text."""
+    data, offsets = text_bytes(texts)
+    return mix(_hash_spans(data, offsets[:-1], offsets[1:], _CODES))
+
+
 def find_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text; with ``lower``, A-Z count as a-z in the hashes."""
     data, offsets = text_bytes(texts)
