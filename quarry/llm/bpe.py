@@ -22,13 +22,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from quarry.llm.tokens import PieceEncoder
+from quarry.llm.tokens import SPLIT, PieceEncoder
 from quarry.llm.words import slices
 
-#: How texts are split before merging: contractions, words, numbers, symbols and white space.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
 def merge(piece: str, ranks: dict[str, int]) -> list[str]:
     """Merge the neighbours of lowest rank until none can be merged; for short pieces."""
     parts = list(piece)
