@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, exact, hosts, packing, phrases, toxicity
+from quarry.llm import bpe, chat, exact, hosts, near, packing, phrases, toxicity
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.tables import read_table
 
@@ -89,3 +89,9 @@ def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged conversation that no longer one continues, as training text."""
     return chat.render(read_table(spark, folder, "conversations"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    linked = near.link_documents(read_table(spark, folder, "documents"))
+    return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
