@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, exact, hosts, near, packing, phrases, toxicity
+from quarry.llm import bpe, chat, exact, hosts, near, packing, passages, phrases, toxicity
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.tables import read_table
 
@@ -95,3 +95,9 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     linked = near.link_documents(read_table(spark, folder, "documents"))
     return linked.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of earlier ones."""
+    left = passages.remove_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
