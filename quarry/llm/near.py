@@ -173,3 +173,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     found = sketches.select("doc_id", "n_shingles", "set_a", "set_b").join(answers, ["set_a", "set_b"], "left")
     own_set = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return found.select("doc_id", "n_shingles", F.when(own_set, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest id of each group of similar ones, with all their columns."""
+    others = link_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)

@@ -13,7 +13,7 @@ about a megabyte of text:
    streams all its documents through it, which finds every occurrence.
 
 A null text has no words. A null id counts as larger than any other, and rows of
-the same id never remove each other's words. Extra columns are ignored.
+the same id never remove each other's words. Other columns stay as they are.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.words import Words, find_words, shingle_hashes
 
@@ -36,7 +37,7 @@ _LAST_ID = 2**63 - 1
 
 def _ordered(docs: pa.Table) -> tuple[pa.Table, np.ndarray, Words]:
     """The shard's documents by id and text, their ids, and their words."""
-    docs = docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+    docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     ids = docs["doc_id"].fill_null(_LAST_ID).to_numpy()
     return docs, ids, find_words(docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string()))
 
@@ -67,7 +68,7 @@ def name_windows(docs: pa.Table) -> pa.Table:
 
 
 def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
-    """Drop the words of recurring windows: (doc_id, n_words, n_removed, kept).
+    """Drop the words of recurring windows from the texts, and add n_words and n_removed.
 
     ``known`` has the windows of this shard that an earlier document in another
     shard holds: (at, which), a bit for each window from ``at`` on.
@@ -97,11 +98,12 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
                 covered[ends - WINDOW] += 1
                 covered[ends] -= 1
     keep = np.cumsum(covered[:-1]) == 0
-    texts = [b" ".join(compress((text or b"").split(), keep[low:high].tolist()))
-             for text, low, high in zip(docs["text"].cast(pa.binary()).to_pylist(), words.first[:-1], words.first[1:])]
-    kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
-    return pa.table({"doc_id": docs["doc_id"], "n_words": words.counts, "n_removed": words.counts - np.diff(kept),
-                     "kept": pa.array(texts, pa.binary()).cast(pa.string())})
+    removed = words.counts - np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
+    texts = docs["text"].cast(pa.binary()).to_pylist()
+    for i in np.flatnonzero(removed):
+        texts[i] = b" ".join(compress(texts[i].split(), keep[words.first[i]:words.first[i + 1]].tolist()))
+    docs = docs.set_column(docs.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+    return docs.drop_columns("__shard").append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(removed))
 
 
 def _spell(hashes: np.ndarray) -> str:
@@ -113,25 +115,25 @@ def _spell(hashes: np.ndarray) -> str:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_words, n_removed, kept): every document's words that no earlier document's passage covers.
+    """The documents without the passages of earlier ones, and how many words each had (n_words) and lost (n_removed).
 
-    ``kept`` joins them by single spaces.
+    What is left of a shortened text is joined by single spaces; others don't change.
     """
+    docs = docs.select(*(F.col(name) for name in docs.columns if name not in ("n_words", "n_removed")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sharded = docs.select(F.col("doc_id").cast("long"), "text").select(
-        shard_of(F.coalesce("doc_id", F.lit(_LAST_ID)), size).alias("shard"), "doc_id", "text")
-    runs = (sharded.groupBy("shard").applyInArrow(name_windows, "anchor long, id long, at long, windows array<int>")
+    sharded = docs.withColumn("__shard", shard_of(F.coalesce("doc_id", F.lit(_LAST_ID)), size))
+    runs = (sharded.groupBy("__shard").applyInArrow(name_windows, "anchor long, id long, at long, windows array<int>")
             .repartition("anchor"))
     by_anchor, by_window = Window.partitionBy("anchor"), Window.partitionBy("anchor", "window")
     recurring = (runs.withColumns({"low": F.min("id").over(by_anchor), "high": F.max("id").over(by_anchor)})
                  .filter("low < high").select("anchor", "id", "at", F.posexplode("windows").alias("i", "window")))
     later = recurring.withColumn("first", F.min("id").over(by_window)).filter("first < id")
     known = (later.groupBy("anchor", "id", "at").agg(F.sum(F.expr("shiftleft(1, i)")).cast("int").alias("which"))
-             .select(shard_of(F.col("id"), size).alias("shard"), "at", "which"))
-    return (sharded.groupBy("shard").cogroup(known.groupBy("shard"))
-            .applyInArrow(remove_known, "doc_id long, n_words long, n_removed long, kept string"))
+             .select(shard_of(F.col("id"), size).alias("__shard"), "at", "which"))
+    schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
+    return sharded.groupBy("__shard").cogroup(known.groupBy("__shard")).applyInArrow(remove_known, schema)
 
 
 def shard_of(doc_id: Column, size: int) -> Column:
     """The shard of an id when all texts together hold ``size`` bytes."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(size // SHARD_BYTES + 1))
+    return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(size // SHARD_BYTES + 1))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, exact, hosts, near, packing, passages, phrases, toxicity
+from quarry.llm import bpe, chat, exact, hosts, latent, near, packing, passages, phrases, toxicity
 from quarry.llm.tokens import tokenizer_file
 from quarry.sources.tables import read_table
 
@@ -99,5 +99,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones."""
-    left = passages.remove_repeats(read_table(spark, folder, "documents"))
-    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    left = passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a latent-state model, next to single-word frequencies."""
+    return latent.score(read_table(spark, folder, "documents"), _part_of("doc_id", 7) == 2)

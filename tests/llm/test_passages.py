@@ -1,9 +1,10 @@
+import hashlib
 import random
 import re
 
 import pytest
 
-from quarry.llm import passages
+from quarry.llm import passages, queries
 
 
 def brute_force(texts):
@@ -37,8 +38,11 @@ def test_equals_brute_force(documents, monkeypatch, shard):
     monkeypatch.setattr(passages, "SHARD_BYTES", shard)
     copy = " ".join(f"x{i}" for i in range(13))
     texts = [None, "", copy, copy + " y", "y " + copy, copy[:-1], *made_up(shard, 250), copy, *made_up(shard, 5)]
-    rows = passages.remove_repeats(documents(texts)).collect()
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in rows} == brute_force(texts)
+    docs = documents(texts)
+    left = passages.remove_repeats(docs)
+    assert left.columns == [*docs.columns, "n_words", "n_removed"]
+    want = {i: (n, gone, kept if gone else texts[i]) for i, (n, gone, kept) in brute_force(texts).items()}
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in left.collect()} == want
 
 
 def test_same_and_missing_ids(documents):
@@ -47,3 +51,11 @@ def test_same_and_missing_ids(documents):
     got = sorted((r.doc_id or 99, r.n_removed) for r in passages.remove_repeats(docs).collect())
     assert got == [(3, 0), (3, 0), (5, 20), (99, 20), (99, 20)]
     assert passages.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_query_joins_words_by_single_spaces(spark, documents, tmp_path):
+    texts = ["a  b\n", None, " é ", *made_up(5, 40)]
+    documents(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.repeated_passages(spark, str(tmp_path)).collect()
+    want = {i: hashlib.sha256(kept.encode()).hexdigest() for i, (_, _, kept) in brute_force(texts).items()}
+    assert {r.doc_id: r.kept_sha256 for r in rows} == want
