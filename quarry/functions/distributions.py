@@ -3,16 +3,16 @@ distributions.
 
 Hypothesis tests reduce their input rows to a few sufficient statistics per
 test inside Spark; only those one-row-per-test results pass through these
-functions, as vectorised Arrow (pandas) UDFs. The numerics are standard:
-the regularised incomplete beta function by its continued fraction (Lentz's
-method), the regularised incomplete gamma function by its series and
-continued fraction, and the studentized range by Gauss-Legendre quadrature of
-its integral representation.
+functions, as vectorised Arrow (pandas) UDFs. Every tail is the integral of the
+density beyond the statistic over the integral of the whole density, both by
+Gauss-Legendre panels. F and chi-square variables are taken by their logarithm,
+where their densities have one peak and fall off fast on both sides.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -20,88 +20,43 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (modified Lentz)."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(20)
+#: Panels for each side of a density, and how far (as a logarithm) a density falls before it is left out.
+_PANELS, _DEPTH = 60, 50.0
 
 
-def gammaincc(s: float, x: float) -> float:
-    """Regularised upper incomplete gamma function Q(s, x)."""
-    if x <= 0.0:
-        return 1.0
-    if x < s + 1.0:
-        term = total = 1.0 / s
-        ap = s
-        for _ in range(100000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + s * math.log(x) - math.lgamma(s)))
-    b = x + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100000):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + s * math.log(x) - math.lgamma(s)) * h
+def _integral(log_density: Callable[[np.ndarray], np.ndarray], low: float, high: float) -> float:
+    edges = np.linspace(low, high, _PANELS + 1)
+    half = (edges[1:] - edges[:-1]) / 2
+    points = (edges[1:] + edges[:-1])[:, None] / 2 + half[:, None] * _NODES
+    return float((np.exp(log_density(points)) * _WEIGHTS * half[:, None]).sum())
+
+
+def _foot(log_density: Callable[[np.ndarray], np.ndarray], start: float, step: float) -> float:
+    """Where the density, falling from ``start`` in the direction of ``step``, is no longer worth adding."""
+    least = log_density(start) - _DEPTH
+    while log_density(start + step) > least:
+        step *= 1.3
+    return start + step
+
+
+def _share(log_density: Callable[[np.ndarray], np.ndarray], peak: float, width: float, cut: float,
+           above: bool = True) -> float:
+    """Share of a one-peaked density that lies above ``cut``, or below; ``log_density`` is 0 at the peak."""
+    whole = (_integral(log_density, _foot(log_density, peak, -width), peak)
+             + _integral(log_density, peak, _foot(log_density, peak, width)))
+    if cut >= peak:
+        tail = _integral(log_density, cut, _foot(log_density, cut, width / 10)) / whole
+    else:
+        tail = _integral(log_density, _foot(log_density, cut, -width / 10), cut) / whole
+    return tail if above == (cut >= peak) else 1.0 - tail
 
 
 def t_two_sided(t: float, df: float) -> float:
     """Two-sided p-value of Student's t."""
     if t is None or df is None or not np.isfinite(t) or df <= 0:
         return float("nan")
-    return betainc(df / 2.0, 0.5, df / (df + t * t))
+    return f_upper(t * t, 1.0, df)
 
 
 def f_upper(f: float, d1: float, d2: float) -> float:
@@ -110,16 +65,27 @@ def f_upper(f: float, d1: float, d2: float) -> float:
         return float("nan")
     if f <= 0:
         return 1.0
-    return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    # The reciprocal has the same distribution with d1 and d2 exchanged; the smaller first keeps more digits.
+    a, b = sorted((d1 / 2.0, d2 / 2.0))
+    cut = math.log(f) if d1 <= d2 else -math.log(f)
+
+    def log_density(y):  # of the logarithm of f
+        return a * y - (a + b) * np.log1p(a / (a + b) * np.expm1(y))
+
+    return _share(log_density, 0.0, math.sqrt(1 / a + 1 / b), cut, above=d1 <= d2)
 
 
 def chi2_upper(x: float, dof: float) -> float:
     """Upper tail of the chi-square distribution."""
     if x is None or not np.isfinite(x) or dof <= 0:
         return float("nan")
-    if dof == 1:
-        return math.erfc(math.sqrt(max(x, 0.0) / 2.0))
-    return gammaincc(dof / 2.0, x / 2.0)
+    if x <= 0:
+        return 1.0
+
+    def log_density(y):  # of the logarithm of x / dof
+        return dof / 2.0 * (y - np.expm1(y))
+
+    return _share(log_density, 0.0, math.sqrt(2.0 / dof), math.log(x / dof))
 
 
 def normal_two_sided(z: float) -> float:
@@ -156,20 +122,19 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
     """CDF of the studentized range with k groups and df degrees of freedom."""
     if q <= 0:
         return 0.0
-    if df > 5000:
-        return float(_range_cdf_inf(np.array([q]), k)[0])
-    # s = sqrt(chi2_df / df) has density proportional to s^(df-1) exp(-df s^2 / 2).
+    # s = sqrt(chi2_df / df) has a density proportional to s^(df-1) exp(-df s^2 / 2).
     mode = math.sqrt(max(df - 1.0, 0.0) / df)
     spread = 1.0 / math.sqrt(2.0 * df)
     lo = max(0.0, mode - 14.0 * spread)
     hi = mode + 14.0 * spread + (6.0 if df < 4 else 0.0)
     s = 0.5 * (hi - lo) * _GL_S + 0.5 * (hi + lo)
-    sw = 0.5 * (hi - lo) * _GL_SW
-    log_norm = (df / 2.0) * math.log(df) - math.lgamma(df / 2.0) - (df / 2.0 - 1.0) * math.log(2.0)
-    with np.errstate(divide="ignore"):
-        log_dens = log_norm + (df - 1.0) * np.log(s) - df * s * s / 2.0
-    dens = np.where(s > 0, np.exp(log_dens), 0.0)
-    return float(np.clip((dens * sw * _range_cdf_inf(q * s, k)).sum(), 0.0, 1.0))
+    if mode > 0:
+        off = s / mode - 1.0
+        log_dens = (df - 1.0) * (np.log1p(off) - off - off * off / 2.0)
+    else:
+        log_dens = -df * s * s / 2.0
+    dens = np.exp(log_dens) * _GL_SW
+    return float(np.clip((dens * _range_cdf_inf(q * s, k)).sum() / dens.sum(), 0.0, 1.0))
 
 
 def studentized_range_sf(q: float, k: int, df: float) -> float:

@@ -43,8 +43,8 @@ def _fit_points(x: np.ndarray, y: np.ndarray, rw: np.ndarray, own: np.ndarray, r
         while left + r < n and left < i and x[left + r] - x[i] < x[i] - x[left]:
             left += 1
         sl = slice(left, left + r)
-        xs, ys = x[sl], y[sl]
-        dist = np.abs(xs - x[i])
+        xs, ys = x[sl] - x[i], y[sl]  # from the point itself, so that large x keep their digits
+        dist = np.abs(xs)
         dmax = dist.max()
         if dmax > 0:
             w = np.clip(1 - (dist / dmax) ** 3, 0, None) ** 3
@@ -58,11 +58,11 @@ def _fit_points(x: np.ndarray, y: np.ndarray, rw: np.ndarray, own: np.ndarray, r
         mx = (w * xs).sum() / sw
         my = (w * ys).sum() / sw
         vx = (w * (xs - mx) ** 2).sum()
-        if vx <= 1e-12 * max(1.0, abs(mx)) ** 2:
+        if vx <= 1e-12 * sw * dmax ** 2:
             out[j] = my
         else:
             beta = (w * (xs - mx) * (ys - my)).sum() / vx
-            out[j] = my + beta * (x[i] - mx)
+            out[j] = my - beta * mx
     return out
 
 

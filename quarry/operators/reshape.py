@@ -48,6 +48,12 @@ def pooled_mean(cells: DataFrame, axis: str, total: str = "total", n: str = "n")
             .withColumn("pooled_mean", F.when(F.col(n) > 0, F.col(total) / F.col(n))))
 
 
+def with_every(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """One row at least for each of ``values`` in ``column``; the other columns of added rows are NULL."""
+    wanted = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, values))).alias(column))
+    return wanted.join(df, column, "left").select(*df.columns)
+
+
 def value_counts(df: DataFrame, col: str) -> DataFrame:
     """Frequency of each value (NULL counted as its own value)."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))

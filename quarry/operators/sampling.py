@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this sample size the rows are first thinned by a hash threshold, so the
-# final ordered take only sees slightly more than n rows.
-THIN_ABOVE = 100_000
+# Equal ranges of the random numbers in which rows are counted to find a sample's cut.
+RANGES = 1 << 16
 
 
 def hash_unit(cols: Sequence[str | Column], seed: int, purpose: str = "") -> Column:
@@ -31,25 +30,23 @@ def hash_unit(cols: Sequence[str | Column], seed: int, purpose: str = "") -> Col
 def sample_exact(df: DataFrame, n: int, key_cols: Sequence[str], seed: int = 42) -> DataFrame:
     """Exactly ``min(n, count)`` rows without replacement.
 
-    Rows are ranked by a seeded hash of ``key_cols`` (ties broken by the key
-    columns themselves) and the first ``n`` kept. Identical rows share a hash,
-    which does not change the sampled multiset. For large ``n`` the rows are
-    first thinned by a hash threshold chosen from the row count, with a margin
-    of many standard deviations, and the exact take runs on the remainder.
+    Every row occurrence draws a number from a seeded hash of ``key_cols`` and
+    of its place among the rows that share them, and the ``n`` smallest stay.
+    Counts per range of numbers tell where the cut lies, so only the rows of one
+    range are put in order.
     """
-    u = hash_unit(key_cols, seed, "sample")
-    ranked = df.withColumn("__u", u)
-    if n > THIN_ABOVE:
-        total = df.count()
-        if total <= n:
-            return df
-        margin = 10 * (n ** 0.5) + 1000
-        threshold = min(1.0, (n + margin) / total)
-        thinned = ranked.filter(F.col("__u") < threshold)
-        if thinned.count() >= n:
-            ranked = thinned
-    order = [F.col("__u")] + [F.col(c) for c in key_cols]
-    return ranked.orderBy(*order).limit(n).drop("__u")
+    copy = F.row_number().over(Window.partitionBy(*key_cols).orderBy(*key_cols))
+    drawn = df.withColumn("__copy", copy).withColumn("__u", hash_unit([*key_cols, "__copy"], seed, "sample")).drop("__copy")
+    drawn = drawn.withColumn("__range", F.floor(F.col("__u") * RANGES).cast("int"))
+    left, cut = n, RANGES
+    for number, count in sorted(drawn.groupBy("__range").count().collect()):  # at most RANGES rows
+        if count > left:
+            cut = number
+            break
+        left -= count
+    whole = drawn.filter(F.col("__range") < cut)
+    part = drawn.filter(F.col("__range") == cut).orderBy("__u", *key_cols).limit(left)
+    return whole.unionByName(part).drop("__u", "__range")
 
 
 def train_valid_split(df: DataFrame, id_col: str, fraction: float = 0.75, seed: int = 42,

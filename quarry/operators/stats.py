@@ -132,17 +132,20 @@ def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> Dat
     m = group_moments(df, group, value)
     tot = m.agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("N"), F.sum("ss").alias("ssw"))
     k_col, n_col, ssw = tot.select("k").scalar(), tot.select("N").scalar(), tot.select("ssw").scalar()
+    # One critical value serves all pairs.
+    dof = F.col("N") - F.col("k")
+    critical = tot.select(_ok(dof > 0, range_quantile(F.lit(1.0 - alpha), F.col("k"), dof)).alias("q")).scalar()
     a = m.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     b = m.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
     pairs = a.join(b, F.col("group1") < F.col("group2"))
-    pairs = pairs.withColumn("k", k_col).withColumn("dfw", n_col - k_col).withColumn("mse", ssw / (n_col - k_col))
+    pairs = pairs.withColumn("k", k_col).withColumn("dfw", n_col - k_col).withColumn("mse", F.try_divide(ssw, n_col - k_col))
     diff = F.col("m2") - F.col("m1")
     se = F.sqrt(F.col("mse") / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
     good = (F.col("dfw") > 0) & (F.col("mse") > 0)
     pairs = pairs.withColumn("meandiff", diff).withColumn("se", _ok(good, se))
     pairs = pairs.withColumn("q", F.abs(F.col("meandiff")) / F.col("se"))
     pairs = pairs.withColumn("p_adj", _ok(good, range_p_value(F.col("q"), F.col("k"), F.col("dfw"))))
-    pairs = pairs.withColumn("qcrit", _ok(good, range_quantile(F.lit(1.0 - alpha), F.col("k"), F.col("dfw"))))
+    pairs = pairs.withColumn("qcrit", _ok(good, critical))
     return pairs.select("group1", "group2", "meandiff", "p_adj",
                         (F.col("meandiff") - F.col("qcrit") * F.col("se")).alias("lower"),
                         (F.col("meandiff") + F.col("qcrit") * F.col("se")).alias("upper"),
@@ -201,7 +204,7 @@ def value_prefix_counts(counts: DataFrame, value: str, weight: str, buckets: int
     probs = [i / buckets for i in range(1, buckets)]
     # The range bounds are a fixed-size list (buckets - 1 values).
     found = counts.agg(F.percentile_approx(value, probs, 10000).alias("b")).first()
-    bounds = sorted(set(found["b"] or []))
+    bounds = sorted(set(found["b"] or [0.0]))
     # Binary search over the sorted bounds, inside the JVM.
     splits = [float("-inf"), *[float(b) for b in bounds], float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol=value, outputCol="__bucket", handleInvalid="keep")

@@ -55,9 +55,9 @@ def station_years(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fill_means(df: DataFrame, fit_rows: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace NULLs by each column's mean over ``fit_rows``."""
+    """Replace NULLs by each column's mean over ``fit_rows``, or by 0 where those have no value."""
     means = fit_rows.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    return df.fillna({c: float(means[c]) for c in cols if means[c] is not None})
+    return df.fillna({c: float(means[c] or 0.0) for c in cols})
 
 
 def standardise(df: DataFrame, fit_rows: DataFrame, cols: list[str]) -> DataFrame:

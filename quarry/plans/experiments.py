@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sampling import assign_cohort
+from quarry.operators.reshape import with_every
 from quarry.operators.stats import chi_square_2x2, mann_whitney
 from quarry.sources.files import SEARCH_USER_SCHEMA, read_json_lines
 from quarry.sources.tables import read_table
@@ -87,7 +88,8 @@ def search_chi_square(spark: SparkSession, folder: str) -> DataFrame:
 
 def mann_whitney_of(users: DataFrame) -> DataFrame:
     out = mann_whitney(_segmented(users), F.col("new"), "search_count", by=["segment"])
-    return out.select("segment", F.col("n1").alias("n_new"), F.col("n2").alias("n_old"), "u", "p_value")
+    return with_every(out, "segment", list(SEGMENTS)).select(
+        "segment", F.coalesce("n1", F.lit(0)).alias("n_new"), F.coalesce("n2", F.lit(0)).alias("n_old"), "u", "p_value")
 
 
 def search_mann_whitney(spark: SparkSession, folder: str) -> DataFrame:

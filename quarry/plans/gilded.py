@@ -91,21 +91,9 @@ def one_hot_distinguished(spark: SparkSession, folder: str) -> DataFrame:
     """One indicator per distinguished category (NULL read as ``none``), every row kept."""
     df = read_table(spark, folder, "forum_comments").select(
         "id", F.coalesce(F.col("distinguished"), F.lit("none")).alias("cat"))
-    cats = category_list(df, "cat")
-    cat_array = F.array(*[F.lit(c) for c in cats])
-    indicators = F.array(*[F.when(F.col("cat") == c, 1).otherwise(0) for c in cats])
-    return df.select("id", indicators.alias("indicators"), cat_array.alias("categories"))
-
-
-MAX_CATEGORIES = 10_000
-
-
-def category_list(df: DataFrame, col: str) -> list[str]:
-    """Sorted distinct values of a nominal column (a bounded list, checked)."""
-    found = df.select(col).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"{col} has more than {MAX_CATEGORIES} categories")
-    return sorted((r[0] for r in found), key=lambda v: v.encode("utf-8"))
+    found = df.agg(F.array_sort(F.collect_set("cat")).alias("found")).select("found").scalar()
+    indicators = F.transform("categories", lambda name: (name == F.col("cat")).cast("int"))
+    return df.withColumn("categories", found).select("id", indicators.alias("indicators"), "categories")
 
 
 ONE_HOT_DISTINGUISHED_SQL = """

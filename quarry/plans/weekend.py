@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.reshape import with_every
 from quarry.operators.stats import brown_forsythe, dagostino_k2, mann_whitney, two_sample_t
 from quarry.plans.forum import comments, community_daily_counts, weekly_means_of
 from quarry.session import reliable_checkpoint
@@ -40,7 +41,8 @@ def weekend_t_test(spark: SparkSession, folder: str, community: str = "canada")
 
 def normality_of(daily: DataFrame) -> DataFrame:
     labelled = daily.withColumn("group", F.when(F.col("weekend"), "weekend").otherwise("weekday"))
-    return dagostino_k2(labelled, "group", "count")
+    tested = with_every(dagostino_k2(labelled, "group", "count"), "group", ["weekday", "weekend"])
+    return tested.withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def weekend_normality(spark: SparkSession, folder: str, community: str = "canada") -> DataFrame:
@@ -112,7 +114,8 @@ def transform_screen_of(daily: DataFrame) -> DataFrame:
         F.max(F.when(F.col("group") == "weekend", F.col("p_value"))).alias("p_normal_weekend"))
     lev = brown_forsythe(long, "weekend", "value", by=["transform"]).select(
         "transform", F.col("p_value").alias("p_levene"))
-    return wide.join(lev, "transform", "full").select("transform", "p_normal_weekday", "p_normal_weekend", "p_levene")
+    return (with_every(wide.join(lev, "transform", "full"), "transform", list(TRANSFORMS))
+            .select("transform", "p_normal_weekday", "p_normal_weekend", "p_levene"))
 
 
 def transform_screen(spark: SparkSession, folder: str, community: str = "canada") -> DataFrame:
@@ -152,4 +155,7 @@ def weekend_study(spark: SparkSession, folder: str, community: str = "canada") -
     t_raw = t_test_of(daily).select(F.lit("t_raw").alias("test"), F.col("t").alias("statistic"), "p_value")
     t_week = weekly_t_of(daily).select(F.lit("t_weekly").alias("test"), F.col("t").alias("statistic"), "p_value")
     mw = rank_sum_of(daily).select(F.lit("mann_whitney").alias("test"), F.col("u").alias("statistic"), "p_value")
-    return t_raw.unionByName(norm).unionByName(lev).unionByName(t_week).unionByName(mw)
+    endings = ["" if name == "raw" else f"_{name}" for name in TRANSFORMS]
+    tests = ["t_raw", *(f"normal_{group}{end}" for group in ("weekday", "weekend") for end in endings),
+             *(f"levene_{name}" for name in TRANSFORMS), "t_weekly", "mann_whitney"]
+    return with_every(t_raw.unionByName(norm).unionByName(lev).unionByName(t_week).unionByName(mw), "test", tests)

@@ -1,8 +1,8 @@
 """Dense ARFF files (numeric and nominal attributes) as typed tables.
 
 The header (``@attribute`` lines) becomes a ``StructType``; only the header
-is read on the driver. The data section is read as text across the cluster,
-comments and header lines are filtered out, and each line is parsed with
+is read on the driver. The lines after ``@data`` are read as text across the
+cluster, comments are left out, and each line is parsed with
 ``from_csv`` against that schema. Nominal attributes become strings, numeric
 ones doubles; ``?`` is a missing value.
 """
@@ -38,28 +38,26 @@ def arff_schema(header_lines: list[str]) -> tuple[T.StructType, dict[str, list[s
     return T.StructType(fields), nominal
 
 
-def _header(spark: SparkSession, path: str, limit: int = 10_000) -> list[str]:
-    """Lines up to and including ``@data``; only these reach the driver."""
-    lines = spark.read.text(path).limit(limit).collect()
-    header = []
-    for r in lines:
-        header.append(r.value)
-        if r.value.strip().lower().startswith("@data"):
-            return header
-    raise ValueError(f"no @data line within the first {limit} lines of {path}")
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file, their place in it, and the place of its ``@data`` line (NULL without one)."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    lines = spark.read.text(path).select(F.trim("value").alias("value"), F.col("_metadata.file_path").alias("file"),
+                                         place.alias("place"))
+    starts = (lines.filter(F.lower("value").startswith("@data")).groupBy("file").agg(F.min("place").alias("data")))
+    return lines.join(starts, "file", "left")
 
 
 def read_arff(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows of an ARFF file (or a folder of files sharing one header)."""
-    schema, _ = arff_schema(_header(spark, path))
-    text = spark.read.text(path)
-    body = text.filter(~F.trim("value").startswith("@") & ~F.trim("value").startswith("%")
-                       & (F.trim("value") != ""))
+    """Typed rows of an ARFF file (or a folder of files with the same header)."""
+    lines = _lines(spark, path)
+    header = (lines.filter((F.col("place") < F.col("data")) & F.lower("value").startswith("@attribute"))
+              .orderBy("file", "place").select("value", "file").collect())  # a line for each column and file
+    if not header:
+        raise ValueError(f"no attributes before an @data line in {path}")
+    schema, _ = arff_schema([line.value for line in header if line.file == header[0].file])
+    body = lines.filter((F.col("place") > F.col("data")) & ~F.col("value").startswith("%") & (F.col("value") != ""))
     as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    parsed = body.select(F.from_csv(F.regexp_replace("value", r"\s*,\s*", ","), as_text.simpleString(),
-                                    {"quote": "'"}).alias("r")).select("r.*")
-    cols = []
-    for f in schema.fields:
-        c = F.when(F.trim(F.col(f.name)) == "?", None).otherwise(F.trim(F.col(f.name)))
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return parsed.select(*cols)
+    options = {"quote": "'", "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    parsed = body.select(F.from_csv("value", as_text.simpleString(), options).alias("r")).select("r.*")
+    return parsed.select(*(F.when(F.col(f"`{f.name}`") != "?", F.col(f"`{f.name}`")).cast(f.dataType).alias(f.name)
+                           for f in schema.fields))

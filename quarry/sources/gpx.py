@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 GPX_ROOT = 'gpx version="1.0" creator="quarry" xmlns="http://www.topografix.com/GPX/1/0"'
-SEGMENT_POINTS = 100_000
 
 TRKPT_SCHEMA = T.StructType([
     T.StructField("_lat", T.DoubleType()),
@@ -52,17 +51,14 @@ def write_gpx(points: DataFrame, path: str, digits: int = 7, time_col: str | Non
     lon and, when ``time_col`` is given, that timestamp column.
     """
     pts = formatted_points(points, digits, time_col)
-    fields = [F.col("lat_text").alias("_lat"), F.col("lon_text").alias("_lon")]
-    if time_col:
-        fields.append(F.col("time_text").alias("time"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.col("seq").alias("seq"), F.struct(*fields).alias("p"))))
-    # One <trk> element holds at most SEGMENT_POINTS consecutive points, so no
-    # row grows with the length of a track; longer tracks are written as
-    # consecutive elements of the same document.
-    part = F.floor(F.col("seq") / F.lit(SEGMENT_POINTS)).alias("__part")
-    tracks = pts.groupBy("track_id", part).agg(ordered.alias("pts"))
-    tracks = tracks.select("track_id", "__part",
-                           F.struct(F.transform("pts", lambda s: s["p"]).alias("trkpt")).alias("trkseg"))
-    tracks = tracks.repartition("track_id").sortWithinPartitions("track_id", "__part").drop("__part")
-    (tracks.write.mode(mode).format("xml")
-     .option("rootTag", GPX_ROOT).option("rowTag", "trk").partitionBy("track_id").save(path))
+    time = F.concat(F.lit("<time>"), F.col("time_text"), F.lit("</time>")) if time_col else F.lit("")
+    point = F.concat(F.lit('<trkpt lat="'), F.col("lat_text"), F.lit('" lon="'), F.col("lon_text"), F.lit('">'),
+                     F.coalesce(time, F.lit("")), F.lit("</trkpt>"))
+    # A line for each point, so that no row grows with its track.
+    lines = pts.select("track_id", F.lit(1).alias("part"), F.col("seq").cast("long").alias("seq"), point.alias("value"))
+    edges = F.explode(F.array(F.struct(F.lit(0).alias("part"), F.lit(f"<{GPX_ROOT}><trk><trkseg>").alias("value")),
+                              F.struct(F.lit(2).alias("part"), F.lit("</trkseg></trk></gpx>").alias("value"))))
+    frame = (pts.select("track_id").distinct().select("track_id", edges.alias("edge"))
+             .select("track_id", "edge.part", F.lit(0).cast("long").alias("seq"), "edge.value"))
+    (lines.unionByName(frame).repartition("track_id").sortWithinPartitions("track_id", "part", "seq")
+     .select("track_id", "value").write.mode(mode).partitionBy("track_id").text(path))

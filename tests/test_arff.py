@@ -19,6 +19,7 @@ def test_read_arff(spark):
 @attribute class {0,1}
 @data
 a,N,15180,0
+@x,'N, or W' ,1,0
 b, W ,?,1
 % trailing comment
 d,N,3.5,0
@@ -29,7 +30,7 @@ d,N,3.5,0
     assert [f.name for f in df.schema.fields] == ["seismic", "shift", "genergy", "class"]
     assert dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)["genergy"] == "double"
     rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("a", "N", 15180.0, "0"), ("b", "W", None, "1"), ("d", "N", 3.5, "0")]
+    assert rows == [("@x", "N, or W", 1.0, "0"), ("a", "N", 15180.0, "0"), ("b", "W", None, "1"), ("d", "N", 3.5, "0")]
 
 
 def test_gpx_round_trip_keeps_order_and_decimals(spark):
@@ -38,12 +39,7 @@ def test_gpx_round_trip_keeps_order_and_decimals(spark):
     out = tempfile.mkdtemp(prefix="gpx-", dir="/tmp") + "/tracks"
     pts = spark.createDataFrame([(7, i, 49.0 + i * 1e-5, -123.0 - i * 2e-5) for i in range(25)],
                                 "track_id long, seq long, lat double, lon double")
-    old = gpx.SEGMENT_POINTS
-    gpx.SEGMENT_POINTS = 10
-    try:
-        gpx.write_gpx(pts, out, digits=7)
-    finally:
-        gpx.SEGMENT_POINTS = old
+    gpx.write_gpx(pts, out, digits=7)
     back = gpx.read_gpx(spark, out).orderBy("position").collect()
     assert [round(r.lat, 7) for r in back] == [round(49.0 + i * 1e-5, 7) for i in range(25)]
     assert [round(r.lon, 7) for r in back] == [round(-123.0 - i * 2e-5, 7) for i in range(25)]
@@ -64,3 +60,19 @@ def test_gpx_round_trip_with_times(spark):
            for r in back]
     # Times are written to whole seconds.
     assert got == [(base + dt.timedelta(seconds=2 * i)).replace(tzinfo=None) for i in range(5)]
+
+
+def test_a_long_track_is_one_element(spark):
+    import glob
+    import tempfile
+    import xml.etree.ElementTree as ET
+    import quarry.sources.gpx as gpx
+    out = tempfile.mkdtemp(prefix="gpx-", dir="/tmp") + "/long"
+    pts = spark.range(250_000).selectExpr("cast(1 as long) AS track_id", "id AS seq", "id / 1e5 AS lat", "0D AS lon")
+    gpx.write_gpx(pts, out, digits=5)
+    files = glob.glob(out + "/track_id=1/part-*")
+    root = ET.parse(files[0]).getroot()
+    space = "{http://www.topografix.com/GPX/1/0}"
+    points = root.findall(f"{space}trk/{space}trkseg/{space}trkpt")
+    assert len(files) == 1 and len(root) == 1
+    assert [p.get("lat") for p in points] == [f"{i / 1e5:.5f}" for i in range(250_000)]

@@ -91,6 +91,16 @@ def test_lowess_matches_brute_force_across_blocks(spark, monkeypatch):
         assert np.allclose(g, want, rtol=1e-8, atol=1e-8)
 
 
+def test_registered_smoothing_fits_lines_to_real_timestamps(spark, sf):
+    got = sensors.lowess_smooth(spark, sf).toPandas()
+    value = [c for c in got.columns if c not in ("host", "timestamp", "temperature")][0]
+    host, part = min(got.groupby("host"), key=lambda item: len(item[1]) if len(item[1]) > 150 else 10**9)
+    part = part.sort_values("timestamp")
+    seconds = (part.timestamp - part.timestamp.iloc[0]).dt.total_seconds().to_numpy()
+    want = _brute_lowess(seconds, part.temperature.to_numpy(), 0.02, 3)
+    assert np.allclose(part[value], want, rtol=1e-6, atol=1e-6)
+
+
 def test_saved_model_scores_like_the_coefficients(spark, sf):
     import tempfile
     path = tempfile.mkdtemp(prefix="model-", dir="/tmp") + "/m"

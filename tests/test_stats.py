@@ -132,3 +132,38 @@ def test_weekend_study_reports_every_test(spark, sf):
         want |= {f"normal_weekday{suffix}", f"normal_weekend{suffix}"}
     want |= {f"levene_{k}" for k in ("raw", "sqrt", "log", "square")}
     assert names == want
+
+
+def test_tails_keep_their_digits_at_any_size():
+    for dof in (1.0, 3.0, 40.0, 5001.0, 1e6, 1e11):
+        for x in (0.01, 0.7, 2.0, 9.0, 30.0):
+            assert D.f_upper(x, 2, dof) == pytest.approx(math.exp(-dof / 2 * math.log1p(2 * x / dof)), rel=1e-9)
+            assert D.f_upper(x, dof, 2) == pytest.approx(-math.expm1(dof / 2 * -math.log1p(2 / (dof * x))), rel=1e-9)
+    assert D.t_two_sided(2.0, 1e11) == pytest.approx(math.erfc(math.sqrt(2)), rel=1e-9)
+    for x in (0.1, 4.0, 60.0):
+        assert D.chi2_upper(x, 4) == pytest.approx(math.exp(-x / 2) * (1 + x / 2), rel=1e-9)
+
+
+def test_range_tail_is_continuous_in_degrees_of_freedom():
+    assert D.studentized_range_sf(3.5, 5, 5001) == pytest.approx(D.studentized_range_sf(3.5, 5, 5000), rel=1e-5)
+    assert D.studentized_range_sf(3.5, 5, 5001) == pytest.approx(0.09651, abs=1e-5)
+    assert D.studentized_range_sf(3.5, 2, 1e11) == pytest.approx(math.erfc(3.5 / 2), rel=1e-6)
+
+
+def test_tukey_agrees_with_t_for_two_groups_and_needs_spare_readings(spark):
+    rows = [("a", v) for v in (1.0, 2.0, 4.0)] + [("b", v) for v in (2.0, 5.0, 6.0, 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    tukey, t = stats.tukey_hsd(df, "g", "v").first(), stats.pairwise_t(df, "g", "v").first()
+    assert tukey.p_adj == pytest.approx(t.p_value, rel=1e-6) and tukey.lower < tukey.meandiff < tukey.upper
+    single = stats.tukey_hsd(df.dropDuplicates(["g"]), "g", "v").first()
+    assert single.p_adj is None and single.lower is None and single.reject is None
+
+
+def test_levene_centres_on_medians(spark):
+    rows = {"a": [1.0, 2.0, 9.0], "b": [4.0, 4.5, 5.0, 7.0]}
+    df = spark.createDataFrame([(g, v) for g, vs in rows.items() for v in vs], "g string, v double")
+    from statistics import median
+    off = [(g, abs(v - median(vs))) for g, vs in rows.items() for v in vs]
+    want = stats.anova(spark.createDataFrame(off, "g string, v double"), "g", "v").first()
+    got = stats.brown_forsythe(df, "g", "v").first()
+    assert (got.statistic, got.p_value) == pytest.approx((want.f, want.p_value))
