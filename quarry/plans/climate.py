@@ -203,5 +203,4 @@ def classify_unlabelled_job(spark: SparkSession, folder: str, out_dir: str) -> D
     """Report each model's validation accuracy and write the forest's labels as CSV."""
     accuracies, predictions = classify(spark, folder)
     write_csv(accuracies, f"{out_dir}/accuracy")
-    write_csv(predictions, f"{out_dir}/labels")
-    return predictions
+    return write_csv(predictions, f"{out_dir}/labels")

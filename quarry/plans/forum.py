@@ -109,8 +109,7 @@ def best_relative_author_job(spark: SparkSession, comments_path: str, out_dir: s
     """Read comment JSON lines and write the best relative authors as JSON lines."""
     df = read_json_lines(spark, comments_path, COMMENT_SCHEMA)
     result = best_relative_author_of(df)
-    write_json(result, out_dir)
-    return result
+    return write_json(result, out_dir)
 
 
 # ---------------------------------------------------------------- activity over time
@@ -136,8 +135,7 @@ FROM forum_comments GROUP BY 1, 2
 def daily_comment_counts_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Compute the daily counts and write them as JSON lines."""
     result = daily_comment_counts(spark, folder)
-    write_json(result, out_dir)
-    return result
+    return write_json(result, out_dir)
 
 
 def community_daily_counts(df: DataFrame, community: str = "canada",
@@ -224,8 +222,7 @@ SELECT word, count(*) AS count FROM w WHERE word <> '' GROUP BY word
 def word_count_job(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
     """Read text one line per row and write word counts as CSV, most frequent first."""
     result = word_counts_of(read_text(spark, text_path), "value")
-    write_csv(result.orderBy(F.col("count").desc(), F.col("word").asc()), out_dir)
-    return result
+    return write_csv(result.orderBy(F.col("count").desc(), F.col("word").asc()), out_dir)
 
 
 # ---------------------------------------------------------------- sampling

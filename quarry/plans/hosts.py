@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import anova, pairwise_t, tukey_hsd
+from quarry.operators.reshape import melt, with_every
+from quarry.operators.stats import anova, brown_forsythe, pairwise_t, tukey_hsd
 from quarry.session import reliable_checkpoint
 from quarry.sources.tables import read_table
 
@@ -69,3 +70,17 @@ def multi_group_study(spark: SparkSession, folder: str, alpha: float = 0.05) ->
         F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
         (F.col("p_value") < alpha).alias("reject"))
     return a.unionByName(t).unionByName(p)
+
+
+CHANNELS = ["temperature", "cpu_percent", "sys_load_1", "fan_rpm", "cpu_freq"]
+
+
+def sensor_channel_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """For every sensor channel: do hosts differ in mean (f), and in spread around their medians (levene_f)?"""
+    long = melt(read_table(spark, folder, "sensor_readings"), ["host"], CHANNELS, "channel")
+    rows = reliable_checkpoint(long.filter("value IS NOT NULL"))
+    means = anova(rows, "host", "value", by=["channel"]).withColumnRenamed("k", "hosts")
+    spreads = brown_forsythe(rows, "host", "value", by=["channel"]).select(
+        "channel", F.col("statistic").alias("levene_f"), F.col("p_value").alias("levene_p_value"))
+    return (with_every(means.join(spreads, "channel", "left"), "channel", CHANNELS)
+            .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("hosts", "n")}))

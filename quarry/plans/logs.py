@@ -3,7 +3,7 @@ with bytes sent across hosts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import access_line_bytes, access_line_host, access_line_matches
@@ -62,6 +62,29 @@ FROM s
 """
 
 
+# Bracketed time of a request, with its month name and zone.
+REQUEST_TIME = r"\[(\d\d/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d\d:\d\d:\d\d [+-]\d{4})\]"
+
+
+def host_sessions(spark: SparkSession, folder: str, silence_minutes: int = 30) -> DataFrame:
+    """Each host's visits: requests with no more than half an hour between them.
+
+    Requests of the same second are added up first, so a busy host has at most
+    one row a second to put in order.
+    """
+    lines = parse_lines(read_table(spark, folder, "access_lines"))
+    text = F.regexp_extract("line", REQUEST_TIME, 1)
+    timed = lines.withColumn("at", F.try_to_timestamp(F.when(text != "", text), F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    seconds = (timed.filter("at IS NOT NULL").groupBy("hostname", "at")
+               .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")))
+    order = Window.partitionBy("hostname").orderBy("at")
+    quiet = F.unix_seconds("at") - F.unix_seconds(F.lag("at").over(order)) > 60 * silence_minutes
+    begun = seconds.withColumn("begins", F.coalesce(quiet, F.lit(True)).cast("int"))
+    return (begun.withColumn("session", F.sum("begins").over(order)).groupBy("hostname", "session")
+            .agg(F.min("at").alias("session_start"), F.max("at").alias("session_end"),
+                 F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("session"))
+
+
 def log_correlation_job(spark: SparkSession, log_path: str) -> DataFrame:
     """Read every log file under ``log_path`` as text lines and correlate."""
     return host_correlation(read_text(spark, log_path), "value")

@@ -7,12 +7,13 @@ from; rows from files without one are dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.calendar import hour_from_path
+from quarry.functions.calendar import hour_from_path, yyyymmdd_to_date
 from quarry.operators.groups import rows_at_group_max
 from quarry.operators.series import positions
+from quarry.session import reliable_checkpoint
 from quarry.sources.files import read_pagecounts, write_csv
 from quarry.sources.tables import read_table
 
@@ -113,8 +114,36 @@ SELECT p.hour, p.page, p.views FROM p JOIN m ON p.hour = m.hour AND p.views = m.
 """
 
 
+def rising_pages(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """The English pages whose daily views rose most against the day before, ties with the last place included.
+
+    Days without any page counts on the day before are left out.
+    """
+    kept = (with_hour(page_counts(spark, folder))
+            .filter((F.col("language") == "en") & (F.col("page") != "Main_Page") & ~F.col("page").startswith("Special:"))
+            .withColumn("date", yyyymmdd_to_date(F.substring("hour", 1, 8))).filter("date IS NOT NULL"))
+    daily = reliable_checkpoint(kept.groupBy("date", "page").agg(F.sum("views").alias("views")))
+    before = daily.select(F.date_add("date", 1).alias("date"), "page", F.col("views").alias("views_before"))
+    gains = (daily.join(before.select("date").distinct(), "date", "left_semi").join(before, ["date", "page"], "left")
+             .select(F.date_format("date", "yyyyMMdd").alias("day"), "page", "views",
+                     F.coalesce("views_before", F.lit(0)).alias("views_before"))
+             .withColumn("gain", F.col("views") - F.col("views_before")).filter("gain > 0"))
+    place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("gain")))
+    return gains.withColumn("place", place).filter(F.col("place") <= places).drop("place")
+
+
+RISING_PAGES_SQL = f"""
+WITH p AS (SELECT substr({HOUR_SQL}, 1, 8) AS day, page, CAST(sum(views) AS BIGINT) AS views FROM page_counts
+           WHERE language = 'en' AND page <> 'Main_Page' AND NOT starts_with(page, 'Special:') AND {HOUR_SQL} <> ''
+           GROUP BY ALL),
+d AS (SELECT *, strftime(strptime(day, '%Y%m%d') - INTERVAL 1 DAY, '%Y%m%d') AS eve FROM p),
+g AS (SELECT d.day, d.page, d.views, coalesce(b.views, 0) AS views_before, d.views - coalesce(b.views, 0) AS gain
+      FROM d LEFT JOIN p b ON b.day = d.eve AND b.page = d.page WHERE d.eve IN (SELECT day FROM p))
+SELECT * FROM g WHERE gain > 0 QUALIFY rank() OVER (PARTITION BY day ORDER BY gain DESC) <= 10
+"""
+
+
 def top_page_per_hour_job(spark: SparkSession, pagecount_path: str, out_dir: str) -> DataFrame:
     """Read hourly page-count files and write the top pages, sorted by hour then page."""
     result = top_pages_of(read_pagecounts(spark, pagecount_path))
-    write_csv(result.orderBy("hour", "page"), out_dir)
-    return result
+    return write_csv(result.orderBy("hour", "page"), out_dir)

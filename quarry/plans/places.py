@@ -79,8 +79,7 @@ def city_climate_job(spark: SparkSession, cities_csv: str, obs: DataFrame, stati
     """Read the city CSV (header, quoted commas) and write the pairs as CSV."""
     cities = read_csv(spark, cities_csv, CITY_SCHEMA, header=True)
     result = city_climate_of(cities, obs, stations)
-    write_csv(result, out_dir)
-    return result
+    return write_csv(result, out_dir)
 
 
 def impute_city_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,5 +40,4 @@ FROM colour_samples GROUP BY 1
 def bucket_summary_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the bucket summary as CSV, sorted by bucket, in at most two files."""
     result = bucket_summary(spark, folder)
-    write_csv(result, out_dir, max_files=2)
-    return result
+    return write_csv(result, out_dir, max_files=2)

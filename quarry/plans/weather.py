@@ -45,8 +45,7 @@ def weather_etl_job(spark: SparkSession, obs_path: str, out_dir: str) -> DataFra
     """Read headerless observation CSV (declared schema) and write gzip JSON lines."""
     obs = read_csv(spark, obs_path, OBSERVATION_SCHEMA, header=False)
     result = clean_tmax(obs)
-    write_json(result, out_dir, compression="gzip")
-    return result
+    return write_json(result, out_dir, compression="gzip")
 
 
 # ---------------------------------------------------------------- precipitation

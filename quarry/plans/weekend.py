@@ -159,3 +159,15 @@ def weekend_study(spark: SparkSession, folder: str, community: str = "canada") -
     tests = ["t_raw", *(f"normal_{group}{end}" for group in ("weekday", "weekend") for end in endings),
              *(f"levene_{name}" for name in TRANSFORMS), "t_weekly", "mann_whitney"]
     return with_every(t_raw.unionByName(norm).unionByName(lev).unionByName(t_week).unionByName(mw), "test", tests)
+
+
+def weekly_assumptions(spark: SparkSession, folder: str, community: str = "canada") -> DataFrame:
+    """Are the weekly means that the weekly t-test compares normal and equally spread?"""
+    weeks = weekly_means_of(_daily(spark, folder, community)).withColumn(
+        "test", F.when(F.col("weekend"), "normal_weekend").otherwise("normal_weekday"))
+    spread = (brown_forsythe(weeks, "weekend", "mean_count")
+              .select(F.lit("levene").alias("test"), weeks.select(F.count("mean_count")).scalar().alias("n"),
+                      "statistic", "p_value"))
+    tests = dagostino_k2(weeks, "test", "mean_count").unionByName(spread)
+    return (with_every(tests, "test", ["normal_weekday", "normal_weekend", "levene"])
+            .withColumn("n", F.coalesce("n", F.lit(0))))

@@ -110,20 +110,22 @@ def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
-              max_files: int | None = None, compression: str | None = None) -> None:
-    """CSV output; ``max_files`` caps the number of part files."""
+              max_files: int | None = None, compression: str | None = None) -> DataFrame:
+    """CSV output; ``max_files`` caps the number of part files. Returns the written rows, read lazily."""
     if max_files is not None:
         df = df.coalesce(max_files)
-    writer = df.write.mode(mode).option("header", header)
+    writer = df.write.mode(mode).option("header", header).option("escape", '"')
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
+    return df.sparkSession.read.schema(df.schema).option("header", header).option("escape", '"').csv(path)
 
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,
-               mode: str = "overwrite") -> None:
-    """JSON-lines output, plain or compressed (``gzip``)."""
+               mode: str = "overwrite") -> DataFrame:
+    """JSON-lines output, plain or compressed (``gzip``). Returns the written rows, read lazily."""
     writer = df.write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)
     writer.json(path)
+    return df.sparkSession.read.schema(df.schema).json(path)
