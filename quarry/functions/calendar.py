@@ -26,11 +26,6 @@ def local_epoch_micros(ts: Column) -> Column:
     return F.unix_micros(utc)
 
 
-def month_label(date: Column) -> Column:
-    """``YYYY-MM`` label of a date."""
-    return F.date_format(date, "yyyy-MM")
-
-
 def yyyymmdd_to_date(text: Column) -> Column:
     """Parse ``yyyymmdd`` text; malformed text gives NULL."""
     return F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date")
@@ -66,11 +61,6 @@ def round_time_micros(micros: Column, width_seconds: float) -> Column:
     return (q + F.when(up, 1).otherwise(0)) * F.lit(width)
 
 
-def round_time(ts: Column, width_seconds: float) -> Column:
-    """Round a timestamp to the nearest multiple of ``width_seconds`` (halves to even)."""
-    return F.timestamp_micros(round_time_micros(F.unix_micros(ts), width_seconds))
-
-
 def hour_from_path(path: Column) -> Column:
     """First ``YYYYMMDD-HH`` in the file name (last path component), else NULL."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)

@@ -26,17 +26,6 @@ def group_summary(df: DataFrame, by: str | Sequence[str] | None, aggs: dict[str,
     return df.groupBy(*_cols(by)).agg(*exprs)
 
 
-def group_mean(df: DataFrame, by: str | Sequence[str], value: str, name: str = "mean") -> DataFrame:
-    """Mean of the non-NULL values per key (NULL when a group has none)."""
-    return df.groupBy(*_cols(by)).agg(F.avg(value).alias(name))
-
-
-def filter_groups(df: DataFrame, by: str | Sequence[str], aggs: dict[str, Column],
-                  predicate: Column) -> DataFrame:
-    """Keys whose aggregates satisfy ``predicate`` (SQL HAVING)."""
-    return group_summary(df, by, aggs).filter(predicate)
-
-
 def relative_to_group(df: DataFrame, by: str | Sequence[str], value: str,
                       mean_name: str = "mean_score", rel_name: str = "rel_score") -> DataFrame:
     """Each row's value divided by its group's mean, for groups with a positive mean.

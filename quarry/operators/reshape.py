@@ -37,11 +37,6 @@ def crosstab(df: DataFrame, row: str, col: str, col_values: Sequence | None = No
     return out.select(F.col("__r").alias(row), F.col("__c").alias(col), F.coalesce("count", F.lit(0)).alias("count"))
 
 
-def marginal_totals(cells: DataFrame, axis: str, measure: str = "total") -> DataFrame:
-    """Row or column totals of a long matrix ``(row key, column key, measure)``."""
-    return cells.groupBy(axis).agg(F.sum(measure).alias(measure))
-
-
 def pooled_mean(cells: DataFrame, axis: str, total: str = "total", n: str = "n") -> DataFrame:
     """Sum of totals over sum of counts per ``axis`` value (not a mean of cell means)."""
     return (cells.groupBy(axis).agg(F.sum(total).alias(total), F.sum(n).alias(n))
@@ -54,11 +49,6 @@ def with_every(df: DataFrame, column: str, values: Sequence) -> DataFrame:
     return wanted.join(df, column, "left").select(*df.columns)
 
 
-def value_counts(df: DataFrame, col: str) -> DataFrame:
-    """Frequency of each value (NULL counted as its own value)."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("count"))
-
-
 def lowest_total(df: DataFrame, key: str, value: str) -> DataFrame:
     """The key with the smallest total of ``value``; ties go to the smallest key."""
     totals = df.groupBy(key).agg(F.sum(value).alias("total"))
@@ -75,8 +65,3 @@ def zip_by_position(a: DataFrame, b: DataFrame, by: Sequence[str], order_a: str,
     pa = positions(a, by, [order_a], chunk_a, "__pos")
     pb = positions(b, by, [order_b], chunk_b, "__pos")
     return pa.join(pb, [*by, "__pos"], "inner")
-
-
-def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Concatenate two tables by column name, keeping duplicates."""
-    return a.unionByName(b, allowMissingColumns=True)

@@ -234,3 +234,30 @@ def sample_comments(spark: SparkSession, folder: str, n: int = 1000, seed: int =
     """Exactly ``min(n, rows)`` comment rows drawn without replacement, repeatable by seed."""
     df = comments(spark, folder).select(*SAMPLE_COLUMNS)
     return sample_exact(df, n, SAMPLE_COLUMNS, seed)
+
+
+# ---------------------------------------------------------------- replies
+
+def reply_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """For each comment that opens a discussion: replies at any depth, and the longest chain of them.
+
+    Every comment points to its parent, and in each round to where that one points, so chains are
+    followed in as many rounds as their length has binary digits. Rounds end when none gets further;
+    what is left then runs in circles.
+    """
+    latest = comments(spark, folder).groupBy("id").agg(F.max_by("parent_id", F.struct(
+        F.col("retrieved_on").isNotNull(), "retrieved_on", "parent_id")).alias("parent_id"))
+    opens = F.col("parent_id").startswith("t3_")
+    links = reliable_checkpoint(latest.filter(opens | F.col("parent_id").startswith("t1_")).select(
+        "id", F.when(opens, F.col("id")).otherwise(F.substring("parent_id", 4, 1 << 30)).alias("at"),
+        F.when(opens, 0).otherwise(1).cast("long").alias("steps"), opens.alias("arrived")))
+    waiting = None
+    while (left := links.filter("NOT arrived").count()) != waiting:
+        waiting = left
+        further = links.select(F.col("id").alias("at"), F.col("at").alias("next"), F.col("steps").alias("more"),
+                               F.col("arrived").alias("there"))
+        moved = links.filter("NOT arrived").join(further, "at").select(
+            "id", F.col("next").alias("at"), (F.col("steps") + F.col("more")).alias("steps"), F.col("there").alias("arrived"))
+        links = reliable_checkpoint(links.filter("arrived").unionByName(moved))
+    return (links.filter("arrived").groupBy(F.col("at").alias("id"))
+            .agg((F.count(F.lit(1)) - 1).alias("replies"), F.max("steps").cast("int").alias("depth")))

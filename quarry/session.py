@@ -13,9 +13,6 @@ the session and never invents a machine-local folder.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -25,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -61,11 +59,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the checkpoint root for one run."""
-    return os.path.join(checkpoint_root(spark), "quarry-scratch", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def reliable_checkpoint(df):
     """Cut lineage by writing ``df`` to the checkpoint folder (never local)."""
     checkpoint_root(df.sparkSession)

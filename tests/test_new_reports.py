@@ -8,7 +8,8 @@ import pytest
 from tests.compare import assert_same_rows
 
 from quarry.operators import stats
-from quarry.plans import hosts, logs, pages, tracks, weekend
+from quarry.plans import forum, hosts, logs, pages, tracks, weekend
+from quarry.streaming import jobs as streams
 
 
 def test_rising_pages_match_sql(spark, duck, sf):
@@ -53,3 +54,23 @@ def test_gps_documents_give_back_every_point(spark, sf, tmp_path):
     rows = tracks.gpx_round_trip(spark, sf, f"{tmp_path}/gpx").collect()
     assert len(rows) == spark.read.parquet(f"{sf}/track_points.parquet").count()
     assert all(r.same for r in rows)
+
+
+def test_reply_trees_follow_chains_of_any_length(spark, tmp_path):
+    chain = [("a", "t3_x", 1), *((f"c{i}", f"t1_{f'c{i - 1}' if i else 'a'}", 1) for i in range(70))]
+    others = [("b", "t3_x", 1), ("d", "t1_a", 2), ("d", "t1_b", None), ("e", "t1_e", 1), ("f", "t1_g", 1), ("g", "t1_f", 1),
+              ("h", "t1_gone", 1), ("i", "t1_h", 1), ("k", "t1_f", 1)]
+    spark.createDataFrame(chain + others, "id string, parent_id string, retrieved_on long").write.parquet(
+        f"{tmp_path}/forum_comments.parquet")
+    rows = {r.id: (r.replies, r.depth) for r in forum.reply_trees(spark, str(tmp_path)).collect()}
+    assert rows == {"a": (71, 70), "b": (0, 0)}
+
+
+def test_newest_comments_from_files_in_any_order(spark, tmp_path):
+    # Made-up versions of comments.
+    batches = [[("a", "new", 5, 9), ("b", "only", None, None)], [("a", "old", 7, 8), ("a", "low", 4, 9)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "id string, body string, score long, retrieved_on long").coalesce(1)
+        df.write.mode("append").json(f"{tmp_path}/in")
+        got = streams.run_latest_comments(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/saved").collect()
+    assert sorted((r.id, r.body, r.score, r.fetches) for r in got) == [("a", "new", 5, 3), ("b", "only", None, 1)]
