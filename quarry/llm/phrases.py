@@ -80,23 +80,29 @@ def _columns(df: DataFrame) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
 
 
-def with_next(docs: DataFrame, columns: list[str], ranges: int) -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], ranges: int, ids: DataFrame | None = None) -> DataFrame:
     """Add ``next_<column>`` from the row of the next smaller ``doc_id``; after the smallest comes the largest.
 
+    The ids are read twice beforehand; ``ids`` gives them where that is costly to repeat for ``docs``.
+
     Ids are cut into ranges at their quantiles, and each range also gets the first
     row of the one below, so that no task orders the whole table. Rows of the same
     id follow each other in the order of their texts; null ids come last.
     """
     key = F.coalesce("doc_id", F.lit(-(2**63))).cast("long")
-    cuts = docs.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
+    ids = (docs if ids is None else ids).select("doc_id")
+    cuts = ids.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
     cut = Bucketizer(splits=[-float("inf"), *sorted({0.0, *cuts}), float("inf")], inputCol="__at", outputCol="__range")
-    placed = cut.transform(docs.withColumn("__key", key).withColumn("__at", F.col("__key").cast("double"))).drop("__at")
-    heads = sorted(placed.groupBy("__range").agg(F.max("__key")).collect(), reverse=True)
+
+    def place(df: DataFrame) -> DataFrame:
+        return cut.transform(df.withColumn("__key", key).withColumn("__at", F.col("__key").cast("double"))).drop("__at")
+
+    heads = sorted(place(ids).groupBy("__range").agg(F.max("__key")).collect(), reverse=True)
     ahead = [(heads[(i + 1) % len(heads)][1], upper[0]) for i, upper in enumerate(heads)]
     needed = docs.sparkSession.createDataFrame(ahead, "__key long, __above double")
     spots = F.array(F.struct(F.col("__range").alias("at"), F.lit(False).alias("ahead")),
                     F.struct(F.col("__above").alias("at"), F.lit(True).alias("ahead")))
-    rows = (placed.join(F.broadcast(needed), "__key", "left")  # one row for each range
+    rows = (place(docs).join(F.broadcast(needed), "__key", "left")  # one row for each range
             .withColumn("__spot", F.explode(F.filter(spots, lambda spot: spot["at"].isNotNull()))))
     order = Window.partitionBy("__spot.at").orderBy("__spot.ahead", F.desc("__key"), "text")
     found = rows.withColumns({f"next_{name}": F.lead(name).over(order) for name in columns})

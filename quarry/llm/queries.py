@@ -71,7 +71,7 @@ def phrase_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How alike each document is to the next one, and to itself with its second half replaced from there."""
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = phrases.with_next(phrases.add_fingerprint(docs), ["text", "fingerprint"], ranges)
+    pairs = phrases.with_next(phrases.add_fingerprint(docs), ["text", "fingerprint"], ranges, docs)
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (n - half).cast("int")), F.substring("next_text", F.lit(1), half))
     both = phrases.add_fingerprint(
