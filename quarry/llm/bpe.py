@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from quarry.llm.tokens import SPLIT, PieceEncoder
+from quarry.llm.tokens import REMEMBERED, SPLIT, PieceEncoder
 from quarry.llm.words import slices
 
 def merge(piece: str, ranks: dict[str, int]) -> list[str]:
@@ -46,6 +46,7 @@ class BytePairs:
         self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
         self.split = regex.compile(split)
         self.fits: dict[tuple[str, str], bool] = {}
+        self.met: dict[str, list[int]] = {}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
             self.automaton.add_word(token)
@@ -56,7 +57,7 @@ class BytePairs:
         """Would merging the bytes of both tokens give these two tokens?"""
         pair = (left, right)
         if pair not in self.fits:
-            if len(self.fits) > 1_000_000:
+            if len(self.fits) > REMEMBERED:
                 self.fits.clear()
             self.fits[pair] = merge(left + right, self.ranks) == [left, right]
         return self.fits[pair]
@@ -65,10 +66,12 @@ class BytePairs:
         """Ids of one match of the split pattern, given as Latin-1 characters."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        ends: list[list[int]] = [[] for _ in piece]
+        longest = [piece[last + 1 - length:last + 1] for last, length in self.automaton.iter_long(piece)]
+        if all(map(self.neighbours, longest, longest[1:])):
+            return [self.ranks[token] for token in longest]
+        open_at: list[list[int]] = [[] for _ in piece]  # ends of the tokens that start there, the longest last
         for last, length in self.automaton.iter(piece):
-            ends[last + 1 - length].append(last + 1)
-        open_at = [sorted(found) for found in ends]
+            open_at[last + 1 - length].append(last + 1)
         path, at = [0], 0
         while at < len(piece):
             left = piece[path[-2]:at] if at else None
@@ -87,8 +90,14 @@ class BytePairs:
         return [self.ranks[piece[a:b]] for a, b in zip(path, path[1:])]
 
     def encode_text(self, text: str) -> list[int]:
-        return [i for piece in self.split.findall(text)
-                for i in self.encode_piece(piece.encode("utf-8").decode("latin-1"))]
+        ids = []
+        for piece in self.split.findall(text):
+            if piece not in self.met:
+                if len(self.met) > REMEMBERED:
+                    self.met.clear()
+                self.met[piece] = self.encode_piece(piece.encode("utf-8").decode("latin-1"))
+            ids += self.met[piece]
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
