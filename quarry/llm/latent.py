@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import Words, find_words, mix, slices
+from quarry.llm.words import LOWER, Words, find_words, mix, slices
 from quarry.session import reliable_checkpoint
 
 STATES = 8
@@ -50,9 +50,9 @@ class Model:
 
 
 def word_classes(words: Words) -> np.ndarray:
-    """Class of each word, by its last two bytes."""
-    last = words.data[words.ends - 1].astype(np.uint64)
-    before = np.where(words.ends - words.starts > 1, words.data[np.maximum(words.ends - 2, 0)], 0).astype(np.uint64)
+    """Class of each word, by its last two bytes; like the hashes, it is the same for A-Z and a-z."""
+    last = LOWER[words.data[words.ends - 1]].astype(np.uint64)
+    before = np.where(words.ends - words.starts > 1, LOWER[words.data[np.maximum(words.ends - 2, 0)]], 0).astype(np.uint64)
     return (mix(last * np.uint64(256) + before) % np.uint64(CLASSES)).astype(np.int64)
 
 

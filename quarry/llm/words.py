@@ -20,7 +20,9 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), list(SPACES))
 _CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER_CODES = _CODES[[c + 32 if 65 <= c <= 90 else c for c in range(256)]]
+#: Every byte, with A-Z as a-z.
+LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
+_LOWER_CODES = _CODES[LOWER]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -58,5 +58,11 @@ def test_scores_of_a_table(documents, monkeypatch, shard):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_spellings_of_a_word_are_counted_together(documents):
+    texts = ["It", "it", "IT A", "a", "oF", "Of of"]
+    rows = latent.count_words(documents(texts, partitions=1).repartition(len(texts), "doc_id")).collect()
+    assert sorted(r.n for r in rows) == [2, 3, 3] and len({r.word for r in rows}) == 3
+
+
 def test_empty_table(documents):
     assert latent.score(documents(["x"]).limit(0), F.lit(False)).count() == 0
