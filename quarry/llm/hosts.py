@@ -1,13 +1,15 @@
 """Judging page urls by rules, and hosts without a rule by whom they are linked to.
 
-Rules name a host and the start of a path, and hold for subdomains too. Hosts
-most of whose pages are allowed or blocked by rules are seeds. Trust flows from
-allowed seeds along the edges between hosts (a personalised PageRank), distrust
-from blocked seeds against them, since whoever links to bad hosts is suspect. A
-host is blocked when its distrust makes up more than a threshold of both.
+Rules name a host and the start of a path, and hold for subdomains too. Hosts are
+seeds of distrust by their blocked pages, and of trust by their allowed pages and,
+at a lower weight, those without a rule: a few blocked pages don't condemn a host.
+Trust flows from its seeds along the edges between hosts (a personalised PageRank),
+distrust against them, since whoever links to bad hosts is suspect. Pages without
+a rule are blocked where their host's distrust makes up more than a threshold of both.
 
-Edges are the hyperlinks from one host's pages to another host, and those both
-ways between a host and the host one label above it, where both have pages.
+Edges are the hyperlinks from one host's pages to another host with pages, and
+those both ways between a host and the domain one label above it, with or without
+pages. The more names a domain has below it, the less they share through it.
 
 Null urls and urls without ``://`` have an empty host and path and are judged
 like any other host. Repeated rows are judged alike; extra columns are ignored.
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 from quarry.session import reliable_checkpoint
 
 
+#: What a page without a rule adds to its host's trust; an allowed one adds 1.
+UNRULED = 0.5
+
+
 @dataclass(frozen=True)
 class Rule:
     """``verdict`` (allow or block) for ``pattern``, a host followed by the start of a path."""
@@ -57,19 +63,33 @@ def apply_rules(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """(source, target, links) between different hosts that have pages."""
+    """(source, target, links) between hosts that have pages, and between these and the domains above them."""
     page_host = split_url(F.col("url"))[0]
     hrefs = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z]+:)?//[^"'\s>]+)"""), 1)
     links = (pages.select(page_host.alias("source"), F.explode(hrefs).alias("link"))
-             .select("source", _lower(F.regexp_extract("link", "//([^/?#]*)", 1)).alias("target")))
+             .select("source", _lower(F.regexp_extract("link", "//([^/?#]*)", 1)).alias("target"))
+             .filter("source != target").groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("links")))
     hosts = pages.select(page_host.alias("host")).distinct()
-    above = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]*\.(.+)$", 1).alias("target"))
-    family = above.unionByName(above.select(F.col("target").alias("source"), F.col("source").alias("target")))
-    edges = (links.unionByName(family).filter("source != target").groupBy("source", "target")
-             .agg(F.count(F.lit(1)).alias("links")))
-    for end in ("source", "target"):
-        edges = edges.join(hosts.withColumnRenamed("host", end), end, "left_semi")
-    return edges.select("source", "target", "links")
+    links = links.join(hosts.withColumnRenamed("host", "target"), "target", "left_semi")
+    return (links.unionByName(family_edges(hosts)).groupBy("source", "target").agg(F.sum("links").alias("links")))
+
+
+def family_edges(hosts: DataFrame) -> DataFrame:
+    """(source, target, links) both ways between each host or domain and the domain one label above it.
+
+    Of n names below a domain, each has an edge of 1/n with it and one of 1 - 1/n with
+    itself. Top-level domains and numeric addresses tie nobody.
+    """
+    labels = F.split("host", r"\.")
+    names = (hosts.filter(~F.col("host").rlike(r"(^|\.)[\d:]+$"))
+             .select(F.explode(F.transform(F.sequence(F.lit(1), F.size(labels)),
+                                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("name"))
+             .distinct().withColumn("above", F.regexp_extract("name", r"^[^.]*\.(.+)$", 1)).filter("above LIKE '%.%'"))
+    near = names.join(names.groupBy("above").agg((1 / F.count(F.lit(1))).alias("part")), "above")
+    return near.select(F.explode(F.array(*(F.struct(F.col(a).alias("source"), F.col(b).alias("target"), links.alias("links"))
+                                           for a, b, links in (("name", "above", F.col("part")), ("above", "name", F.col("part")),
+                                                               ("name", "name", 1 - F.col("part"))))))
+                       .alias("edge")).select("edge.*").filter("links > 0")
 
 
 def propagate(seeds: DataFrame, edges: DataFrame, rounds: int = 12, follow: float = 0.85) -> DataFrame:
@@ -97,18 +117,19 @@ def propagate(seeds: DataFrame, edges: DataFrame, rounds: int = 12, follow: floa
 def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFrame:
     """(page_id, host, path, rule, verdict, distrust) of every page.
 
-    ``distrust`` is the host's share of distrust in its trust and distrust, null
-    where neither reached it; such hosts are allowed.
+    ``distrust`` is the host's share of distrust in its trust and distrust.
     """
     judged = apply_rules(pages, rules)
-    share = {verdict: F.avg((F.coalesce("ruled", F.lit("")) == verdict).cast("double")) for verdict in ("allow", "block")}
-    by_host = judged.groupBy("host").agg(F.count(F.lit(1)).alias("weight"), *(s.alias(v) for v, s in share.items()))
-    seeds = by_host.select("host", "weight", F.when(F.col("allow") > 0.5, "trust").when(F.col("block") > 0.5, "distrust")
-                           .alias("kind")).filter("kind IS NOT NULL")
+    blocked = F.col("ruled") == "block"
+    by_host = judged.groupBy("host").agg(
+        F.sum(F.when(blocked, 0.0).when(F.col("ruled").isNull(), UNRULED).otherwise(1.0)).alias("trust"),
+        F.sum(F.when(blocked, 1.0).otherwise(0.0)).alias("distrust"))
+    seeds = by_host.unpivot("host", ["trust", "distrust"], "kind", "weight").filter("weight > 0")
     edges = reliable_checkpoint(host_edges(pages))
     both = edges.withColumn("kind", F.lit("trust")).unionByName(
         edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit("distrust").alias("kind")))
-    ranks = propagate(seeds, both)
+    sizes = seeds.groupBy("kind").agg(F.sum("weight").alias("size"))
+    ranks = propagate(seeds, both).join(sizes, "kind").withColumn("rank", F.col("rank") * F.col("size"))
     bad = F.sum(F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(0.0))
     hosts = ranks.groupBy("host").agg((bad / F.sum("rank")).alias("distrust"))
     spread = F.when(F.col("distrust") > threshold, "block").otherwise("allow")

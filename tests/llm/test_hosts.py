@@ -47,3 +47,15 @@ def test_hosts_are_judged_by_their_neighbours(spark):
     verdicts = {r.host: r.verdict for r in hosts.judge_pages(pages, queries.PAGE_RULES).collect()}
     assert verdicts == {"good.org": "allow", "friend.info": "allow", "shady.info": "block", "spam.net": "block",
                         "www.shady.info": "block", "alone.info": "allow"}
+
+
+def test_hosts_share_a_domain_without_pages(spark):
+    urls = ([f"http://www.shop.example.com/de/{i}" for i in range(9)] + ["http://m.shop.example.com/en/1"]
+            + [f"http://{name}.example.com/en/{i}" for name in ("a", "b", "c.d") for i in range(5)]
+            + ["http://a.example.com/de/1", "http://10.0.0.1/", "http://10.1.0.1/"])
+    pages = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    rows = hosts.judge_pages(pages, queries.PAGE_RULES).filter("rule IS NULL").collect()
+    assert {r.host for r in rows if r.verdict == "block"} == {"m.shop.example.com"}
+    edges = {(r.source, r.target): r.links for r in hosts.host_edges(pages).collect()}
+    assert edges["m.shop.example.com", "shop.example.com"] == edges["shop.example.com", "m.shop.example.com"] == 0.5
+    assert edges["a.example.com", "example.com"] == 0.25 and ("0.0.1", "10.0.0.1") not in edges
