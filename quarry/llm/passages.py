@@ -62,7 +62,7 @@ def name_windows(docs: pa.Table) -> pa.Table:
         where[smaller] = at[smaller] + step
     begins = np.flatnonzero(np.concatenate([[True], (where[1:] != where[:-1]) | (at[1:] != at[:-1] + 1)])[:len(at)])
     lists = pa.ListArray.from_arrays(pa.array([*begins, len(at)], pa.int32()),
-                                     pa.array(windows.astype(np.uint32).view(np.int32)))
+                                     pa.array(windows.view(np.int64)))
     return pa.table({"anchor": least[begins].view(np.int64), "id": ids[words.owner()[at[begins]]], "at": at[begins],
                      "windows": lists})
 
@@ -122,7 +122,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(*(F.col(name) for name in docs.columns if name not in ("n_words", "n_removed")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sharded = docs.withColumn("__shard", shard_of(F.coalesce("doc_id", F.lit(_LAST_ID)), size))
-    runs = (sharded.groupBy("__shard").applyInArrow(name_windows, "anchor long, id long, at long, windows array<int>")
+    runs = (sharded.groupBy("__shard").applyInArrow(name_windows, "anchor long, id long, at long, windows array<long>")
             .repartition("anchor"))
     by_anchor, by_window = Window.partitionBy("anchor"), Window.partitionBy("anchor", "window")
     recurring = (runs.withColumns({"low": F.min("id").over(by_anchor), "high": F.max("id").over(by_anchor)})

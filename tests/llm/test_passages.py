@@ -2,9 +2,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import passages, queries
+from quarry.llm.words import find_words, shingle_hashes
 
 
 def brute_force(texts):
@@ -45,6 +48,20 @@ def test_equals_brute_force(documents, monkeypatch, shard):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in left.collect()} == want
 
 
+def test_windows_with_half_a_hash_in_common_differ(documents, monkeypatch):
+    monkeypatch.setattr(passages, "SHARD_BYTES", 1)
+    hashes = lambda texts, k: shingle_hashes(find_words(pa.array(texts)), k)[0]
+    runs = [f"a{i} b c d e" for i in range(100_000)]
+    shared = runs[np.argmin(hashes(runs, passages.ANCHOR))]  # so small a hash that it is the anchor of all windows below
+    texts = [f"{shared} {i} f g h i j k l" for i in range(200_000)]
+    half = hashes(texts, passages.WINDOW).astype(np.uint32)
+    order = np.argsort(half)
+    alike = np.flatnonzero(half[order][1:] == half[order][:-1])
+    assert len(alike)
+    docs = documents([texts[i] for at in alike for i in order[at:at + 2]])
+    assert {r.n_removed for r in passages.remove_repeats(docs).collect()} == {0}
+
+
 def test_same_and_missing_ids(documents):
     text = " ".join(map(str, range(20)))
     docs = documents([(3, text), (3, text), (None, text), (None, text), (5, text)])
