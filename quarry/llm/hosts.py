@@ -3,13 +3,13 @@
 Rules name a host and the start of a path, and hold for subdomains too. Hosts are
 seeds of distrust by their blocked pages, and of trust by their allowed pages and,
 at a lower weight, those without a rule: a few blocked pages don't condemn a host.
+Hosts and domains without pages count as one page where a rule holds for all of them.
 Trust flows from its seeds along the edges between hosts (a personalised PageRank),
 distrust against them, since whoever links to bad hosts is suspect. Pages without
 a rule are blocked where their host's distrust makes up more than a threshold of both.
 
-Edges are the hyperlinks from one host's pages to another host with pages, and
-those both ways between a host and the domain one label above it, with or without
-pages. The more names a domain has below it, the less they share through it.
+Edges are the hyperlinks from one host's pages to another host, and those both ways
+between a host and the domain one label above it, with or without pages. The more names a domain has below it, the less they share through it.
 
 Null urls and urls without ``://`` have an empty host and path and are judged
 like any other host. Repeated rows are judged alike; extra columns are ignored.
@@ -63,14 +63,13 @@ def apply_rules(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def host_edges(pages: DataFrame) -> DataFrame:
-    """(source, target, links) between hosts that have pages, and between these and the domains above them."""
+    """(source, target, links) between hosts that have pages, those they link to, and the domains above."""
     page_host = split_url(F.col("url"))[0]
     hrefs = F.regexp_extract_all("html", F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?((?:[a-z]+:)?//[^"'\s>]+)"""), 1)
     links = (pages.select(page_host.alias("source"), F.explode(hrefs).alias("link"))
              .select("source", _lower(F.regexp_extract("link", "//([^/?#]*)", 1)).alias("target"))
              .filter("source != target").groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("links")))
-    hosts = pages.select(page_host.alias("host")).distinct()
-    links = links.join(hosts.withColumnRenamed("host", "target"), "target", "left_semi")
+    hosts = pages.select(page_host.alias("host")).unionByName(links.select(F.col("target").alias("host"))).distinct()
     return (links.unionByName(family_edges(hosts)).groupBy("source", "target").agg(F.sum("links").alias("links")))
 
 
@@ -124,8 +123,12 @@ def judge_pages(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) ->
     by_host = judged.groupBy("host").agg(
         F.sum(F.when(blocked, 0.0).when(F.col("ruled").isNull(), UNRULED).otherwise(1.0)).alias("trust"),
         F.sum(F.when(blocked, 1.0).otherwise(0.0)).alias("distrust"))
-    seeds = by_host.unpivot("host", ["trust", "distrust"], "kind", "weight").filter("weight > 0")
     edges = reliable_checkpoint(host_edges(pages))
+    unseen = edges.select(F.col("target").alias("host")).distinct().join(by_host, "host", "left_anti")
+    homes = apply_rules(unseen.select(F.lit(None).alias("page_id"), F.concat(F.lit("http://"), "host", F.lit("/")).alias("url")), rules)
+    seeds = (by_host.unpivot("host", ["trust", "distrust"], "kind", "weight").filter("weight > 0")
+             .unionByName(homes.filter("ruled IS NOT NULL").select(
+                 "host", F.when(F.col("ruled") == "block", "distrust").otherwise("trust").alias("kind"), F.lit(1.0).alias("weight"))))
     both = edges.withColumn("kind", F.lit("trust")).unionByName(
         edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit("distrust").alias("kind")))
     sizes = seeds.groupBy("kind").agg(F.sum("weight").alias("size"))

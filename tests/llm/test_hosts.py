@@ -59,3 +59,10 @@ def test_hosts_share_a_domain_without_pages(spark):
     edges = {(r.source, r.target): r.links for r in hosts.host_edges(pages).collect()}
     assert edges["m.shop.example.com", "shop.example.com"] == edges["shop.example.com", "m.shop.example.com"] == 0.5
     assert edges["a.example.com", "example.com"] == 0.25 and ("0.0.1", "10.0.0.1") not in edges
+
+
+def test_links_to_hosts_without_pages_count(spark):
+    rows = [("http://shady.info/1", "<a href='http://spam.net/buy'>"), ("http://fair.info/1", "<a href='http://nowhere.info/'>")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    verdicts = {r.host: r.verdict for r in hosts.judge_pages(pages, queries.PAGE_RULES).collect()}
+    assert verdicts == {"shady.info": "block", "fair.info": "allow"}
