@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, exact, hosts, latent, near, packing, passages, phrases, toxicity
+from quarry.llm import bpe, chat, exact, hosts, latent, near, packing, passages, phrases, toxicity, whitening
 from quarry.llm.tokens import tokenizer_file
+from quarry.session import reliable_checkpoint
 from quarry.sources.tables import read_table
 
 #: The id that ends each document in packed sequences.
@@ -107,3 +108,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a latent-state model, next to single-word frequencies."""
     return latent.score(read_table(spark, folder, "documents"), _part_of("doc_id", 7) == 2)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, most: int = 8) -> DataFrame:
+    """Every embedding along the components of largest variance, and how far the whole is from uncorrelated."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors, "embedding", most)
+    rows = reliable_checkpoint(whitening.whiten(vectors, "vec_id", "embedding", model))
+    pairs = [(i, j) for i in range(len(model.variances)) for j in range(i + 1)]
+    found = rows.agg(F.count(F.lit(1)), *(F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs)).first()
+    error = max((abs(value - (i == j)) for value, (i, j) in zip(found[1:], pairs)), default=0.0)
+    explained = F.array(*(F.lit(float(v / model.trace)) for v in model.variances)).cast("array<double>")
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "value"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    F.col("deviation").try_cast("long").alias("deviation"), F.col("value").alias("whitened"),
+                    F.get(explained, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error")))
