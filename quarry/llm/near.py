@@ -38,12 +38,12 @@ BLOCK = 1000
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of every text, one after the other, and where each text's begin."""
+def shingle_sets(words: Words, k: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of ``k``-word shingles of every text, one after the other, and where each text's begin."""
     texts = len(words.first) - 1
-    hashes, at = shingle_hashes(words, SHINGLE)
+    hashes, at = shingle_hashes(words, k)
     owner = np.searchsorted(words.first, at, side="right") - 1
-    short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))
+    short = np.flatnonzero((words.counts > 0) & (words.counts < k))
     whole = np.array([np.dot(words.hashes[words.first[i]:words.first[i + 1]], powers(31, words.counts[i])) for i in short],
                      dtype=np.uint64)
     hashes = np.concatenate([hashes, mix(whole + words.counts[short].astype(np.uint64))])

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, exact, hosts, latent, near, packing, passages, phrases, toxicity, whitening
+from quarry.llm import bpe, chat, exact, hosts, latent, near, packing, passages, phrases, prefixes, toxicity, whitening
 from quarry.llm.tokens import tokenizer_file
 from quarry.session import reliable_checkpoint
 from quarry.sources.tables import read_table
@@ -123,3 +123,8 @@ def whitened_embeddings(spark: SparkSession, folder: str, most: int = 8) -> Data
             .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
                     F.col("deviation").try_cast("long").alias("deviation"), F.col("value").alias("whitened"),
                     F.get(explained, F.col("at")).alias("explained"), F.lit(float(error)).alias("identity_error")))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word runs."""
+    return prefixes.join_similar(read_table(spark, folder, "documents"))
