@@ -80,17 +80,15 @@ def _fold(children: Column, slot: Column, own: Column) -> Column:
     return digest(F.transform(children, lambda child, i: F.when(i == slot, own).otherwise(child)))
 
 
-def _siblings(children: Column, slot: Column) -> Column:
-    return F.array_join(F.filter(children, lambda _, i: i != slot), "")
-
-
+#: Digests travel as bytes, and are written out where they are hashed.
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT tree, place, folded, '' AS siblings, up_tree, up_level, up_place, slot, copies FROM {starts}
+  SELECT tree, place, folded, X'' AS siblings, up_tree, up_level, up_place, slot, copies FROM {starts}
   UNION ALL
   SELECT c.tree, c.place,
-         transform(c.folded, own -> sha2(array_join(transform(n.children, (child, i) -> if(i = c.slot, own, child)), ''), 256)),
-         concat(c.siblings, array_join(filter(n.children, (child, i) -> i != c.slot), '')),
+         transform(c.folded, own -> unhex(sha2(array_join(
+           transform(n.children, (child, i) -> if(i = c.slot, lower(hex(own)), child)), ''), 256))),
+         concat(c.siblings, unhex(array_join(filter(n.children, (child, i) -> i != c.slot), ''))),
          n.up_tree, n.up_level, n.up_place, n.slot, n.copies
   FROM climb c JOIN {nodes} n
     ON n.tree = c.up_tree AND n.level = c.up_level AND n.place = c.up_place
@@ -135,19 +133,17 @@ def verify(docs: DataFrame, found: Column) -> DataFrame:
     nodes = reliable_checkpoint(reduce(DataFrame.unionByName, [run.select(*columns) for run in runs], empty).withColumns(link))
     copies = nodes.select(F.col("tree").alias("up_tree"), F.col("level").alias("up_level"), F.col("place").alias("up_place"),
                           F.col("own_copies").alias("copies"))
-    linked = (nodes.join(copies, ["up_tree", "up_level", "up_place"], "left")
-              .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_copies") - 1))))
+    linked = reliable_checkpoint(nodes.join(copies, ["up_tree", "up_level", "up_place"], "left")
+                                 .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own_copies") - 1))))
 
     # Leaves of one run start together, each folded with its own siblings; a source's only leaf starts alone.
-    single = bottom.filter("size = 1").select("tree", "level", "place", "size", F.array("hash").alias("leaves"), F.array("doc_id").alias("doc_ids"),
-                                              F.array("found").alias("folded"), F.array(F.lit("")).alias("beside"))
-    starts = single
+    starts = bottom.filter("size = 1").select("tree", "level", "place", "size", F.array("hash").alias("leaves"),
+                                              F.array("doc_id").alias("doc_ids"), F.array("found").alias("folded"))
     if len(levels) > 1:
-        several = levels[1].select(
-            "tree", "level", "place", "size", F.col("children").alias("leaves"), "doc_ids",
-            F.transform("founds", lambda own, i: _fold(F.col("children"), i, own)).alias("folded"),
-            F.transform("children", lambda _, i: _siblings(F.col("children"), i)).alias("beside"))
-        starts = single.unionByName(several)
+        folded = F.transform("founds", lambda own, i: _fold(F.col("children"), i, own))
+        starts = starts.unionByName(levels[1].select("tree", "level", "place", "size", F.col("children").alias("leaves"),
+                                                     "doc_ids", folded.alias("folded")))
+    starts = starts.withColumn("folded", F.transform("folded", F.unhex))
     climbers = starts.select("tree", "level", "place", "size", "folded").withColumns(link).join(copies, ["up_tree", "up_level", "up_place"], "left")
     limit = spark.conf.get("spark.sql.cteRecursionRowLimit")
     spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")  # the climb has as many rows as there are runs of leaves
@@ -155,9 +151,11 @@ def verify(docs: DataFrame, found: Column) -> DataFrame:
         climbed = reliable_checkpoint(spark.sql(CLIMB, starts=climbers, nodes=linked))
     finally:
         spark.conf.set("spark.sql.cteRecursionRowLimit", limit)
-    proofs = (starts.select("tree", "place", F.posexplode(F.arrays_zip("doc_ids", "leaves", "beside")).alias("i", "own"))
-              .join(climbed, ["tree", "place"]).join(tops.select("tree", F.col("hash").alias("subroot")), "tree"))
-    folded = F.get("folded", F.col("i"))
-    return proofs.select(F.col("own.doc_ids").alias("doc_id"), F.col("own.leaves").alias("leaf"), "subroot", root.alias("root"),
-                         F.sha2(F.concat("own.beside", "siblings").cast("binary"), 256).alias("proof_sha256"),
-                         folded.alias("folded_root"), (folded == root).alias("verified"))
+    proofs = (starts.select("tree", "place", "doc_ids", "leaves").join(climbed, ["tree", "place"])
+              .join(tops.select("tree", F.col("hash").alias("subroot")), "tree")
+              .select("*", F.posexplode("doc_ids").alias("i", "doc_id")))
+    beside = F.array_join(F.filter("leaves", lambda _, i: i != F.col("i")), "")
+    folded_root = F.lower(F.hex(F.get("folded", F.col("i"))))
+    return proofs.select("doc_id", F.get("leaves", F.col("i")).alias("leaf"), "subroot", root.alias("root"),
+                         F.sha2(F.concat(beside, F.lower(F.hex("siblings"))).cast("binary"), 256).alias("proof_sha256"),
+                         folded_root.alias("folded_root"), (folded_root == root).alias("verified"))
