@@ -1,19 +1,22 @@
 """Removing passages that an earlier document already holds.
 
 A passage counts when 13 words in a row also start in a document with a smaller
-id; every word of such a window goes. The work takes three steps, over shards of
+id; every word of such a window goes. The work takes four steps, over shards of
 about a megabyte of text:
 
-1. Each shard names its distinct windows. A window is filed under its anchor, the
-   run of five words with the smallest hash in it, so equal windows meet while
-   only about one row in five words is shuffled.
-2. Windows that occur in several shards are confirmed there, and every shard but
+1. Each shard names the anchors of its windows; the anchor is the run of five
+   words with the smallest hash in a window, so equal windows have equal anchors,
+   and a window in about five brings a new one. Only anchors of several shards
+   can hold a passage that recurs between them.
+2. For those anchors, each shard names its distinct windows.
+3. Windows that occur in several shards are confirmed there, and every shard but
    the one with the smallest id learns which of its windows came earlier.
-3. Each shard compiles its recurring windows into an Aho-Corasick automaton and
+4. Each shard compiles its recurring windows into an Aho-Corasick automaton and
    streams all its documents through it, which finds every occurrence.
 
 A null text has no words. A null id counts as larger than any other, and rows of
-the same id never remove each other's words. Other columns stay as they are.
+the same id never remove each other's words. Other columns stay as they are, but
+for n_words and n_removed, which are replaced.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from quarry.llm.words import Words, find_words, shingle_hashes
 WINDOW, ANCHOR = 13, 5
 #: Bytes of text in a shard, on average; an automaton takes about fifty times the repeated part of it.
 SHARD_BYTES = 1 << 20
+#: Characters that can stand for words.
+LETTERS = 1_000_000
 _LAST_ID = 2**63 - 1
 
 
@@ -42,13 +47,8 @@ def _ordered(docs: pa.Table) -> tuple[pa.Table, np.ndarray, Words]:
     return docs, ids, find_words(docs["text"].combine_chunks() if docs.num_rows else pa.array([], pa.string()))
 
 
-def name_windows(docs: pa.Table) -> pa.Table:
-    """Runs of the shard's distinct windows that share an anchor: (anchor, id, at, windows).
-
-    ``at`` is the first window's place among the words of the shard; of equal
-    windows, that of the smallest id is named.
-    """
-    _, ids, words = _ordered(docs)
+def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The shard's distinct windows in order, their places, their anchors and the anchors' places."""
     windows, at = shingle_hashes(words, WINDOW)
     grams, place = shingle_hashes(words, ANCHOR)
     dense = np.zeros(len(words.hashes), dtype=np.uint64)
@@ -60,6 +60,27 @@ def name_windows(docs: pa.Table) -> pa.Table:
         smaller = dense[at + step] < least
         least = np.where(smaller, dense[at + step], least)
         where[smaller] = at[smaller] + step
+    return windows, at, least, where
+
+
+def name_anchors(docs: pa.Table) -> pa.Table:
+    """The distinct anchors of the shard's windows: (anchor, shard)."""
+    _, _, words = _ordered(docs)
+    anchors = np.unique(_anchored(words)[2])
+    shard = docs["__shard"][0].as_py() if docs.num_rows else 0
+    return pa.table({"anchor": anchors.view(np.int64), "shard": np.full(len(anchors), shard, dtype=np.int64)})
+
+
+def name_windows(docs: pa.Table, recurring: pa.Table) -> pa.Table:
+    """Runs of the shard's distinct windows that share one of these anchors: (anchor, id, at, windows).
+
+    ``at`` is the first window's place among the words of the shard; of equal
+    windows, that of the smallest id is named.
+    """
+    _, ids, words = _ordered(docs)
+    windows, at, least, where = _anchored(words)
+    sought = np.isin(least, recurring["anchor"].to_numpy().view(np.uint64))
+    windows, at, least, where = windows[sought], at[sought], least[sought], where[sought]
     begins = np.flatnonzero(np.concatenate([[True], (where[1:] != where[:-1]) | (at[1:] != at[:-1] + 1)])[:len(at)])
     lists = pa.ListArray.from_arrays(pa.array([*begins, len(at)], pa.int32()),
                                      pa.array(windows.view(np.int64)))
@@ -84,17 +105,17 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     sought = np.flatnonzero(came_earlier | (count > 1))
     covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     if len(sought):
-        letters = _spell(words.hashes)
+        letters, width = _spell(words.hashes)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, start in zip(sought.tolist(), at[first[sought]].tolist()):
-            automaton.add_word(letters[3 * start:3 * (start + WINDOW)], i)
+            automaton.add_word(letters[width * start:width * (start + WINDOW)], i)
         automaton.make_automaton()
         holder = np.where(came_earlier, -_LAST_ID, ids[owner[at[first]]])
         for row, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-            hits = list(automaton.iter(letters, 3 * low, 3 * high))
+            hits = list(automaton.iter(letters, width * low, width * high))
             if hits:
                 ends, found = np.array(hits).T
-                ends = ends[holder[found] < ids[row]] // 3 + 1
+                ends = ends[holder[found] < ids[row]] // width + 1
                 covered[ends - WINDOW] += 1
                 covered[ends] -= 1
     keep = np.cumsum(covered[:-1]) == 0
@@ -106,12 +127,17 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     return docs.drop_columns("__shard").append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(removed))
 
 
-def _spell(hashes: np.ndarray) -> str:
-    """Three letters for each word, from three alphabets, so that matches begin at words."""
+def _spell(hashes: np.ndarray) -> tuple[str, int]:
+    """A letter for each word and its width, 1; for more distinct words than letters, three letters from three
+    alphabets, so that matches begin at words."""
     distinct, word = np.unique(hashes, return_inverse=True)
-    base = int(np.ceil(len(distinct) ** (1 / 3))) + 1
-    letters = np.stack([word // base**2, base + word // base % base, 2 * base + word % base], axis=1)
-    return letters.astype("<u4").tobytes().decode("utf-32-le")
+    if len(distinct) <= LETTERS:
+        letters, width = word + 1, 1
+    else:
+        base = int(np.ceil(len(distinct) ** (1 / 3))) + 1
+        letters, width = np.stack([word // base**2, base + word // base % base, 2 * base + word % base], axis=1), 3
+    letters = np.where(letters < 0xD800, letters, letters + 0x800)  # surrogates aren't letters
+    return letters.astype("<u4").tobytes().decode("utf-32-le"), width
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -122,12 +148,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(*(F.col(name) for name in docs.columns if name not in ("n_words", "n_removed")))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     sharded = docs.withColumn("__shard", shard_of(F.coalesce("doc_id", F.lit(_LAST_ID)), size))
-    runs = (sharded.groupBy("__shard").applyInArrow(name_windows, "anchor long, id long, at long, windows array<long>")
-            .repartition("anchor"))
-    by_anchor, by_window = Window.partitionBy("anchor"), Window.partitionBy("anchor", "window")
-    recurring = (runs.withColumns({"low": F.min("id").over(by_anchor), "high": F.max("id").over(by_anchor)})
-                 .filter("low < high").select("anchor", "id", "at", F.posexplode("windows").alias("i", "window")))
-    later = recurring.withColumn("first", F.min("id").over(by_window)).filter("first < id")
+    anchors = sharded.groupBy("__shard").applyInArrow(name_anchors, "anchor long, shard long").repartition("anchor")
+    several = anchors.groupBy("anchor").agg(F.min("shard").alias("low"), F.max("shard").alias("high")).filter("low < high")
+    recurring = anchors.join(several.select("anchor").hint("merge"), "anchor").select(F.col("shard").alias("__shard"), "anchor")
+    runs = (sharded.groupBy("__shard").cogroup(recurring.groupBy("__shard"))
+            .applyInArrow(name_windows, "anchor long, id long, at long, windows array<long>").repartition("anchor"))
+    by_window = Window.partitionBy("anchor", "window")
+    later = (runs.select("anchor", "id", "at", F.posexplode("windows").alias("i", "window"))
+             .withColumn("first", F.min("id").over(by_window)).filter("first < id"))
     known = (later.groupBy("anchor", "id", "at").agg(F.sum(F.expr("shiftleft(1, i)")).cast("int").alias("which"))
              .select(shard_of(F.col("id"), size).alias("__shard"), "at", "which"))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
