@@ -22,9 +22,21 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from quarry.llm.tokens import REMEMBERED, SPLIT, PieceEncoder
+from quarry.llm.tokens import SPLIT, as_bytes
 from quarry.llm.words import slices
 
+#: Pieces, and pairs of neighbours, that one process remembers; about 250 bytes each.
+REMEMBERED = 500_000
+#: Longer pieces, in characters, hardly ever come again and aren't remembered.
+LONGEST = 100
+
+
+def read_tokens(path: str) -> dict[int, bytes]:
+    """The bytes of every token in a file of ranks (base64 token and rank on each line)."""
+    with open(path, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
 def merge(piece: str, ranks: dict[str, int]) -> list[str]:
     """Merge the neighbours of lowest rank until none can be merged; for short pieces."""
     parts = list(piece)
@@ -37,21 +49,26 @@ def merge(piece: str, ranks: dict[str, int]) -> list[str]:
     return parts
 
 
-class BytePairs:
-    """Encoder and decoder for one file of ranks (base64 token and rank on each line)."""
+class BytePairs(dict):
+    """Encoder for one file of ranks; as a dictionary, the ids of the pieces met so far."""
 
     def __init__(self, path: str, split: str = SPLIT):
-        with open(path, "rb") as lines:
-            self.tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-        self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
+        super().__init__()
+        self.ranks = {token.decode("latin-1"): rank for rank, token in read_tokens(path).items()}
         self.split = regex.compile(split)
         self.fits: dict[tuple[str, str], bool] = {}
-        self.met: dict[str, list[int]] = {}
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self.ranks:
             self.automaton.add_word(token)
         self.automaton.make_automaton()
-        self.pieces = PieceEncoder(lambda texts: map(self.encode_text, texts))
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = as_bytes(self.encode_piece(piece.encode("utf-8").decode("latin-1")))
+        if len(piece) <= LONGEST:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = ids
+        return ids
 
     def neighbours(self, left: str, right: str) -> bool:
         """Would merging the bytes of both tokens give these two tokens?"""
@@ -89,18 +106,8 @@ class BytePairs:
                 open_at[at].pop()
         return [self.ranks[piece[a:b]] for a, b in zip(path, path[1:])]
 
-    def encode_text(self, text: str) -> list[int]:
-        ids = []
-        for piece in self.split.findall(text):
-            if piece not in self.met:
-                if len(self.met) > REMEMBERED:
-                    self.met.clear()
-                self.met[piece] = self.encode_piece(piece.encode("utf-8").decode("latin-1"))
-            ids += self.met[piece]
-        return ids
-
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+    def encode_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.split.findall(text)))
 
 
 _LOADED: dict[str, BytePairs] = {}
@@ -116,9 +123,9 @@ def byte_pairs(path: str) -> BytePairs:
 def encode(docs: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids): ids of every whole text as little-endian unsigned 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = byte_pairs(ranks).pieces
+        pairs = byte_pairs(ranks)
         for batch in slices(batches, "text"):
-            ids = pieces.encode([text or "" for text in batch.column("text").to_pylist()])
+            ids = [pairs.encode_text(text or "") for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -128,9 +135,9 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids, decoded): adds the bytes that the ids stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = byte_pairs(ranks)
+        token = read_tokens(ranks).__getitem__
         for batch in slices(batches, "ids"):
-            texts = [pairs.decode(ids or b"") for ids in batch.column("ids").to_pylist()]
+            texts = [b"".join(map(token, np.frombuffer(ids or b"", dtype="<u4").tolist())) for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()

@@ -26,7 +26,8 @@ OTHER_SPACES = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u2
 REMEMBERED = 500_000
 
 
-def _as_bytes(ids: list[int]) -> bytes:
+def as_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
     packed = array("I", ids)
     if sys.byteorder == "big":
         packed.byteswap()
@@ -51,7 +52,7 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list(set().union(*cut) - self.known.keys())
-        self.known.update(zip(new, map(_as_bytes, self.encode_all(new))))
+        self.known.update(zip(new, map(as_bytes, self.encode_all(new))))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
 
