@@ -35,8 +35,6 @@ from quarry.llm.words import Words, find_words, shingle_hashes
 WINDOW, ANCHOR = 13, 5
 #: Bytes of text in a shard, on average; an automaton takes about fifty times the repeated part of it.
 SHARD_BYTES = 1 << 20
-#: Characters that can stand for words.
-LETTERS = 1_000_000
 _LAST_ID = 2**63 - 1
 
 
@@ -105,17 +103,17 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     sought = np.flatnonzero(came_earlier | (count > 1))
     covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
     if len(sought):
-        letters, width = _spell(words.hashes)
+        letters = _spell(words.hashes)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, start in zip(sought.tolist(), at[first[sought]].tolist()):
-            automaton.add_word(letters[width * start:width * (start + WINDOW)], i)
+            automaton.add_word(letters[3 * start:3 * (start + WINDOW)], i)
         automaton.make_automaton()
         holder = np.where(came_earlier, -_LAST_ID, ids[owner[at[first]]])
         for row, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-            hits = list(automaton.iter(letters, width * low, width * high))
+            hits = list(automaton.iter(letters, 3 * low, 3 * high))
             if hits:
                 ends, found = np.array(hits).T
-                ends = ends[holder[found] < ids[row]] // width + 1
+                ends = ends[holder[found] < ids[row]] // 3 + 1
                 covered[ends - WINDOW] += 1
                 covered[ends] -= 1
     keep = np.cumsum(covered[:-1]) == 0
@@ -127,17 +125,12 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     return docs.drop_columns("__shard").append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(removed))
 
 
-def _spell(hashes: np.ndarray) -> tuple[str, int]:
-    """A letter for each word and its width, 1; for more distinct words than letters, three letters from three
-    alphabets, so that matches begin at words."""
+def _spell(hashes: np.ndarray) -> str:
+    """Three letters for each word, from three alphabets, so that matches begin at words and nodes have few branches."""
     distinct, word = np.unique(hashes, return_inverse=True)
-    if len(distinct) <= LETTERS:
-        letters, width = word + 1, 1
-    else:
-        base = int(np.ceil(len(distinct) ** (1 / 3))) + 1
-        letters, width = np.stack([word // base**2, base + word // base % base, 2 * base + word % base], axis=1), 3
-    letters = np.where(letters < 0xD800, letters, letters + 0x800)  # surrogates aren't letters
-    return letters.astype("<u4").tobytes().decode("utf-32-le"), width
+    base = int(np.ceil(len(distinct) ** (1 / 3))) + 1
+    letters = np.stack([word // base**2, base + word // base % base, 2 * base + word % base], axis=1)
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

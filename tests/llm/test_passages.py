@@ -76,12 +76,3 @@ def test_query_joins_words_by_single_spaces(spark, documents, tmp_path):
     rows = queries.repeated_passages(spark, str(tmp_path)).collect()
     want = {i: hashlib.sha256(kept.encode()).hexdigest() for i, (_, _, kept) in brute_force(texts).items()}
     assert {r.doc_id: r.kept_sha256 for r in rows} == want
-
-
-@pytest.mark.parametrize("letters", [1_000_000, 5])
-def test_shards_with_more_words_than_letters(monkeypatch, letters):
-    monkeypatch.setattr(passages, "LETTERS", letters)
-    texts = made_up(letters, 120)
-    docs = pa.table({"doc_id": range(len(texts)), "text": texts, "__shard": [0] * len(texts)})
-    left = passages.remove_known(docs, pa.table({"at": pa.array([], pa.int64()), "which": pa.array([], pa.int32())})).to_pylist()
-    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in left} == {i: row[:2] for i, row in brute_force(texts).items()}
