@@ -30,4 +30,4 @@ def access_line_host(line: Column) -> Column:
 
 
 def access_line_bytes(line: Column) -> Column:
-    return F.regexp_extract(line, ACCESS_LINE_PATTERN, 2).cast("bigint")
+    return F.regexp_extract(line, ACCESS_LINE_PATTERN, 2).try_cast("bigint")

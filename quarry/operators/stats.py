@@ -262,7 +262,8 @@ def mann_whitney(df: DataFrame, flag: Column, value: str, by: list[str] | None =
     """Two-sided rank-sum test of rows with ``flag`` true (group 1) against false.
 
     Mid-ranks over all values, tie-corrected normal approximation with
-    continuity correction. Columns: [by...], n1, n2, u, p_value.
+    continuity correction. Columns: [by...], n1, n2, u, p_value; u and p_value
+    are NULL where a group is empty or all values are equal.
     """
     by = by or []
     v = F.col(value).cast("double")
@@ -277,9 +278,9 @@ def mann_whitney(df: DataFrame, flag: Column, value: str, by: list[str] | None =
     n1, big_n = F.col("n1"), F.col("N")
     n2 = big_n - n1
     u = F.col("r1") - n1 * (n1 + 1) / 2.0
-    sigma2 = n1 * n2 / 12.0 * (big_n + 1 - F.col("ties") / (big_n * (big_n - 1)))
+    sigma2 = n1 * n2 / 12.0 * (big_n + 1 - F.try_divide("ties", big_n * (big_n - 1)))
     good = (n1 > 0) & (n2 > 0) & (sigma2 > 0)
-    z = (F.abs(u - n1 * n2 / 2.0) - 0.5) / F.sqrt(sigma2)
+    z = _ok(good, (F.abs(u - n1 * n2 / 2.0) - 0.5) / F.sqrt(sigma2))  # the tail function sees every row
     return s.select(*by, n1.cast("bigint").alias("n1"), n2.cast("bigint").alias("n2"),
                     _ok(good, u).alias("u"), _ok(good, normal_p_value(z)).alias("p_value"))
 

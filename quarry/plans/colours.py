@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from quarry.operators.neighbours import knn_join, knn_vote
 from quarry.operators.sampling import train_valid_split as split_rows
 from quarry.session import reliable_checkpoint
+from quarry.sources.arff import read_arff, write_arff
 from quarry.sources.tables import read_table
 
 # sRGB (linear) to CIE XYZ matrix, rows X, Y, Z.
@@ -315,3 +316,12 @@ def colour_naming(spark: SparkSession, folder: str, seed: int = SEED) -> DataFra
     for part in results[1:]:
         out = out.unionByName(part)
     return out
+
+
+def arff_round_trip(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write all colour samples as an ARFF document and read them back, typed by its header."""
+    write_arff(samples(spark, folder).select("sample_id", "R", "G", "B", "label"), out_dir, "colours", ["label"])
+    return read_arff(spark, out_dir).select("sample_id", *(F.col(name).cast("int").alias(name) for name in "RGB"), "label")
+
+
+ARFF_ROUND_TRIP_SQL = "SELECT sample_id, R, G, B, label FROM colour_samples"

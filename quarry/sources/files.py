@@ -100,25 +100,36 @@ def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
     """Hourly page-count files, each row tagged with its source file.
 
     Quoting is switched off: a title that starts with a double quote is an
-    ordinary title, not the start of a quoted field spanning the line.
+    ordinary title, not the start of a quoted field spanning the line. A title
+    between two spaces with nothing in it is empty.
     """
     df = (spark.read.schema(PAGECOUNT_SCHEMA)
           .option("sep", " ").option("quote", "").option("header", False)
           .csv(path))
-    return df.select(F.col("_metadata.file_path").alias("file_path"), "language", "page",
-                     "views", "bytes")
+    return df.select(F.col("_metadata.file_path").alias("file_path"), "language",
+                     F.coalesce("page", F.lit("")).alias("page"), "views", "bytes")
+
+
+WHOLE_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the reader gives for two quotes with nothing between them; by default it can't tell them from NULL.
+EMPTY = "\0"
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite",
               max_files: int | None = None, compression: str | None = None) -> DataFrame:
-    """CSV output; ``max_files`` caps the number of part files. Returns the written rows, read lazily."""
+    """CSV output; ``max_files`` caps the number of part files. Returns the written rows, read lazily.
+
+    Text comes back unchanged, but for line breaks, which end a row.
+    """
     if max_files is not None:
         df = df.coalesce(max_files)
-    writer = df.write.mode(mode).option("header", header).option("escape", '"')
+    writer = df.write.mode(mode).options(header=header, emptyValue='""', **WHOLE_TEXT)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
-    return df.sparkSession.read.schema(df.schema).option("header", header).option("escape", '"').csv(path)
+    back = df.sparkSession.read.schema(df.schema).options(header=header, emptyValue=EMPTY, **WHOLE_TEXT).csv(path)
+    texts = [field.name for field in df.schema.fields if isinstance(field.dataType, T.StringType)]
+    return back.withColumns({name: F.when(F.col(f"`{name}`") == EMPTY, "").otherwise(F.col(f"`{name}`")) for name in texts})
 
 
 def write_json(df: DataFrame, path: str, compression: str | None = None,

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
-from quarry.sources.arff import read_arff
+from quarry.plans.colours import ARFF_ROUND_TRIP_SQL, arff_round_trip
+from quarry.sources.arff import read_arff, write_arff
+from tests.compare import assert_same_rows
 
 
 def test_read_arff(spark):
@@ -33,6 +35,20 @@ d,N,3.5,0
     assert rows == [("@x", "N, or W", 1.0, "0"), ("a", "N", 15180.0, "0"), ("b", "W", None, "1"), ("d", "N", 3.5, "0")]
 
 
+def test_colours_come_back(spark, sf, duck, tmp_path):
+    assert_same_rows(arff_round_trip(spark, sf, f"{tmp_path}/colours"), duck, ARFF_ROUND_TRIP_SQL)
+
+
+def test_odd_text_comes_back(spark, tmp_path):
+    # Labels made up for the test.
+    texts = [None, "", "?", " ? ", " a ", "it's", '"b"', "\\", "\\\\'", "\\n", "a\nb\r", "x,y", "%", "{z}", "été", "\x01c\t", "'", "l" * 50_000 + "'"]
+    rows = [(2**53 + i, i / 3 if i else None, text, text) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "`the id` long, `it's` double, label string, note string").repartition(4)
+    write_arff(df, f"{tmp_path}/odd", "odd", ["label"])
+    back = read_arff(spark, f"{tmp_path}/odd")
+    assert back.schema == df.schema and sorted(map(tuple, back.collect())) == rows
+
+
 def test_gpx_round_trip_keeps_order_and_decimals(spark):
     import tempfile
     import quarry.sources.gpx as gpx

@@ -167,3 +167,14 @@ def test_levene_centres_on_medians(spark):
     want = stats.anova(spark.createDataFrame(off, "g string, v double"), "g", "v").first()
     got = stats.brown_forsythe(df, "g", "v").first()
     assert (got.statistic, got.p_value) == pytest.approx((want.f, want.p_value))
+
+
+def test_rank_sum_without_a_second_group_or_spread_is_null(spark):
+    rows = [("empty", True, 1.0), ("empty", True, 2.0), ("equal", True, 3.0), ("equal", False, 3.0), ("single", True, 1.0),
+            ("fine", True, 1.0), ("fine", False, 2.0), ("fine", False, 3.0)]
+    df = spark.createDataFrame(rows, "g string, f boolean, v double")
+    from pyspark.sql import functions as F
+    got = {r.g: r for r in stats.mann_whitney(df, F.col("f"), "v", ["g"]).collect()}
+    assert all(got[g].u is None and got[g].p_value is None for g in ("empty", "equal", "single"))
+    assert got["fine"].u == 0 and 0 < got["fine"].p_value < 1
+    assert stats.mann_whitney(df.filter("f"), F.col("f"), "v").first().p_value is None
