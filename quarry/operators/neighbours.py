@@ -2,13 +2,14 @@
 comparing every pair.
 
 Reference points are bucketed into cubes of side ``h``. Each query point is
-joined (equi-join on the cube key) with the reference points of the cubes
-within ``r`` cubes of its own. Every reference point closer than ``r * h`` is
-in that ring, so when the query's k-th best candidate is closer than
-``r * h`` its k nearest are exact. Queries not settled that way try again
-with a doubled ring until the ring covers the whole bounding box.
-
-Ties in distance are broken by the smaller reference id.
+joined (equi-join on the cube key) with the reference points of its own cube
+and those around it. Every reference point closer than ``h`` is among them, so
+when the query's k-th best candidate is closer than ``h``, its k nearest are
+exact. Queries not settled that way try again with cubes of twice the side,
+until the cubes around a query cover all reference points.
+
+Ties in distance are broken by the smaller reference id, so of equal reference
+points only the k smallest ids can be neighbours, and only those are kept.
 """
 
 from __future__ import annotations
@@ -55,39 +56,37 @@ def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims:
     if n == 0:
         return q.select(query_id, F.lit(None).alias(ref_id), F.lit(1).alias("rank"),
                         F.lit(None).cast("double").alias("dist")).limit(0)
-    spans = [max(stats[f"hi{i}"] - stats[f"lo{i}"], 1e-12) for i in range(d)]
-    volume = math.prod(spans)
-    h = max((volume * POINTS_PER_CELL / n) ** (1.0 / d), 1e-9)
-    lo = [stats[f"lo{i}"] for i in range(d)]
-    keys = [f"__c{i}" for i in range(d)]
-
-    def cells(df, cvec):
-        return df.select("*", *[F.floor((F.col(cvec)[i] - lo[i]) / h).cast("int").alias(key)
-                                for i, key in enumerate(keys)]).drop(cvec)
-
-    rcell = cells(r, "__rc")
-    pending = cells(q, "__qc")
-    # The last ring must reach every reference cube from every query cube, so
-    # its size comes from the box holding both sides.
-    qstats = q.agg(*[F.min(F.col("__qc")[i]).alias(f"lo{i}") for i in range(d)],
-                   *[F.max(F.col("__qc")[i]).alias(f"hi{i}") for i in range(d)]).first()
-    reach = []
-    for i in range(d):
-        lo_all = min(stats[f"lo{i}"], qstats[f"lo{i}"] if qstats[f"lo{i}"] is not None else stats[f"lo{i}"])
-        hi_all = max(stats[f"hi{i}"], qstats[f"hi{i}"] if qstats[f"hi{i}"] is not None else stats[f"hi{i}"])
-        reach.append(hi_all - lo_all)
-    max_ring = int(math.ceil(max(reach) / h)) + 1
+    spans = [stats[f"hi{i}"] - stats[f"lo{i}"] for i in range(d)]
+    # Axes along which all points fit in one cube don't help to tell cubes apart, and would shrink the others.
+    axes = [i for i in range(d) if spans[i] > 0]
+    h = 1.0
+    while axes:
+        h = (math.prod(spans[i] for i in axes) * POINTS_PER_CELL / n) ** (1.0 / len(axes))
+        wide = [i for i in axes if spans[i] > h]
+        if wide == axes:
+            break
+        axes = wide
+    h = h if axes else max(*spans, 1.0)
+    axes = axes or [0]
+    keys = [f"__c{i}" for i in axes]
+    twin = Window.partitionBy("__rv").orderBy(ref_id)
+    r = reliable_checkpoint(r.withColumn("__twin", F.row_number().over(twin)).filter(F.col("__twin") <= k).drop("__twin"))
+    # The last cubes must reach every reference point from every query, so their side comes from the box holding both.
+    ends = q.agg(*[F.min(F.col("__qc")[i]).alias(f"lo{i}") for i in axes], *[F.max(F.col("__qc")[i]).alias(f"hi{i}") for i in axes]).first()
+    reach = max(max(stats[f"hi{i}"], ends[f"hi{i}"]) - min(stats[f"lo{i}"], ends[f"lo{i}"]) if ends[f"lo{i}"] is not None else 0
+                for i in axes)
+
+    def cells(df, vec):
+        return df.select("*", *[F.floor((F.col(vec)[i] - stats[f"lo{i}"]) / h).alias(key) for i, key in zip(axes, keys)])
+
+    pending = q
     results = []
-    ring = 1
     while True:
-        rr = min(ring, max_ring)
-        # One explode of the offsets -rr..rr per dimension: the probes are every
-        # cube within the ring, with expressions whose size does not grow with it.
-        probes = pending.select(query_id, "__qv", *keys)
+        probes = cells(pending, "__qc").select(query_id, "__qv", *keys)
         for key in keys:
-            probes = (probes.select("*", F.explode(F.sequence(F.lit(-rr), F.lit(rr))).alias("__o"))
+            probes = (probes.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("__o"))
                       .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
-        cand = probes.join(rcell, keys, "inner")
+        cand = probes.join(cells(r, "__rc").drop("__rc"), keys, "inner")
         sq = F.zip_with("__qv", "__rv", lambda a, b: (a - b) * (a - b))
         dist = F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, x: acc + x))
         cand = cand.select(query_id, ref_id, *carry, dist.alias("dist"))
@@ -95,16 +94,16 @@ def knn_join(query: DataFrame, ref: DataFrame, query_id: str, ref_id: str, dims:
         # Each round's k best are written once and reused for the stopping
         # test, the next round's pending queries and the final union.
         top = reliable_checkpoint(cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k))
-        if rr >= max_ring:
+        if h > reach:
             results.append(top)
             break
         kth = top.groupBy(query_id).agg(F.max("dist").alias("__kth"), F.count(F.lit(1)).alias("__m"))
-        settled_ids = kth.filter((F.col("__m") >= min(k, n)) & (F.col("__kth") < ring * h * (1 - 1e-9))).select(query_id)
+        settled_ids = kth.filter((F.col("__m") >= min(k, n)) & (F.col("__kth") < h * (1 - 1e-9))).select(query_id)
         results.append(top.join(settled_ids, query_id, "left_semi"))
         pending = reliable_checkpoint(pending.join(settled_ids, query_id, "left_anti"))
         if pending.isEmpty():
             break
-        ring *= 2
+        h *= 2
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

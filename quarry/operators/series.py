@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import reliable_checkpoint
+
 
 def time_chunk(ts: Column, width_seconds: int = 6 * 3600) -> Column:
     """Order-preserving chunk number of a timestamp (time windows of a fixed width)."""
@@ -50,3 +52,26 @@ def next_value(df: DataFrame, by: Sequence[str], order: str, col: str, chunk: Co
     out = t.join(following, [*by, "__chunk"])
     return (out.withColumn(name, F.when(F.col("__is_last"), F.col("__next_first")).otherwise(F.col("__lead")))
             .drop("__chunk", "__lead", "__is_last", "__next_first"))
+
+
+def ranged_positions(df: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str = "pos",
+                     size: str = "size") -> DataFrame:
+    """0-based position of each row within its group and the group's size, for groups of any size and order.
+
+    Rows are range-partitioned and sorted by the full order; a small table with a
+    row for each group and partition then tells how many rows came before.
+    """
+    by = list(by)
+    ranged = reliable_checkpoint(df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+                                 .withColumn("__at", F.monotonically_increasing_id()))
+    part = F.shiftright("__at", 33)
+    keys = [f"__by{i}" for i in range(len(by))]
+    runs = (ranged.groupBy(*(F.col(key).alias(k) for key, k in zip(by, keys)), part.alias("__part"))
+            .agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__rows")))
+    whole = Window.partitionBy(*keys)
+    earlier = F.coalesce(F.sum("__rows").over(whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = runs.select(*keys, "__part", (earlier - F.col("__first")).alias("__shift"), F.sum("__rows").over(whole).alias("__size"))
+    same = part == F.col("__part")
+    for key, k in zip(by, keys):
+        same = same & F.col(key).eqNullSafe(F.col(k))
+    return ranged.join(runs, same).select(*df.columns, (F.col("__at") + F.col("__shift")).alias(name), F.col("__size").alias(size))

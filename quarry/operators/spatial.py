@@ -2,11 +2,10 @@
 
 Both sides are placed on a grid of cubes over their 3-D unit vectors. Each
 left point is joined (an equi-join on the cube key) with the right points in
-the cubes around its own, out to a ring of ``r`` cubes. A cube ring of radius
-``r`` contains every right point within chord distance ``r * h`` of the left
-point, so when the best candidate found is closer than that, no point outside
-the ring can beat it. Left points not settled this way go to the next round
-with a doubled ring; the ring eventually covers the whole sphere.
+its own cube and the 26 around it. Those hold every right point within a chord
+distance of the cube's side, so when the best candidate found is closer than
+that, no other point can beat it. Left points not settled this way go to the
+next round with cubes of twice the side, which in the end cover the sphere.
 
 Distances are the spherical law of cosines (:func:`great_circle_m`); ties in
 distance go to the smallest right-hand id.
@@ -48,38 +47,34 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
             .filter(F.col("__llat").isNotNull() & F.col("__llon").isNotNull()))
     rpts = (right.select(right_id, *carry, F.col(right_lat).alias("__rlat"), F.col(right_lon).alias("__rlon"))
             .filter(F.col("__rlat").isNotNull() & F.col("__rlon").isNotNull()))
+    rpts = reliable_checkpoint(rpts)
     n_right = rpts.count()
     if n_right == 0:
         return lpts.select(left_id, F.lit(None).cast(right.schema[right_id].dataType).alias(right_id),
                            F.lit(None).cast("double").alias(distance),
                            *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in carry]).limit(0)
     h = min(2.0, math.sqrt(4 * math.pi * POINTS_PER_CELL / n_right))
-    rcell = _cells(rpts, "__rlat", "__rlon", h)
-    pending = _cells(lpts, "__llat", "__llon", h)
+    pending = lpts
     results = []
-    r = 1
     while True:
-        covers_all = r * h >= 2.0
-        rr = min(r, int(math.ceil(2.0 / h)) + 1)
-        # Every cube within the ring: one explode of -rr..rr per axis.
-        probes = pending.select(left_id, "__llat", "__llon", "__cx", "__cy", "__cz")
+        probes = _cells(pending, "__llat", "__llon", h)
         for key in ("__cx", "__cy", "__cz"):
-            probes = (probes.select("*", F.explode(F.sequence(F.lit(-rr), F.lit(rr))).alias("__o"))
+            probes = (probes.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("__o"))
                       .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
-        cand = probes.join(rcell, ["__cx", "__cy", "__cz"], "inner")
+        cand = probes.join(_cells(rpts, "__rlat", "__rlon", h), ["__cx", "__cy", "__cz"], "inner")
         cand = cand.withColumn("__d", great_circle_m(F.col("__llat"), F.col("__llon"), F.col("__rlat"), F.col("__rlon")))
         best = cand.groupBy(left_id).agg(F.min_by(F.struct("__d", right_id, *carry), F.struct("__d", right_id)).alias("__b"))
         best = best.select(left_id, "__b.*").withColumnRenamed("__d", distance)
-        if covers_all:
+        if h >= 2.0:  # the sphere's diameter
             results.append(best)
             break
-        bound = 2 * EARTH_RADIUS_M * math.asin(min(1.0, r * h / 2.0))
+        bound = 2 * EARTH_RADIUS_M * math.asin(min(1.0, h / 2.0))
         settled = best.filter(F.col(distance) < F.lit(bound * (1 - 1e-9)))
         results.append(settled)
         pending = reliable_checkpoint(pending.join(settled.select(left_id), left_id, "left_anti"))
         if pending.isEmpty():
             break
-        r *= 2
+        h *= 2
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

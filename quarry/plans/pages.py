@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.calendar import hour_from_path, yyyymmdd_to_date
 from quarry.operators.groups import rows_at_group_max
-from quarry.operators.series import positions
+from quarry.operators.series import ranged_positions
 from quarry.session import reliable_checkpoint
 from quarry.sources.files import read_pagecounts, write_csv
 from quarry.sources.tables import read_table
@@ -51,13 +51,8 @@ def page_rank_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     Ties in views are ordered by language, then page, in byte order.
     """
     df = with_hour(page_counts(spark, folder)).select("hour", "language", "page", "views")
-    # Rows are numbered inside groups of equal views, language and page prefix
-    # (a key that sorts the same way as the full order), then offset by the
-    # sizes of the hour's earlier groups, so no hour is ranked in one task.
-    chunk = F.struct((-F.col("views")).alias("v"), F.col("language").alias("l"),
-                     F.substring("page", 1, 2).alias("p"))
     order = [F.col("views").desc(), F.col("language").asc(), F.col("page").asc()]
-    return positions(df, ["hour"], order, chunk, "rank").select("hour", "language", "page", "views", "rank")
+    return ranged_positions(df, ["hour"], order, "rank").select("hour", "language", "page", "views", "rank")
 
 
 PAGE_RANK_PER_HOUR_SQL = f"""

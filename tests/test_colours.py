@@ -75,3 +75,16 @@ def test_knn_exact_for_query_far_outside_reference_box(spark):
         d = np.hypot(pts[:, 0] - qx, pts[:, 1] - qy)
         want = sorted(np.argsort(d, kind="stable")[:3].tolist())
         assert sorted(r.ref_id for r in got if r.qid == qid) == want
+
+
+def test_knn_with_flat_axis_equal_points_and_far_queries(spark):
+    import random
+    from quarry.operators.neighbours import knn_join
+    pick = random.Random(2)
+    refs = [(i, pick.random(), 1.0, 1e-7 * pick.random()) for i in range(300)] + [(i, 0.5, 1.0, 0.0) for i in range(300, 900)]
+    asked = [(i, pick.random(), pick.random(), 0.0) for i in range(20)] + [(20, 40.0, -3.0, 9.0), (21, 0.5, 1.0, 0.0)]
+    got = knn_join(spark.createDataFrame(asked, "q long, x double, y double, z double"),
+                   spark.createDataFrame(refs, "r long, x double, y double, z double"), "q", "r", ["x", "y", "z"], 4).collect()
+    for q, *at in asked:
+        want = sorted((sum((a - b) ** 2 for a, b in zip(at, ref[1:])) ** 0.5, ref[0]) for ref in refs)[:4]
+        assert [r.r for r in sorted((r for r in got if r.q == q), key=lambda r: r["rank"])] == [ref for _, ref in want]
