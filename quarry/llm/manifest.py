@@ -20,9 +20,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.series import ranged_positions
 from quarry.session import reliable_checkpoint
 
 FANOUT = 16
@@ -45,19 +46,6 @@ def leaf(fields: list[Column]) -> Column:
                             for t in texts)))
 
 
-def with_places(rows: DataFrame, by: str, order: list[str]) -> DataFrame:
-    """Add each row's place in its group (from 0) and the group's size; no task sees a whole group."""
-    ranged = reliable_checkpoint(rows.repartitionByRange(by, *order).sortWithinPartitions(by, *order)
-                                 .withColumn("__at", F.monotonically_increasing_id()))
-    part = F.shiftright("__at", 33)
-    runs = ranged.groupBy(F.col(by).alias("__by"), part.alias("__part")).agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__rows"))
-    whole = Window.partitionBy("__by")
-    earlier = F.coalesce(F.sum("__rows").over(whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    runs = runs.select("__by", "__part", (earlier - F.col("__first")).alias("__shift"), F.sum("__rows").over(whole).alias("size"))
-    return (ranged.join(runs, F.col(by).eqNullSafe(F.col("__by")) & (part == F.col("__part")))
-            .select(*rows.columns, (F.col("__at") + F.col("__shift")).alias("place"), "size"))
-
-
 def _levels(nodes: DataFrame, largest: int) -> list[DataFrame]:
     """All levels above ``nodes`` (tree, level, place, size, hash, climbers, ...), and that one first."""
     levels = [nodes]
@@ -106,10 +94,10 @@ def verify(docs: DataFrame, found: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     leaves = reliable_checkpoint(docs.select("doc_id", "source", leaf([F.col(name) for name in FIELDS]).alias("hash"), found.alias("found")))
-    sources = with_places(leaves.groupBy("source").agg(F.count(F.lit(1)).alias("documents")).withColumn("all", F.lit(0)), "all", ["source"])
+    sources = ranged_positions(leaves.groupBy("source").agg(F.count(F.lit(1)).alias("documents")), [], ["source"], "place")
     sources = reliable_checkpoint(sources.select(F.col("source").alias("__source"), F.col("place").alias("tree"), "documents", F.col("size").alias("trees")))
     largest, trees = sources.agg(F.max("documents"), F.count(F.lit(1))).first()
-    placed = with_places(leaves, "source", ["doc_id", "hash", "found"])
+    placed = ranged_positions(leaves, ["source"], ["doc_id", "hash", "found"], "place")
     bottom = reliable_checkpoint(
         placed.join(sources, F.col("source").eqNullSafe(F.col("__source")))
         .select("tree", F.lit(0).alias("level"), "place", "size", "hash", F.lit(1 / FANOUT).alias("climbers"), "doc_id", "found"))
