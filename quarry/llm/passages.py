@@ -46,13 +46,11 @@ def _ordered(docs: pa.Table) -> tuple[pa.Table, np.ndarray, Words]:
 
 
 def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The shard's distinct windows in order, their places, their anchors and the anchors' places."""
+    """The shard's windows in order, their places, their anchors and the anchors' places."""
     windows, at = shingle_hashes(words, WINDOW)
     grams, place = shingle_hashes(words, ANCHOR)
     dense = np.zeros(len(words.hashes), dtype=np.uint64)
     dense[place] = grams
-    first = np.sort(np.unique(windows, return_index=True)[1])
-    windows, at = windows[first], at[first]
     least, where = dense[at], at.copy()
     for step in range(1, WINDOW - ANCHOR + 1):
         smaller = dense[at + step] < least
@@ -77,7 +75,8 @@ def name_windows(docs: pa.Table, recurring: pa.Table) -> pa.Table:
     """
     _, ids, words = _ordered(docs)
     windows, at, least, where = _anchored(words)
-    sought = np.isin(least, recurring["anchor"].to_numpy().view(np.uint64))
+    sought = np.flatnonzero(np.isin(least, recurring["anchor"].to_numpy().view(np.uint64)))
+    sought = sought[np.sort(np.unique(windows[sought], return_index=True)[1])]  # of equal windows, the first
     windows, at, least, where = windows[sought], at[sought], least[sought], where[sought]
     begins = np.flatnonzero(np.concatenate([[True], (where[1:] != where[:-1]) | (at[1:] != at[:-1] + 1)])[:len(at)])
     lists = pa.ListArray.from_arrays(pa.array([*begins, len(at)], pa.int32()),
