@@ -8,8 +8,10 @@ that never occurred there share one further count.
 
 Baum-Welch passes run over all training documents: every task adds up expected
 counts for its rows, Spark sums them, and the driver turns the sums (their number
-is fixed) into the next model. Documents are cut into stretches for these passes
-alone; scores come from the scaled forward recursion over whole documents.
+is fixed) into the next model. A long document is counted in stretches side by side:
+the product of a stretch's transition matrices tells what it passes on in both
+directions, so the counts are those of the whole document. Scores come from the
+scaled forward recursion.
 
 Word counts can outgrow any machine, so they travel to the documents in shards.
 A null text has only its end token. A null id belongs to the training documents.
@@ -34,8 +36,8 @@ FREQUENT, CLASSES = 2000, 1000
 SYMBOLS = FREQUENT + CLASSES + 1
 END = SYMBOLS - 1
 PASSES = 8
-#: Tokens of a document that a Baum-Welch pass takes as one sequence.
-STRETCH = 64
+#: Tokens of a document that a Baum-Welch pass counts step by step; the stretches of longer ones go side by side.
+STRETCH = 512
 SHARD_BYTES = 8 << 20
 
 
@@ -71,45 +73,87 @@ def with_ends(words: Words, values: np.ndarray, end: int) -> tuple[np.ndarray, n
 
 def forward(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural logarithm of each sequence's probability; the sequences are not empty."""
-    sizes = np.diff(first)
-    order = np.argsort(-sizes, kind="stable")
-    begin, active = first[:-1][order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
-    total = np.zeros(len(sizes))
-    state = np.broadcast_to(model.start, (len(sizes), STATES))
+    order, active = side_by_side(first)
+    begin, total = first[:-1][order], np.zeros(len(order))
+    state = np.broadcast_to(model.start, (len(order), STATES))
     for step, n in enumerate(active):
         state = (state[:n] if step == 0 else state[:n] @ model.moves) * model.emits[tokens[begin[:n] + step]]
         scale = state.sum(axis=1)
         state = state / scale[:, None]
         total[:n] += np.log(scale)
-    out = np.empty(len(sizes))
+    out = np.empty(len(order))
     out[order] = total
     return out
 
 
-def expected_counts(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Baum-Welch counts of starts, moves and emissions over sequences of at most ``STRETCH`` tokens, as one row."""
+def side_by_side(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences by falling size, and how many of them have a token at each step."""
     sizes = np.diff(first)
     order = np.argsort(-sizes, kind="stable")
-    begin = first[:-1][order]
-    active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+    return order, np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+
+
+def surroundings(model: Model, tokens: np.ndarray, cuts: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch, the states expected at its first token given all before it, and how well each
+    state at its last token explains all that follows in the document (up to a factor)."""
+    closes = np.append(opens[1:], True)
+    before, later = np.tile(model.start, (len(opens), 1)), np.ones((len(opens), STATES))
+    parts = np.flatnonzero(~(opens & closes))
+    sizes = np.diff(cuts)[parts]
+    order = np.argsort(-sizes, kind="stable")
+    parts, active = parts[order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
+    paths = np.tile(np.eye(STATES), (len(parts), 1, 1))  # from the state at the first token to that at the last
+    for step, n in enumerate(active):
+        going = paths[:n]
+        if step:
+            going = (going.reshape(-1, STATES) @ model.moves).reshape(going.shape)
+        np.multiply(going, model.emits[tokens[cuts[parts[:n]] + step]][:, None, :], out=paths[:n])
+        if step % 8 == 7:  # often enough to stay within the range of doubles
+            paths[:n] /= paths[:n].max(axis=(1, 2), keepdims=True)
+    path = dict(zip(parts.tolist(), paths))
+    for part in sorted(path):
+        if not opens[part]:
+            state = before[part - 1] @ path[part - 1]
+            before[part] = state / state.sum() @ model.moves
+    for part in sorted(path, reverse=True):
+        if not closes[part]:
+            state = model.moves @ (path[part + 1] @ later[part + 1])
+            later[part] = state / state.max()
+    return before, later
+
+
+def expected_counts(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Baum-Welch counts of starts, moves and emissions over whole sequences, as one row."""
+    cuts = np.unique(np.concatenate([first, *(np.arange(a, b, STRETCH) for a, b in zip(first[:-1], first[1:]))]))
+    opens = np.isin(cuts[:-1], first)
+    order, active = side_by_side(cuts)
+    before, later = (side[order] for side in surroundings(model, tokens, cuts, opens))
+    begin, last = cuts[:-1][order], np.zeros((len(order), STATES))
     states, scales, seen = [], [], []
     for step, n in enumerate(active):
         seen.append(tokens[begin[:n] + step])
-        state = (np.broadcast_to(model.start, (n, STATES)) if step == 0 else states[-1][:n] @ model.moves) * model.emits[seen[-1]]
+        state = (before if step == 0 else states[-1][:n] @ model.moves) * model.emits[seen[-1]]
         scales.append(state.sum(axis=1, keepdims=True))
         states.append(state / scales[-1])
-    moves, emits = np.zeros((STATES, STATES)), np.zeros((SYMBOLS, STATES))
+        last[:n] = states[-1]
+    later = later / (last * later).sum(axis=1, keepdims=True)
+    moves, shares, at = np.zeros((STATES, STATES)), np.empty((STATES, len(tokens))), len(tokens)
     after = np.zeros((0, STATES))
     for step in range(len(active) - 1, -1, -1):
-        back = np.ones((active[step], STATES))
-        if len(after):
-            back[:len(after)] = after @ model.moves.T
-            moves += states[step][:len(after)].T @ after
-        share = states[step] * back
-        for k in range(STATES):
-            emits[:, k] += np.bincount(seen[step], share[:, k], SYMBOLS)
+        back = later[:active[step]].copy()
+        back[:len(after)] = after @ model.moves.T
+        moves += states[step][:len(after)].T @ after
+        at -= len(back)
+        np.multiply(states[step].T, back.T, out=shares[:, at:at + len(back)])
         after = back * model.emits[seen[step]] / scales[step]
-    return np.concatenate([share.sum(axis=0) if len(active) else np.zeros(STATES), (moves * model.moves).ravel(), emits.ravel()])
+    if not len(tokens):
+        return np.zeros(STATES + STATES**2 + SYMBOLS * STATES)
+    place = np.argsort(order)
+    inner = np.flatnonzero(~opens)  # moves from one stretch to the next
+    moves += last[place[inner - 1]].T @ after[place[inner]]
+    seen = np.concatenate(seen)
+    emits = np.stack([np.bincount(seen, share, SYMBOLS) for share in shares], axis=1)
+    return np.concatenate([shares[:, :len(order)][:, opens[order]].sum(axis=1), (moves * model.moves).ravel(), emits.ravel()])
 
 
 def _next_model(counts: np.ndarray, frequent: np.ndarray) -> Model:
@@ -141,18 +185,25 @@ def train(docs: DataFrame, counts: DataFrame, passes: int = PASSES) -> Model:
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.1 / (STATES - 1)), draw.gamma(1.0, size=(SYMBOLS, STATES)), frequent)
     np.fill_diagonal(model.moves, 0.9)
     model.emits /= model.emits.sum(axis=0)
+
+    def name_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 21):
+            words = find_words(batch.column("text"), lower=True)
+            tokens, first = with_ends(words, symbols(words, frequent), END)
+            yield pa.record_batch([pa.array([part.tobytes()], pa.binary()) for part in (tokens.astype("<u2"), first.astype("<i8"))],
+                                  ["tokens", "first"])
+
+    sequences = reliable_checkpoint(docs.select("text").mapInArrow(name_symbols, "tokens binary, first binary"))
     for _ in range(passes):
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(STATES + STATES**2 + SYMBOLS * STATES)
-            for batch in slices(batches, "text", 1 << 21):
-                words = find_words(batch.column("text"), lower=True)
-                tokens, first = with_ends(words, symbols(words, model.frequent), END)
-                cuts = np.unique(np.concatenate([first, *(np.arange(a, b, STRETCH) for a, b in zip(first[:-1], first[1:]))]))
-                total += expected_counts(model, tokens, cuts)
+            for batch in batches:
+                for tokens, first in zip(batch.column("tokens"), batch.column("first")):
+                    total += expected_counts(model, np.frombuffer(tokens.as_buffer(), "<u2"), np.frombuffer(first.as_buffer(), "<i8"))
             cells = np.flatnonzero(total)
             yield pa.record_batch([cells, total[cells]], ["cell", "value"])
 
-        sums = docs.select("text").mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+        sums = sequences.mapInArrow(run, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
         counted = np.zeros(STATES + STATES**2 + SYMBOLS * STATES)
         for cell, value in sums.collect():  # at most as many as the model has probabilities
             counted[cell] = value

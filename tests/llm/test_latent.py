@@ -40,6 +40,19 @@ def test_each_pass_raises_the_likelihood():
     assert scores == sorted(scores)
 
 
+def test_long_documents_are_counted_as_a_whole(monkeypatch):
+    draw, model = np.random.default_rng(6), random_model(7)
+    first = np.cumsum([0, 1, 70, 64, 3, 200, 65, 128])
+    tokens = draw.integers(0, 40, first[-1])
+    whole = latent.expected_counts(model, tokens, first)
+    monkeypatch.setattr(latent, "STRETCH", 64)
+    assert latent.expected_counts(model, tokens, first) == pytest.approx(whole)
+    monkeypatch.setattr(latent, "STRETCH", 1)
+    assert latent.expected_counts(model, tokens, first) == pytest.approx(whole)
+    assert whole[:latent.STATES].sum() == pytest.approx(7)
+    assert whole[latent.STATES:latent.STATES + latent.STATES**2].sum() == pytest.approx(first[-1] - 7)
+
+
 @pytest.mark.parametrize("shard", [8 << 20, 500])
 def test_scores_of_a_table(documents, monkeypatch, shard):
     monkeypatch.setattr(latent, "SHARD_BYTES", shard)
