@@ -36,6 +36,10 @@ class Limits:
     loss: int = 2048
 
 
+#: Documents may fill a sequence however short they are.
+PLAIN = Limits(segments=2048)
+
+
 @dataclass
 class Piece:
     """Tokens ``start`` up to ``start + length`` of an example, of which ``loss`` bear loss."""
@@ -59,6 +63,7 @@ class Packer:
         self.pieces: list[Piece | None] = []
         self.needs = np.zeros((0, 3))
         self.free: list[int] = []
+        self.tokens = 0  # that wait
 
     def add(self, example: object, length: int, loss: int) -> Iterator[list[Piece]]:
         """Take in an example; yields the sequences that this completes."""
@@ -72,16 +77,15 @@ class Packer:
             raise ValueError(f"an example of {length} tokens, {loss} with loss, exceeds the limits")
         if length > start:
             self._wait(Piece(example, start, length - start, length - start if self.cut else loss))
-        while len(self.pieces) - len(self.free) >= self.window:
+        while len(self.pieces) - len(self.free) >= self.window and (self.tokens >= self.limits[0] or not self.cut):
             yield self._fill(self.limits[0])
 
     def finish(self) -> Iterator[list[Piece]]:
         """Pack what still waits; cut pieces end in sequences whose lengths are powers of two."""
         while len(self.free) < len(self.pieces):
             room = self.limits[0]
-            waiting = sum(piece.length for piece in self.pieces if piece)
-            if self.cut and waiting < room:
-                room = 1 << (int(waiting).bit_length() - 1)
+            if self.cut and self.tokens < room:
+                room = 1 << (self.tokens.bit_length() - 1)
             yield self._fill(room)
 
     def _wait(self, piece: Piece) -> None:
@@ -93,11 +97,13 @@ class Packer:
         slot = self.free.pop()
         self.pieces[slot] = piece
         self.needs[slot] = piece.length, 1, piece.loss
+        self.tokens += piece.length
 
     def _take(self, slot: int) -> Piece:
         piece, self.pieces[slot] = self.pieces[slot], None
         self.needs[slot] = np.inf
         self.free.append(slot)
+        self.tokens -= piece.length
         return piece
 
     def _fill(self, room: float) -> list[Piece]:
@@ -121,7 +127,7 @@ class Packer:
 PACKED = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = Limits()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, limits: Limits = PLAIN) -> DataFrame:
     """Encode whole documents, end each with ``end_id`` and pack them, cut where that fills a sequence.
 
     One row per piece: its place in the document and in the sequence, and its

@@ -73,7 +73,17 @@ def test_packs_every_token_without_padding(documents):
     plain = Tokenizer.from_file(path)
     want = {i: [*e.ids, 1] for i, e in enumerate(plain.encode_batch([t or "" for t in texts], add_special_tokens=False))}
     rows = packing.pack_documents(documents(texts), path, 1).collect()
-    assert check_packed(rows, want, packing.Limits()) == 0
+    assert check_packed(rows, want, packing.PLAIN) == 0
+
+
+@pytest.mark.parametrize("text", ["", "one two"])
+def test_many_tiny_documents_fill_sequences(documents, text):
+    path = tokenizer_file("byte_bpe_50k.json")
+    ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 1]
+    rows = packing.pack_documents(documents([text] * 5000, partitions=1), path, 1).collect()
+    assert check_packed(rows, {i: ids for i in range(5000)}, packing.PLAIN) == 0
+    full = 5000 * len(ids) // 2048
+    assert len({r.sequence_id for r in rows}) <= full + 11
 
 
 def test_whole_examples_keep_three_limits(spark):
