@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact.keep_distinct(docs, exact.new_index(spark))
+    return exact.keep_distinct(docs, exact.new_index(spark), "documents")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
