@@ -2,8 +2,10 @@
 
 Model: ``x_t = A x_(t-1) + w``, ``z_t = x_t + v`` with ``w ~ N(0, Q)`` and
 ``v ~ N(0, R)``, ``Q`` and ``R`` diagonal. The first state's prior has mean
-``z_1`` and covariance ``R`` and the first step has no prediction. A row with
-any observed channel missing gets no update (prediction only).
+``z_1`` and covariance ``R`` and the first step has no prediction. A missing
+reading (NULL or NaN) is left out of its row's update, which uses the others;
+a channel missing in the first row has its first later reading as prior mean,
+and one without any reading is NULL in the result.
 
 The recursion is sequential, but both the forward filter and the backward
 (Rauch-Tung-Striebel) smoother can be written as associative compositions of
@@ -39,6 +41,10 @@ from pyspark.sql import types as T
 from quarry.session import reliable_checkpoint
 
 
+#: Covariances whose gains a task remembers.
+REMEMBERED = 20_000
+
+
 class Model:
     """Transition matrix and diagonal noise standard deviations."""
 
@@ -47,42 +53,64 @@ class Model:
         self.R = np.diag(np.asarray(obs_sd, dtype=float) ** 2)
         self.Q = np.diag(np.asarray(trans_sd, dtype=float) ** 2)
         self.d = self.A.shape[0]
+        self.remembered = {}
+
+    def once(self, compute, cov, seen=None):
+        """``compute(self, cov, seen)``, remembered: covariances don't depend on the values read, so they
+        are the same in every series and soon settle."""
+        key = compute.__name__, cov.tobytes(), None if seen is None else seen.tobytes()
+        if key not in self.remembered:
+            if len(self.remembered) >= REMEMBERED:
+                self.remembered.clear()
+            self.remembered[key] = compute(self, cov, seen)
+        return self.remembered[key]
 
 
 # ---------------------------------------------------------------- numerics
 
-def _first_state(z: np.ndarray, m: Model):
-    """Filtered state of a series' first row: prior (z, R) updated with z."""
-    obs = ~np.isnan(z)
-    mean = np.where(obs, z, 0.0)
-    if obs.all():
-        gain = m.R @ np.linalg.inv(m.R + m.R)
-        return mean + gain @ (z - mean), (np.eye(m.d) - gain) @ m.R
-    return mean, m.R.copy()
+def _corrected(m: Model, cov, seen):
+    """Gain for the channels that were read, and the covariance after the update."""
+    gain = cov[:, seen] @ np.linalg.inv((cov + m.R)[np.ix_(seen, seen)])
+    return gain, cov - gain @ cov[seen]
+
+
+def _advanced(m: Model, cov, seen):
+    """The same, one prediction later."""
+    return _corrected(m, m.A @ cov @ m.A.T + m.Q, seen)
+
+
+def _first_state(z: np.ndarray, prior: np.ndarray, m: Model):
+    """Filtered state of a series' first row: the prior, with covariance R, updated with z."""
+    seen = ~np.isnan(z)
+    gain, cov = m.once(_corrected, m.R, seen)
+    return prior + gain @ (z - prior)[seen], cov
 
 
 def _step(mean, cov, z, m: Model):
-    """One predict-and-update step of the filter; also returns the prediction."""
-    pm = m.A @ mean
-    pc = m.A @ cov @ m.A.T + m.Q
-    if np.isnan(z).any():
-        return pm, pc
-    gain = pc @ np.linalg.inv(pc + m.R)
-    return pm + gain @ (z - pm), (np.eye(m.d) - gain) @ pc
-
-
-def _filter_element(z, m: Model, first: bool):
-    """(A, b, C, eta, J) of one row, in the associative filtering form."""
-    d = m.d
-    if first:
-        mean, cov = _first_state(z, m)
-        return np.zeros((d, d)), mean, cov, np.zeros(d), np.zeros((d, d))
-    if np.isnan(z).any():
-        return m.A.copy(), np.zeros(d), m.Q.copy(), np.zeros(d), np.zeros((d, d))
-    s_inv = np.linalg.inv(m.Q + m.R)
-    gain = m.Q @ s_inv
-    ik = np.eye(d) - gain
-    return ik @ m.A, gain @ z, ik @ m.Q, m.A.T @ s_inv @ z, m.A.T @ s_inv @ m.A
+    """One predict-and-update step of the filter."""
+    seen = ~np.isnan(z)
+    gain, cov = m.once(_advanced, cov, seen)
+    mean = m.A @ mean
+    return mean + gain @ (z - mean)[seen], cov
+
+
+def _element_parts(m: Model, cov, seen):
+    """What the filtering elements of all rows with these channels have in common."""
+    gain, left = _corrected(m, cov, seen)
+    kept = np.eye(m.d)
+    kept[:, seen] -= gain
+    weight = m.A[seen].T @ np.linalg.inv((cov + m.R)[np.ix_(seen, seen)])
+    return kept @ m.A, gain, left, weight, weight @ m.A[seen]
+
+
+def _filter_element(z, m: Model, prior=None):
+    """(A, b, C, eta, J) of one row, in the associative filtering form; a series' first row has a prior."""
+    if prior is not None:
+        mean, cov = _first_state(z, prior, m)
+        return np.zeros((m.d, m.d)), mean, cov, np.zeros(m.d), np.zeros((m.d, m.d))
+    seen = ~np.isnan(z)
+    moved, gain, cov, weight, known = m.once(_element_parts, m.Q, seen)
+    return moved, gain @ z[seen], cov, weight @ z[seen], known
 
 
 def _combine_filter(e1, e2):
@@ -96,11 +124,11 @@ def _combine_filter(e1, e2):
             a1.T @ ni @ (n2 - j2 @ b1) + n1, a1.T @ ni @ j2 @ a1 + j1)
 
 
-def _run_filter(zs, m: Model, entering, first_is_series_start: bool):
-    """Filtered means and covariances of a chunk's rows."""
+def _run_filter(zs, m: Model, entering, prior=None):
+    """Filtered means and covariances of a chunk's rows; the first chunk of a series has a prior."""
     means, covs = [], []
-    if first_is_series_start:
-        mean, cov = _first_state(zs[0], m)
+    if prior is not None:
+        mean, cov = _first_state(zs[0], prior, m)
     else:
         mean, cov = _step(entering[0], entering[1], zs[0], m)
     means.append(mean)
@@ -112,7 +140,7 @@ def _run_filter(zs, m: Model, entering, first_is_series_start: bool):
     return means, covs
 
 
-def _smoother_gain(cov, m: Model):
+def _smoother_gain(m: Model, cov, seen=None):
     return cov @ m.A.T @ np.linalg.inv(m.A @ cov @ m.A.T + m.Q)
 
 
@@ -137,15 +165,22 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     d = model.d
     base = df.select(*by, order, *[F.col(c).cast("double").alias(f"__z{i}") for i, c in enumerate(cols)],
                      chunk.cast("long").alias("__chunk"))
-    starts = base.groupBy(*by).agg(F.min("__chunk").alias("__first_chunk"), F.max("__chunk").alias("__last_chunk"))
-    base = reliable_checkpoint(base.join(starts, by))
     zcols = [f"__z{i}" for i in range(d)]
+    base = base.withColumns({z: F.nanvl(z, F.lit(None).cast("double")) for z in zcols})
+    priors = [F.min_by(z, F.when(F.col(z).isNotNull(), F.col(order))).alias(f"__prior{z}") for z in zcols]
+    starts = base.groupBy(*by).agg(F.min("__chunk").alias("__first_chunk"), F.max("__chunk").alias("__last_chunk"), *priors)
+    base = reliable_checkpoint(base.join(starts, by))
     key_fields = [base.schema[c] for c in by]
     arr = T.ArrayType(T.DoubleType())
 
     def zs_of(pdf):
         return pdf[zcols].to_numpy(dtype=float, na_value=np.nan)
 
+    def prior_of(pdf):
+        """Prior mean in the first chunk of a series, None in others."""
+        if int(pdf["__chunk"].iloc[0]) == int(pdf["__first_chunk"].iloc[0]):
+            return np.nan_to_num(pdf[[f"__prior{z}" for z in zcols]].iloc[0].to_numpy(dtype=float, na_value=np.nan))
+
     # When every series fits in one chunk, step 5 alone is the sequential smoother.
     single_chunk = (base.agg(F.max(F.col("__last_chunk") - F.col("__first_chunk"))).first()[0] or 0) == 0
 
@@ -156,10 +191,9 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     def chunk_element(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
         zs = zs_of(pdf)
-        first = int(pdf["__chunk"].iloc[0]) == int(pdf["__first_chunk"].iloc[0])
-        e = _filter_element(zs[0], model, first)
+        e = _filter_element(zs[0], model, prior_of(pdf))
         for k in range(1, len(zs)):
-            e = _combine_filter(e, _filter_element(zs[k], model, False))
+            e = _combine_filter(e, _filter_element(zs[k], model))
         row = {c: pdf[c].iloc[0] for c in by}
         row["__chunk"] = int(pdf["__chunk"].iloc[0])
         for name, val in zip(("A", "b", "C", "eta", "J"), e):
@@ -196,11 +230,10 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
     def chunk_filter(pdf):
         pdf = pdf.sort_values(order, kind="stable")
         zs = zs_of(pdf)
-        first = int(pdf["__chunk"].iloc[0]) == int(pdf["__first_chunk"].iloc[0])
-        ent = None
-        if not first:
+        prior, ent = prior_of(pdf), None
+        if prior is None:
             ent = (np.array(pdf["m_in"].iloc[0]), np.array(pdf["P_in"].iloc[0]).reshape(d, d))
-        means, covs = _run_filter(zs, model, ent, first)
+        means, covs = _run_filter(zs, model, ent, prior)
         last = int(pdf["__chunk"].iloc[0]) == int(pdf["__last_chunk"].iloc[0])
         return pdf, means, covs, last
 
@@ -218,7 +251,7 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
             big_e, g = np.eye(d), np.zeros(d)
             rng = range(n - 1, -1, -1)
         for k in rng:
-            gk = _smoother_gain(covs[k], model)
+            gk = model.once(_smoother_gain, covs[k])
             # s_k = G s_(k+1)' ... composed: s_k = G (E s_next + g) + (m_k - G A m_k)
             g = gk @ g + (means[k] - gk @ model.A @ means[k])
             big_e = gk @ big_e
@@ -261,13 +294,13 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
             nxt_s = np.array(pdf["s_next"].iloc[0])
             start = n - 1
         for k in range(start, -1, -1):
-            gk = _smoother_gain(covs[k], model)
+            gk = model.once(_smoother_gain, covs[k])
             s[k] = means[k] + gk @ (nxt_s - model.A @ means[k])
             nxt_s = s[k]
         res = pdf[by + [order]].copy()
         mat = np.vstack(s)
         for i, name in enumerate(out_names):
-            res[name] = mat[:, i]
+            res[name] = mat[:, i] if pd.notna(pdf[f"__prior__z{i}"].iloc[0]) else np.nan
         return res
 
     if single_chunk:
@@ -279,10 +312,10 @@ def kalman_smooth(df: DataFrame, by: Sequence[str], order: str, cols: Sequence[s
 
 def sequential_smooth(zs: np.ndarray, model: Model) -> np.ndarray:
     """Plain forward filter and RTS smoother over one whole series (for checks)."""
-    means, covs = _run_filter(zs, model, None, True)
+    means, covs = _run_filter(zs, model, None, np.array([next((v for v in channel if not np.isnan(v)), 0.0) for channel in zs.T]))
     s = [None] * len(means)
     s[-1] = means[-1]
     for k in range(len(means) - 2, -1, -1):
-        gk = _smoother_gain(covs[k], model)
+        gk = model.once(_smoother_gain, covs[k])
         s[k] = means[k] + gk @ (s[k + 1] - model.A @ means[k])
     return np.vstack(s)

@@ -49,6 +49,46 @@ def test_chunked_kalman_equals_sequential(spark, sf):
         assert np.allclose(g, want, rtol=1e-7, atol=1e-6)
 
 
+def _most_likely_states(zs, model):
+    """Smoothed means from one linear system over all states at once."""
+    n, d = zs.shape
+    weights, target = np.zeros((n * d, n * d)), np.zeros(n * d)
+    prior = [next((v for v in channel if not np.isnan(v)), 0.0) for channel in zs.T]
+    r, q = np.linalg.inv(model.R), np.linalg.inv(model.Q)
+    weights[:d, :d] += r
+    target[:d] += r @ prior
+    for t in range(n):
+        now = slice(t * d, t * d + d)
+        seen = np.diag(~np.isnan(zs[t])).astype(float)
+        weights[now, now] += seen @ r
+        target[now] += seen @ r @ np.nan_to_num(zs[t])
+        if t:
+            both, move = slice(t * d - d, t * d + d), np.hstack([-model.A, np.eye(d)])
+            weights[both, both] += move.T @ q @ move
+    return np.linalg.solve(weights, target).reshape(n, d)
+
+
+@pytest.mark.parametrize("rows_per_chunk", [7, 1000])
+def test_partial_readings_count(spark, rows_per_chunk):
+    draw = np.random.default_rng(8)
+    model = Model([[1, 0.1, 0], [0, 0.9, 0.2], [0, 0, 1]], [0.5, 1, 2], [0.3, 0.4, 0.5])
+    series = {key: draw.normal(size=(40, 3)).cumsum(axis=0) for key in "abc"}
+    for zs in series.values():
+        zs[draw.random(zs.shape) < 0.4] = np.nan
+    series["a"][0] = np.nan
+    series["c"][:, 2] = np.nan
+    rows = [(key, t, *(None if np.isnan(v) else float(v) for v in z)) for key, zs in series.items() for t, z in enumerate(zs)]
+    df = spark.createDataFrame(rows, "key string, t int, x double, y double, z double")
+    got = kalman_smooth(df, ["key"], "t", ["x", "y", "z"], model, F.floor(F.col("t") / rows_per_chunk)).toPandas()
+    for key, zs in series.items():
+        want = _most_likely_states(zs, model)
+        if key == "c":
+            want[:, 2] = np.nan
+        part = got[got.key == key].sort_values("t")[["x", "y", "z"]].to_numpy(float)
+        assert np.allclose(part, want, rtol=1e-7, atol=1e-7, equal_nan=True)
+    assert df.limit(0).transform(lambda none: kalman_smooth(none, ["key"], "t", ["x", "y", "z"], model, F.lit(0))).count() == 0
+
+
 def _brute_lowess(x, y, frac, iters):
     n = len(x)
     r = max(2, int(np.floor(frac * n)))
