@@ -83,3 +83,14 @@ def test_best_offset_matches_brute_force(spark, sf):
             assert g == (None, None)
         else:
             assert g[0] == pytest.approx(want[0]) and g[1] == pytest.approx(want[1], rel=1e-9)
+
+
+def test_points_without_a_compass_reading_keep_their_fix(spark):
+    # Made-up walk due north; only the first point has a compass reading.
+    points = spark.sql("SELECT 1L AS track_id, CAST(id AS INT) AS point_seq, 49 + id / 100D AS lat, -123D AS lon, "
+                       "timestamp_seconds(1000 + id) AS time FROM range(60)")
+    phone = spark.sql("SELECT 1L AS track_id, 0D AS elapsed, 0D AS Bx, 0D AS By")
+    got = tracks.smoothed_tracks_of(points, phone).toPandas().sort_values("point_seq")
+    assert np.abs(got.lat - (49 + got.point_seq / 100)).max() < 0.05
+    row = tracks.denoise_of(points, phone)[0].first()
+    assert row.smoothed_length_m == pytest.approx(row.raw_length_m, rel=0.1)

@@ -161,3 +161,32 @@ def test_single_chunk_kalman_equals_sequential(spark, sf):
         want = sequential_smooth(part.sort_values("timestamp")[sensors.CPU_STATE].to_numpy(float), model)
         g = got[got.host == host].sort_values("timestamp")[sensors.CPU_STATE].to_numpy(float)
         assert np.allclose(g, want, rtol=1e-9, atol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def forecast(duck):
+    """Training rows and least-squares coefficients of the next temperature."""
+    rows = duck.sql(sensors.NEXT_TEMPERATURE_TARGET_SQL).df().dropna()
+    return rows, np.linalg.lstsq(rows[sensors.FEATURES].to_numpy(float), rows["next_temperature"].to_numpy(float), rcond=None)[0]
+
+
+def test_residual_profile_is_their_histogram(spark, sf, forecast):
+    rows, coefficients = forecast
+    counts, edges = np.histogram(rows["next_temperature"] - rows[sensors.FEATURES].to_numpy(float) @ coefficients, 100)
+    got = sensors.residual_profile(spark, sf).toPandas().sort_values("bin")
+    assert got.bin.tolist() == list(range(100)) and got["count"].sum() == len(rows)
+    assert np.allclose(got.lower, edges[:-1], atol=1e-6) and np.allclose(got.upper, edges[1:], atol=1e-6)
+    assert np.abs(got["count"].cumsum().to_numpy() - counts.cumsum()).max() <= 2  # residuals on an edge may round either way
+
+
+def test_learned_smoother_moves_by_the_forecast(spark, sf, forecast):
+    state = sensors.LEARNED_STATE
+    moves = np.eye(len(state))
+    moves[0] = [dict(zip(sensors.FEATURES, forecast[1]))[name] for name in state]
+    model = Model(moves, sensors.LEARNED_OBS_SD, sensors.LEARNED_TRANS_SD)
+    raw = sensors.readings(spark, sf).dropna(subset=state).select("host", "timestamp", *state).toPandas()
+    got = sensors.learned_kalman(spark, sf).toPandas()
+    assert len(got) == len(raw)
+    for host, part in raw.groupby("host"):
+        want = sequential_smooth(part.sort_values("timestamp")[state].to_numpy(float), model)
+        assert np.allclose(got[got.host == host].sort_values("timestamp")[state].to_numpy(float), want, rtol=1e-5, atol=1e-5)
