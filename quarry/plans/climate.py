@@ -176,15 +176,16 @@ def classify(spark: SparkSession, folder: str, seed: int = SEED) -> tuple[DataFr
     for name, est in models.items():
         fitted[name] = _pipeline(est, train).fit(train)
         acc(name, fitted[name].transform(valid))
-    # 15 nearest neighbours in the 61-dimensional standardised space; cubes are
-    # laid over the three leading principal axes of the training rows.
-    axes = principal_axes(train, cols, 3)
-    proj = reliable_checkpoint(project(data, cols, axes, ["__p0", "__p1", "__p2"]))
+    # 15 nearest neighbours in the 61-dimensional standardised space, which is
+    # cut along the leading principal axes of the training rows.
+    leading = [f"__p{i}" for i in range(8)]
+    axes = principal_axes(train, cols, len(leading))
+    proj = reliable_checkpoint(project(data, cols, axes, leading))
     ref = proj.filter(F.col("split") == "train").select(
-        F.concat_ws("|", "station", F.col("year").cast("string")).alias("ref_id"), "city", *cols, "__p0", "__p1", "__p2")
+        F.concat_ws("|", "station", F.col("year").cast("string")).alias("ref_id"), "city", *cols, *leading)
     qry = proj.filter(F.col("split") == "valid").select(
-        F.concat_ws("|", "station", F.col("year").cast("string")).alias("qid"), *cols, "__p0", "__p1", "__p2")
-    near = knn_join(qry, ref, "qid", "ref_id", cols, 15, carry=["city"], cell_dims=["__p0", "__p1", "__p2"])
+        F.concat_ws("|", "station", F.col("year").cast("string")).alias("qid"), *cols, *leading)
+    near = knn_join(qry, ref, "qid", "ref_id", cols, 15, carry=["city"], cell_dims=leading)
     knn_pred = knn_vote(near, "qid", "city").join(
         qry.select("qid").join(proj.select(F.concat_ws("|", "station", F.col("year").cast("string")).alias("qid"), "city"),
                                "qid"), "qid")

@@ -88,3 +88,25 @@ def test_knn_with_flat_axis_equal_points_and_far_queries(spark):
     for q, *at in asked:
         want = sorted((sum((a - b) ** 2 for a, b in zip(at, ref[1:])) ** 0.5, ref[0]) for ref in refs)[:4]
         assert [r.r for r in sorted((r for r in got if r.q == q), key=lambda r: r["rank"])] == [ref for _, ref in want]
+
+
+def test_knn_in_many_leaves_and_dimensions(spark, monkeypatch):
+    import numpy as np
+    from quarry.operators import neighbours
+    monkeypatch.setattr(neighbours, "LEAF_POINTS", 20)
+    monkeypatch.setattr(neighbours, "QUERIES", 7)
+    rng = np.random.default_rng(4)
+    names = [f"x{i}" for i in range(61)]
+    for dims in (2, 61):
+        refs = np.round(rng.normal(size=(700, 3)) @ rng.normal(size=(3, dims)), 1)
+        refs[:200] = refs[0]  # equal points, of which the smallest ids count
+        asked = np.vstack([refs[::50] + 0.01, refs[:3], np.full((1, dims), 1e4)])
+        tables = [spark.createDataFrame([(f"{i:04}", *map(float, row)) for i, row in enumerate(rows)],
+                                        ", ".join([f"{key} string", *(f"{name} double" for name in names[:dims])]))
+                  for key, rows in (("q", asked), ("r", refs))]
+        got = neighbours.knn_join(*tables, "q", "r", names[:dims], 5).orderBy("q", "rank").collect()
+        want = [np.argsort([np.sqrt(sum((a - b)**2 for a, b in zip(one, ref))) for ref in refs], kind="stable")[:5] for one in asked]
+        assert [int(row.r) for row in got] == np.concatenate(want).tolist()
+        none = neighbours.knn_join(tables[0], tables[1].limit(0), "q", "r", names[:dims], 5)
+        assert none.count() == 0
+        assert neighbours.knn_join(tables[0], tables[1].filter("r >= '0697'"), "q", "r", names[:dims], 5).count() == 3 * len(asked)
