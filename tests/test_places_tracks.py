@@ -85,6 +85,25 @@ def test_best_offset_matches_brute_force(spark, sf):
             assert g[0] == pytest.approx(want[0]) and g[1] == pytest.approx(want[1], rel=1e-9)
 
 
+def test_offset_of_ties_at_bin_ends_and_tracks_without_readings(spark):
+    # Made-up feeds. Track 1 reads exactly at the ends of bins; track 2 has no phone, track 3 no score above zero.
+    accel = spark.sql("SELECT t AS track_id, timestamp_seconds(1000 + 4 * s) AS timestamp, double(s % 3) AS x "
+                      "FROM VALUES (1L), (2L), (3L) AS v(t), LATERAL explode(sequence(0, 9)) AS w(s)")
+    phone = spark.sql("SELECT 1L AS track_id, double(2 * s) AS elapsed, double(s % 5) AS gFx FROM VALUES (0), (1), (2), (3), (5), (7), (9) AS w(s) "
+                      "UNION ALL SELECT 1L, NULL, 7D UNION ALL SELECT 3L, 1D, -1D UNION ALL SELECT 3L, 2D, NULL")
+    got = {r.track_id: r for r in tracks.best_offsets_of(phone, accel).collect()}
+    still, scores = np.array([s % 3 for s in range(10)], float), {}
+    for step in range(-50, 51):
+        bins = {}
+        for s in (0, 1, 2, 3, 5, 7, 9):
+            bins.setdefault(_round4(1_000_000_000 + 2_000_000 * s + 100_000 * step), []).append(s % 5)
+        moved = np.array([np.mean(bins[b]) for b in sorted(bins)])
+        scores[step / 10] = max(float(moved @ still[i:i + len(moved)]) for i in range(len(still) - len(moved) + 1))
+    best = max(scores.values())
+    assert got.keys() == {1, 3} and got[3][1:] == (None, None)
+    assert got[1][1:] == pytest.approx((min(o for o, score in scores.items() if score > best - 1e-12), best))
+
+
 def test_points_without_a_compass_reading_keep_their_fix(spark):
     # Made-up walk due north; only the first point has a compass reading.
     points = spark.sql("SELECT 1L AS track_id, CAST(id AS INT) AS point_seq, 49 + id / 100D AS lat, -123D AS lon, "
