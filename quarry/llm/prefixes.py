@@ -7,13 +7,16 @@ gives the same links, so a table of counters that all shingles are thrown into i
 enough to tell frequent ones: its size doesn't grow with the documents, and only
 prefixes are shuffled.
 
-Sets of the same size and prefix form a group, and groups are paired first: the
-sizes and the places of the shared shingle rule most pairs out. The members of
-the pairs that are left are then compared on their full sets. This goes in
-rounds, since thousands of similar sets must not all be paired with each other:
-one set for each shingle, sixteen times as many in each further round, is compared
-with all that may be similar to it and aren't connected to it yet, and is then
-done. The rounds end when no shingle joins sets of different components.
+Sets of the same size and prefix form a group, whose prefix is shuffled once. The
+members of all groups with a common shingle may be similar. Sizes, places of the
+shingle and marks, which tell how many shingles two sets differ in at least, rule
+nearly all other pairs out; what is left is compared on the full sets.
+
+Thousands of similar sets must not all be paired with each other. So at first all
+sets with a shingle meet only the one where it comes earliest, which has the fewest
+rare shingles of its own, and each set is compared with the most similar of those it
+met. Then, for each shingle, the sets outside its largest component take turns, in
+each round sixteen times as many, to be compared with all that aren't connected to them.
 
 Null and blank texts have an empty set and are linked with nothing. Repeated rows
 get the same answer, and different texts of one id the links of all of them; extra
@@ -43,6 +46,9 @@ COUNTER_BITS = 22
 ROW = 1 << 16
 #: Shingles found in more than this part of all places are fewer than this, and are joined by broadcast.
 FREQUENT = 100_000
+#: Longs of a set's marks; each shingle flips one of their bits.
+MARKS = 4
+MARK_NAMES = [f"mark_{i}" for i in range(MARKS)]
 #: Texts that a chosen one is compared with in one task.
 BLOCK = 1000
 #: Rows of ids, about 20 MB, that are sent to the texts; texts are shuffled to meet more of them.
@@ -89,8 +95,17 @@ def sum_keys(hashes: np.ndarray, first: np.ndarray) -> list[pa.Array]:
     return keys
 
 
+def marks(hashes: np.ndarray, first: np.ndarray) -> list[pa.Array]:
+    """Bits that differ between two sets in at most as many places as the sets have different shingles."""
+    bits, columns = np.uint64(1) << (hashes >> np.uint64(8) & np.uint64(63)), []
+    for i in range(MARKS):
+        flips = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(np.where(hashes % np.uint64(MARKS) == i, bits, np.uint64(0)))])
+        columns.append(pa.array((flips[first[1:]] ^ flips[first[:-1]]).view(np.int64)))
+    return columns
+
+
 def with_prefixes(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, set_a, set_b, lead_a, lead_b, prefix): each document's set and the rarest of its shingles."""
+    """(doc_id, size, set_a, set_b, lead_a, lead_b, prefix, mark_0...): each document's set and the rarest of its shingles."""
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,25 +120,27 @@ def with_prefixes(docs: DataFrame) -> DataFrame:
             leading = hashes[order[np.arange(len(hashes)) - first[owner] < length[owner]]]
             begins = np.concatenate([[0], np.cumsum(length)])
             prefix = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(leading.view(np.int64)))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *whole, *sum_keys(leading, begins), prefix],
-                                  ["doc_id", "size", "set_a", "set_b", "lead_a", "lead_b", "prefix"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *whole, *sum_keys(leading, begins), prefix, *marks(hashes, first)],
+                                  ["doc_id", "size", "set_a", "set_b", "lead_a", "lead_b", "prefix", *MARK_NAMES])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, size long, set_a long, set_b long, lead_a long, lead_b long, prefix array<long>")
+        run, "doc_id long, size long, set_a long, set_b long, lead_a long, lead_b long, prefix array<long>, "
+             + ", ".join(f"{name} long" for name in MARK_NAMES))
 
 
-def grouped(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups of equal size and prefix: (group, size, shingle, at) where groups meet, and the members (group, id)."""
+def grouped(sets: DataFrame) -> DataFrame:
+    """(shingle, at, size, id, mark_0...): the sets that have a shingle of their prefix in common with others."""
     led = sets.filter(F.size("prefix") > 0)
-    groups = led.groupBy("size", "lead_a", "lead_b").agg(F.min(F.struct("id", "row")).alias("first"))
-    members = led.select("id", "size", "lead_a", "lead_b").join(groups, ["size", "lead_a", "lead_b"]).select(F.col("first.id").alias("group"), "id")
-    places = (led.join(groups.select("first.row"), "row", "left_semi")
-              .select(F.col("id").alias("group"), "size", F.posexplode("prefix").alias("at", "shingle")))
-    counts = reliable_checkpoint(places.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1"))
-    frequent = F.col("groups") * FREQUENT > F.lit(counts.agg(F.sum("groups")).first()[0] or 0)
+    groups = led.groupBy("size", "lead_a", "lead_b").agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n"))
+    members = (led.select("id", "size", "lead_a", "lead_b", *MARK_NAMES).join(groups, ["size", "lead_a", "lead_b"])
+               .select(F.col("first.row").alias("group"), "id", *MARK_NAMES))
+    places = (led.join(groups.select("first.row", "n"), "row")
+              .select(F.col("row").alias("group"), "n", "size", F.posexplode("prefix").alias("at", "shingle")))
+    counts = reliable_checkpoint(places.groupBy("shingle").agg(F.sum("n").alias("sets")).filter("sets > 1"))
+    frequent = F.col("sets") * FREQUENT > F.lit(counts.agg(F.sum("sets")).first()[0] or 0)
     often = F.broadcast(counts.filter(frequent).select("shingle"))
     seldom = places.join(often, "shingle", "left_anti").join(counts.filter(~frequent), "shingle", "left_semi")
-    return places.join(often, "shingle", "left_semi").unionByName(seldom), members.distinct()
+    return places.join(often, "shingle", "left_semi").unionByName(seldom).join(members, "group").select("shingle", "at", "size", "id", *MARK_NAMES)
 
 
 def similar(size: Column, other: Column, common: Column) -> Column:
@@ -135,36 +152,50 @@ def sent(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= SENT else ids
 
 
+def met(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """(one, own, id, root, apart, ...): sets of different components that may be similar by a common shingle."""
+    ones = ones.select("shingle", F.col("id").alias("one"), F.col("root").alias("own"), F.col("size").alias("size_1"), F.col("at").alias("at_1"),
+                       *(F.col(name).alias(f"{name}_1") for name in [*MARK_NAMES, "turn"] if name in ones.columns))
+    apart = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_1"))) for name in MARK_NAMES), F.lit(0))
+    common = F.least(F.col("size_1") - F.col("at_1"), F.col("size") - F.col("at"), F.floor((F.col("size_1") + F.col("size") - apart) / 2))
+    return (ones.join(others, "shingle")
+            .filter((F.col("root") != F.col("own")) & similar(F.col("size_1"), F.col("size"), common)).withColumn("apart", apart))
+
+
+def with_turns(places: DataFrame) -> DataFrame:
+    """Places of shingles whose sets aren't all connected; those outside the largest component get a turn from 0 up to their number."""
+    parts = places.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    whole = (parts.groupBy("shingle").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts"))
+             .filter("parts > 1").select("shingle", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("n")))
+    drawn = F.pmod(F.xxhash64("id", "shingle"), F.lit(1 << 30)) / (1 << 30) * F.col("n")
+    return (places.join(whole, "shingle").withColumn("turn", F.when(F.col("root") != F.col("main"), drawn)).drop("main", "n", "root"))
+
+
 def connect(sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, root): the smallest id that similar sets lead to, for sets that can have a similar one."""
-    places, members = grouped(sets)
-    places = reliable_checkpoint(places)
-    within = members.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
-    meeting = places.select("group").unionByName(within).distinct()
-    members = reliable_checkpoint(members.join(meeting, "group", "left_semi").withColumns({"root": F.col("id"), "waiting": F.lit(True)}))
-    texts = reliable_checkpoint(docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-                                .filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(sent(members.select("id")), "id", "left_semi"))
-    most = 1
-    while True:
-        waiting = places.join(members.filter("waiting"), "group").select("shingle", "id", "root")
-        chosen = (waiting.groupBy("shingle", F.pmod(F.xxhash64("id"), F.lit(most)).alias("slot"))
-                  .agg(F.min("id").alias("id"), F.min("root").alias("low"), F.max("root").alias("high"))
-                  .groupBy("shingle").agg(F.collect_list("id").alias("ids"), F.min("low").alias("low"), F.max("high").alias("high"))
-                  .filter("low < high").select(F.explode("ids").alias("id")).distinct())
-        chosen = reliable_checkpoint(chosen.join(members, "id").select(F.col("id").alias("one"), F.col("root").alias("own"), "group"))
-        if chosen.isEmpty():
-            return members.select("id", "root").distinct()
-        left = chosen.join(places, "group").select("one", "own", "shingle", F.col("size").alias("size_1"), F.col("at").alias("at_1"))
-        rest = F.least(F.col("size_1") - F.col("at_1"), F.col("size") - F.col("at"))  # at most this many in common
-        pairs = (left.join(places, "shingle").filter(similar(F.col("size_1"), F.col("size"), rest))
-                 .select("one", "own", "group").distinct()
-                 .join(members.filter("waiting"), "group").filter("root != own").select("one", "own", "id", "root"))
-        joined = components(verified(reliable_checkpoint(pairs), texts))
-        members = reliable_checkpoint(
-            members.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
-            .join(chosen.select(F.col("one").alias("id"), F.lit(True).alias("done")).distinct(), "id", "left")
-            .select("group", "id", F.coalesce("new", "root").alias("root"), (F.col("waiting") & F.col("done").isNull()).alias("waiting")))
-        most *= 16
+    """(id, root): the smallest id that similar sets lead to, for all but the smallest."""
+    places = reliable_checkpoint(grouped(sets))
+    rooted = places.withColumn("root", F.col("id"))
+    earliest = rooted.groupBy("shingle").agg(F.min_by(F.struct("id", "root", "size", "at", *MARK_NAMES), F.struct("at", "id")).alias("one"))
+    pairs = (met(earliest.select("shingle", "one.*"), rooted).groupBy("id", "root")
+             .agg(F.min(F.struct("apart", "one", "own")).alias("best")).select("best.one", "best.own", "id", "root"))
+    roots = components(verified(reliable_checkpoint(pairs), docs))
+
+    def with_roots(rows: DataFrame) -> DataFrame:
+        return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+    waiting = reliable_checkpoint(with_turns(with_roots(places)))
+    last = waiting.agg(F.max("turn")).first()[0]
+    begin, end = 0, 16
+    while last is not None and begin <= last:
+        now = with_roots(waiting.filter(F.col("turn").isNull() | (F.col("turn") >= begin)))
+        later = F.col("turn").isNull() | (F.col("turn") >= end) | (F.struct("turn", "id") > F.struct("turn_1", "one"))
+        pairs = reliable_checkpoint(met(now.filter(F.col("turn") < end), now).filter(later).select("one", "own", "id", "root").distinct())
+        if not pairs.isEmpty():
+            joined = components(verified(pairs, docs)).select(F.col("node").alias("root"), F.col("root").alias("new"))
+            moved = roots.join(joined, "root", "left").select("node", F.coalesce("new", "root").alias("root"))
+            roots = reliable_checkpoint(moved.unionByName(joined.select(F.col("root").alias("node"), F.col("new").alias("root"))))
+        begin, end = end, end * 16
+    return roots.withColumnRenamed("node", "id")
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,8 +222,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array([link[i] for link in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The components (a, b) of the pairs (one, own, id, root) whose full sets are similar."""
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     blocks = pairs.groupBy("one").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     others = pairs.join(blocks, "one").select("one", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.lit(False).alias("leads"), "id", "own", "root")
     none = F.lit(None).cast("long")

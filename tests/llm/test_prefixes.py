@@ -50,6 +50,30 @@ def test_components_equal_brute_force(documents, monkeypatch, frequent, block, s
     assert len({root for _, root in want.values()}) < len(texts) - 40
 
 
+def test_links_inside_a_group_that_meets_no_other(documents):
+    # Both made-up texts begin with the same rare runs; they differ in runs that many short texts make frequent.
+    one = [f"a{i}" for i in range(60)]
+    other = [*one[:30], "z", *one[31:]]
+    short = [" ".join(words[28:33]) for words in (one, other)]
+    texts = [" ".join(one), " ".join(other), *(f"{text} {i}" for text in short for i in range(40))]
+    rows = prefixes.join_similar(documents(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
+    assert brute_force(texts)[1] == (58, 0)
+
+
+def test_large_groups_and_chains_are_not_paired_throughout(documents, monkeypatch):
+    # Made-up texts: copies of one with two words exchanged each, and a chain in which each text differs a little from the last.
+    base, compared = [f"b{i}" for i in range(150)], []
+    copies = [[f"c{k}_{i}" if i in (k % 150, (k * 7 + 50) % 150) else w for i, w in enumerate(base)] for k in range(300)]
+    chain = [[f"d{i}" for i in range(k, k + 100)] for k in range(0, 300, 3)]
+    texts = [" ".join(words) for words in [base, *copies, *chain]]
+    verified = prefixes.verified
+    monkeypatch.setattr(prefixes, "verified", lambda pairs, docs: compared.append(pairs.count()) or verified(pairs, docs))
+    rows = prefixes.join_similar(documents(texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == brute_force(texts)
+    assert sum(compared) < 5 * len(texts)
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert prefixes.join_similar(documents(["x"]).limit(0)).count() == 0
     long = " ".join(f"w{i}" for i in range(60_000))
