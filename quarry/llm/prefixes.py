@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.graphs import components
@@ -44,7 +44,7 @@ SIMILAR = 90
 COUNTER_BITS = 22
 #: Counters in a row while they are added up.
 ROW = 1 << 16
-#: Shingles found in more than this part of all places are fewer than this, and are joined by broadcast.
+#: Shingles found in more than this part of some groups' places are fewer than this; they are told by broadcast, not shuffled to one task.
 FREQUENT = 100_000
 #: Longs of a set's marks; each shingle flips one of their bits.
 MARKS = 4
@@ -135,12 +135,15 @@ def grouped(sets: DataFrame) -> DataFrame:
     members = (led.select("id", "size", "lead_a", "lead_b", *MARK_NAMES).join(groups, ["size", "lead_a", "lead_b"])
                .select(F.col("first.row").alias("group"), "id", *MARK_NAMES))
     places = (led.join(groups.select("first.row", "n"), "row")
-              .select(F.col("row").alias("group"), "n", "size", F.posexplode("prefix").alias("at", "shingle")))
-    counts = reliable_checkpoint(places.groupBy("shingle").agg(F.sum("n").alias("sets")).filter("sets > 1"))
-    frequent = F.col("sets") * FREQUENT > F.lit(counts.agg(F.sum("sets")).first()[0] or 0)
-    often = F.broadcast(counts.filter(frequent).select("shingle"))
-    seldom = places.join(often, "shingle", "left_anti").join(counts.filter(~frequent), "shingle", "left_semi")
-    return places.join(often, "shingle", "left_semi").unionByName(seldom).join(members, "group").select("shingle", "at", "size", "id", *MARK_NAMES)
+              .select(F.col("row").alias("group"), F.col("n").cast("int").alias("n"), F.col("size").cast("int").alias("size"),
+                      F.posexplode("prefix").alias("at", "shingle")))
+    some = places.filter(F.pmod(F.xxhash64("group"), F.lit(16)) == 0)
+    frequent = F.col("groups") * FREQUENT > F.lit(some.count())
+    often = reliable_checkpoint(some.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter((F.col("groups") > 1) & frequent).select("shingle"))
+    seldom = (places.join(F.broadcast(often), "shingle", "left_anti")
+              .withColumn("sets", F.sum("n").over(Window.partitionBy("shingle"))).filter("sets > 1").drop("sets"))
+    shared = places.join(F.broadcast(often), "shingle", "left_semi").unionByName(seldom)
+    return shared.join(members, "group").select("shingle", "at", "size", "id", *MARK_NAMES)
 
 
 def similar(size: Column, other: Column, common: Column) -> Column:
