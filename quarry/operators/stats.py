@@ -66,6 +66,12 @@ def group_moments(df: DataFrame, group: str | list[str], value: str) -> DataFram
                  F.var_samp(v).alias("var"), (F.var_pop(v) * F.count(F.lit(1))).alias("ss")))
 
 
+def _all_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows of two tables of groups with group1 < group2; the first is dealt to all cores, since pairs grow with its square."""
+    spread = a.repartition(a.sparkSession.sparkContext.defaultParallelism)
+    return spread.join(F.broadcast(b), F.col("group1") < F.col("group2"))
+
+
 def pairwise_t(df: DataFrame, group: str, value: str, pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Uncorrected pooled t-tests for every pair of groups g1 < g2 (or the given pairs).
 
@@ -75,7 +81,7 @@ def pairwise_t(df: DataFrame, group: str, value: str, pairs: list[tuple[str, str
     m = group_moments(df, group, value)
     a = m.select(*[F.col(c).alias(f"{c}1") for c in ["n", "mean", "var"]], F.col(group).alias("group1"))
     b = m.select(*[F.col(c).alias(f"{c}2") for c in ["n", "mean", "var"]], F.col(group).alias("group2"))
-    joined = a.join(b, F.col("group1") < F.col("group2"))
+    joined = _all_pairs(a, b)
     if pairs is not None:
         wanted = F.lit(False)
         for g1, g2 in pairs:
@@ -137,7 +143,7 @@ def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> Dat
     critical = tot.select(_ok(dof > 0, range_quantile(F.lit(1.0 - alpha), F.col("k"), dof)).alias("q")).scalar()
     a = m.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("m1"))
     b = m.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("m2"))
-    pairs = a.join(b, F.col("group1") < F.col("group2"))
+    pairs = _all_pairs(a, b)
     pairs = pairs.withColumn("k", k_col).withColumn("dfw", n_col - k_col).withColumn("mse", F.try_divide(ssw, n_col - k_col))
     diff = F.col("m2") - F.col("m1")
     se = F.sqrt(F.col("mse") / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2")))
