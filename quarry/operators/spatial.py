@@ -32,6 +32,16 @@ def _cells(df: DataFrame, lat: str, lon: str, h: float) -> DataFrame:
             .withColumn("__cz", F.floor(z / h).cast("int")))
 
 
+def _candidates(points: DataFrame, cells: DataFrame, h: float) -> DataFrame:
+    """Each point with the right-hand points of its cube and the 26 around it, at distance ``__d``."""
+    probes = _cells(points, "__llat", "__llon", h)
+    for key in ("__cx", "__cy", "__cz"):
+        probes = (probes.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("__o"))
+                  .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
+    return (probes.join(cells, ["__cx", "__cy", "__cz"])
+            .withColumn("__d", great_circle_m(F.col("__llat"), F.col("__llon"), F.col("__rlat"), F.col("__rlon"))))
+
+
 def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
                  left_lat: str = "latitude", left_lon: str = "longitude",
                  right_lat: str = "latitude", right_lon: str = "longitude",
@@ -57,12 +67,10 @@ def nearest_join(left: DataFrame, right: DataFrame, left_id: str, right_id: str,
     pending = lpts
     results = []
     while True:
-        probes = _cells(pending, "__llat", "__llon", h)
-        for key in ("__cx", "__cy", "__cz"):
-            probes = (probes.select("*", F.explode(F.array(*map(F.lit, (-1, 0, 1)))).alias("__o"))
-                      .withColumn(key, F.col(key) + F.col("__o")).drop("__o"))
-        cand = probes.join(_cells(rpts, "__rlat", "__rlon", h), ["__cx", "__cy", "__cz"], "inner")
-        cand = cand.withColumn("__d", great_circle_m(F.col("__llat"), F.col("__llon"), F.col("__rlat"), F.col("__rlon")))
+        cells = _cells(rpts, "__rlat", "__rlon", h)
+        # Least distances need no sorting of all candidates, only those at that distance are then told apart by id.
+        least = _candidates(pending, cells, h).groupBy(left_id).agg(F.min("__d").alias("__least"))
+        cand = _candidates(pending.join(least, left_id), cells, h).filter(F.col("__d") == F.col("__least"))
         best = cand.groupBy(left_id).agg(F.min_by(F.struct("__d", right_id, *carry), F.struct("__d", right_id)).alias("__b"))
         best = best.select(left_id, "__b.*").withColumnRenamed("__d", distance)
         if h >= 2.0:  # the sphere's diameter

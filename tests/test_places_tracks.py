@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quarry.operators.spatial import nearest_join
 from quarry.plans import places, tracks
 from tests.compare import assert_same_rows
 
@@ -113,3 +114,13 @@ def test_points_without_a_compass_reading_keep_their_fix(spark):
     assert np.abs(got.lat - (49 + got.point_seq / 100)).max() < 0.05
     row = tracks.denoise_of(points, phone)[0].first()
     assert row.smoothed_length_m == pytest.approx(row.raw_length_m, rel=0.1)
+
+
+def test_nearest_join_sorts_only_the_nearest_candidates(spark, capsys):
+    points = "{} long, latitude double, longitude double"
+    left = spark.createDataFrame([(1, 10.0, 20.0), (2, -40.0, 0.0)], points.format("city"))
+    right = spark.createDataFrame([(7, 10.0, 21.0), (5, 10.0, 21.0), (3, -41.0, 0.0)], points.format("place"))
+    found = nearest_join(left, right, "city", "place")
+    assert sorted((r.city, r.place) for r in found.collect()) == [(1, 5), (2, 3)]
+    found.explain()
+    assert "partial_min(__d" in capsys.readouterr().out
