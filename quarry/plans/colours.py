@@ -16,6 +16,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.forest import forest_predict
 from quarry.operators.neighbours import knn_join, knn_vote
 from quarry.operators.sampling import train_valid_split as split_rows
 from quarry.session import reliable_checkpoint
@@ -238,7 +239,8 @@ FROM (SELECT *, dense_rank() OVER (ORDER BY label) AS rank FROM s) GROUP BY samp
 
 def colour_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest (100 trees, depth 15) colour names for unlabelled samples."""
-    return predict_unlabelled(spark, folder, "forest")
+    df = samples(spark, folder)
+    return forest_predict(labelled(df), unlabelled(df), "sample_id", "label", ["r", "g", "b"], trees=100, depth=15, seed=SEED)
 
 
 def colour_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
