@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,11 +195,9 @@ def _indexed_pipeline(estimator, features: list[str], train: DataFrame) -> Pipel
 
 
 def fit_model(kind: str, train: DataFrame, features: list[str], seed: int = SEED):
-    """Fit a colour-naming pipeline: ``bayes``, ``forest`` or ``tree``."""
+    """Fit a colour-naming pipeline: ``bayes`` or ``tree``."""
     if kind == "bayes":
         est = NaiveBayes(modelType="gaussian")
-    elif kind == "forest":
-        est = RandomForestClassifier(numTrees=100, maxDepth=15, bootstrap=True, seed=seed, maxBins=256)
     elif kind == "tree":
         est = DecisionTreeClassifier(maxDepth=2, impurity="gini", maxBins=256, seed=seed)
     else:
@@ -308,10 +306,10 @@ def colour_naming(spark: SparkSession, folder: str, seed: int = SEED) -> DataFra
             F.avg(F.when(F.col("split") == "train", (F.col("predicted") == F.col("label")).cast("double"))).alias("train_accuracy"),
             F.avg(F.when(F.col("split") == "valid", (F.col("predicted") == F.col("label")).cast("double"))).alias("valid_accuracy")))
 
-    for name, kind, feats in [("bayes_rgb", "bayes", rgb), ("bayes_lab", "bayes", lab),
-                              ("forest_rgb", "forest", rgb), ("forest_hsv", "forest", hsv)]:
-        model = fit_model(kind, train, feats, seed)
-        score(name, model.transform(rows).select("sample_id", "predicted"))
+    for name, feats in [("bayes_rgb", rgb), ("bayes_lab", lab)]:
+        score(name, fit_model("bayes", train, feats, seed).transform(rows).select("sample_id", "predicted"))
+    for name, feats in [("forest_rgb", rgb), ("forest_hsv", hsv)]:
+        score(name, forest_predict(train, rows, "sample_id", "label", feats, trees=100, depth=15, seed=seed))
     for name, feats in [("knn_rgb", rgb), ("knn_hsv", hsv)]:
         score(name, knn_predict(train.select("sample_id", "label", *feats), rows.select("sample_id", *feats), feats, 6))
     out = results[0]
