@@ -153,13 +153,13 @@ class Trees:
         return node
 
 
-def cut_points(df: DataFrame, features: list[str]) -> list[np.ndarray]:
+def cut_points(df: DataFrame, features: list[str], bins: int = BINS) -> list[np.ndarray]:
     """Where the bins of each feature meet: between all its values, or between quantiles of many values."""
     out = []
     for name in features:
-        values = [row[0] for row in df.select(name).distinct().limit(BINS + 1).collect()]
-        if len(values) > BINS:
-            values = df.approxQuantile(name, [i / (BINS - 1) for i in range(BINS)], 0.2 / BINS)
+        values = [row[0] for row in df.select(name).distinct().limit(bins + 1).collect()]
+        if len(values) > bins:
+            values = df.approxQuantile(name, [i / (bins - 1) for i in range(bins)], 0.2 / bins)
         values = np.unique(np.array(values, dtype=float))
         out.append((values[:-1] + values[1:]) / 2)
     return out

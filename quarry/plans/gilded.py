@@ -8,12 +8,15 @@ A comment fetched several times keeps the copy with the latest
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.forest import cut_points
 from quarry.operators.sampling import balance_classes, train_valid_split
 from quarry.session import reliable_checkpoint
 from quarry.sources.tables import read_table
@@ -21,6 +24,8 @@ from quarry.sources.tables import read_table
 SEED = 42
 THRESHOLD = 40
 NUMERIC = ["score", "controversiality", "body_chars", "edited_flag"]
+# Ranges of each number that boosted trees tell apart.
+BINS = 32
 TIE_BREAK = ["controversiality", "gilded", "edited", "distinguished", "body"]
 # Ordinal levels of the distinguished mark.
 DISTINGUISHED_LEVELS = {"none": 0, "moderator": 1, "admin": 2}
@@ -210,17 +215,29 @@ SELECT id, gilded_flag, predicted FROM f WHERE predicted <> gilded_flag
 
 # ---------------------------------------------------------------- boosted trees
 
-def boosting_pipeline(seed: int = SEED) -> Pipeline:
-    """One-hot category (all kept), training-mean imputation, 50 rounds of depth-3 trees."""
-    return Pipeline(stages=[
+def fit_boosting(rows: DataFrame, seed: int = SEED) -> PipelineModel:
+    """One-hot category (all kept), training-mean imputation, 50 rounds of depth-3 trees.
+
+    Trees tell numbers apart only by their bins, so comments that agree in all bins are
+    fitted as one row that weighs as much as they do. Those rows stay few.
+    """
+    filled, binned = [f"{c}_f" for c in NUMERIC], [f"{c}_bin" for c in NUMERIC]
+    cleaned = Pipeline(stages=[
         StringIndexer(inputCol="distinguished", outputCol="dist_idx", stringOrderType="alphabetAsc",
                       handleInvalid="keep"),
+        Imputer(inputCols=NUMERIC, outputCols=filled, strategy="mean"),
+    ]).fit(rows)
+    clean = cleaned.transform(rows)
+    edges = [[-math.inf, *(cuts.tolist() or [0.0]), math.inf] for cuts in cut_points(clean, filled, BINS)]
+    bins = Bucketizer(splitsArray=edges, inputCols=filled, outputCols=binned)
+    alike = bins.transform(clean).groupBy("dist_idx", *binned, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    boosted = Pipeline(stages=[
         OneHotEncoder(inputCols=["dist_idx"], outputCols=["dist_vec"], dropLast=False, handleInvalid="keep"),
-        Imputer(inputCols=NUMERIC, outputCols=[f"{c}_f" for c in NUMERIC], strategy="mean"),
-        VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC] + ["dist_vec"], outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=50, maxDepth=3,
+        VectorAssembler(inputCols=binned + ["dist_vec"], outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, maxDepth=3, maxBins=BINS,
                       minWeightFractionPerNode=0.1, seed=seed),
-    ])
+    ]).fit(reliable_checkpoint(alike.coalesce(1)))
+    return PipelineModel([*cleaned.stages, bins, *boosted.stages])
 
 
 def _prepared(features: DataFrame) -> DataFrame:
@@ -234,8 +251,9 @@ def gilded_boosting(spark: SparkSession, folder: str, seed: int = SEED) -> DataF
     train = rows.filter(F.col("split") == "train")
     valid = rows.filter(F.col("split") == "valid")
     out = []
-    for variant, fit_rows in (("plain", train), ("balanced", balance_classes(train, "gilded_flag", ["id"], seed))):
-        model = boosting_pipeline(seed).fit(fit_rows)
+    balanced = reliable_checkpoint(balance_classes(train, "gilded_flag", ["id"], seed))
+    for variant, fit_rows in (("plain", train), ("balanced", balanced)):
+        model = fit_boosting(fit_rows, seed)
         out.append(model.transform(valid).select("id", F.lit(variant).alias("variant"), "gilded_flag",
                                                  F.col("prediction").cast("int").alias("predicted")))
     return out[0].unionByName(out[1])
@@ -247,7 +265,7 @@ def imbalance_study(spark: SparkSession, folder: str, seed: int = SEED) -> DataF
     out = []
     for run, data in (("plain", rows), ("balanced", balance_classes(rows, "gilded_flag", ["id"], seed))):
         split = reliable_checkpoint(train_valid_split(data, "id", 0.75, seed))
-        model = boosting_pipeline(seed).fit(split.filter(F.col("split") == "train"))
+        model = fit_boosting(split.filter(F.col("split") == "train"), seed)
         pred = model.transform(split.filter(F.col("split") == "valid")).withColumn(
             "predicted", F.col("prediction").cast("int"))
         report = report_of(pred).filter(F.col("class").isin("0", "1"))

@@ -35,3 +35,16 @@ def test_balance_is_exact_and_repeatable(spark, sf):
     assert counts[0] == counts[1] > 0
     b = gilded.balance_gilded_classes(spark, sf)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_boosting_fits_comments_alike_in_all_bins_as_one_weighted_row(spark, monkeypatch):
+    # Made-up comments: long ones with a high score are gilded.
+    rows = spark.range(3000).selectExpr("string(id) AS id", "double(id % 300) AS score", "0d AS controversiality",
+                                        "if(id % 7 = 0, NULL, double(id % 11)) AS body_chars", "double(id % 2) AS edited_flag",
+                                        "if(id % 5 = 0, 'moderator', 'none') AS distinguished") \
+        .selectExpr("*", "double(score >= 200 AND coalesce(body_chars, 5) > 3) AS label")
+    fitted = []
+    monkeypatch.setattr(gilded, "reliable_checkpoint", lambda df: fitted.append(df.cache()) or fitted[-1])
+    found = gilded.fit_boosting(rows).transform(rows)
+    assert fitted[0].count() < 2500 and fitted[0].agg({"weight": "sum"}).first()[0] == 3000
+    assert found.filter("prediction = label").count() > 2850
