@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from quarry.session import reliable_checkpoint
 
 BINS = 256
+#: Values of a feature that are counted one by one to find its bins; of more values, quantiles are taken.
+VALUES = 10_000
 #: Training rows of a node that one task takes over.
 NODE_ROWS = 1 << 20
 #: Rows that one task deals to trees or predicts.
@@ -154,14 +156,24 @@ class Trees:
 
 
 def cut_points(df: DataFrame, features: list[str], bins: int = BINS) -> list[np.ndarray]:
-    """Where the bins of each feature meet: between all its values, or between quantiles of many values."""
+    """Where the bins of each feature meet: between all its values, or so that bins hold about equally many rows."""
     out = []
     for name in features:
-        values = [row[0] for row in df.select(name).distinct().limit(bins + 1).collect()]
+        counts = df.groupBy(name).count().limit(VALUES + 1).collect()
+        if len(counts) > VALUES:
+            counts = [(value, 1) for value in df.approxQuantile(name, [i / (4 * bins) for i in range(4 * bins + 1)], 0.2 / bins)]
+        values, at = np.unique(np.array([value for value, _ in counts], dtype=float), return_inverse=True)
+        ends = np.cumsum(np.bincount(at, [count for _, count in counts], len(values)))
+        cuts = (values[:-1] + values[1:]) / 2
         if len(values) > bins:
-            values = df.approxQuantile(name, [i / (bins - 1) for i in range(bins)], 0.2 / bins)
-        values = np.unique(np.array(values, dtype=float))
-        out.append((values[:-1] + values[1:]) / 2)
+            size = aim = ends[-1] / bins
+            near = []
+            for cut, before, after in zip(cuts, ends, ends[1:]):
+                if abs(before - aim) < abs(after - aim):
+                    near.append(cut)
+                    aim += size
+            cuts = np.array(near)
+        out.append(cuts)
     return out
 
 

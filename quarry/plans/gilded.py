@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import Bucketizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
@@ -228,7 +229,8 @@ def fit_boosting(rows: DataFrame, seed: int = SEED) -> PipelineModel:
         Imputer(inputCols=NUMERIC, outputCols=filled, strategy="mean"),
     ]).fit(rows)
     clean = cleaned.transform(rows)
-    edges = [[-math.inf, *(cuts.tolist() or [0.0]), math.inf] for cuts in cut_points(clean, filled, BINS)]
+    # A number that equals a cut belongs below it.
+    edges = [[-math.inf, *(np.nextafter(cuts, math.inf).tolist() or [0.0]), math.inf] for cuts in cut_points(clean, filled, BINS)]
     bins = Bucketizer(splitsArray=edges, inputCols=filled, outputCols=binned)
     alike = bins.transform(clean).groupBy("dist_idx", *binned, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     boosted = Pipeline(stages=[
