@@ -10,7 +10,9 @@ prefixes are shuffled.
 Sets of the same size and prefix form a group, whose prefix is shuffled once. The
 members of all groups with a common shingle may be similar. Sizes, places of the
 shingle and marks, which tell how many shingles two sets differ in at least, rule
-nearly all other pairs out; what is left is compared on the full sets.
+nearly all other pairs out. Sizes and places do so even before pairs are formed, so
+that shingles shared by chance don't travel on. Marks say little of large sets, whose
+sketches grow with them and are compared next; what is left is compared on the full sets.
 
 Thousands of similar sets must not all be paired with each other. So at first all
 sets with a shingle meet only the one where it comes earliest, which has the fewest
@@ -104,8 +106,21 @@ def marks(hashes: np.ndarray, first: np.ndarray) -> list[pa.Array]:
     return columns
 
 
+def sketches(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Like marks, but a list of longs for each set, with half a bit to one bit for each shingle.
+
+    The number of longs is a power of two; the two halves of a list, combined by XOR, are the sketch of half that length.
+    """
+    sizes = np.diff(first)
+    longs = 1 << np.log2(np.maximum(sizes // 64, 1)).astype(np.int64)
+    begins = np.concatenate([[0], np.cumsum(longs)])
+    bit = (hashes >> np.uint64(16)).astype(np.int64) & np.repeat(64 * longs - 1, sizes)
+    odd = np.bincount(np.repeat(64 * begins[:-1], sizes) + bit, minlength=64 * begins[-1]) & 1
+    return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)))
+
+
 def with_prefixes(docs: DataFrame) -> DataFrame:
-    """(doc_id, size, set_a, set_b, lead_a, lead_b, prefix, mark_0...): each document's set and the rarest of its shingles."""
+    """(doc_id, size, set_a, set_b, lead_a, lead_b, prefix, sketch, mark_0...): each document's set and the rarest of its shingles."""
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,18 +135,32 @@ def with_prefixes(docs: DataFrame) -> DataFrame:
             leading = hashes[order[np.arange(len(hashes)) - first[owner] < length[owner]]]
             begins = np.concatenate([[0], np.cumsum(length)])
             prefix = pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(leading.view(np.int64)))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *whole, *sum_keys(leading, begins), prefix, *marks(hashes, first)],
-                                  ["doc_id", "size", "set_a", "set_b", "lead_a", "lead_b", "prefix", *MARK_NAMES])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *whole, *sum_keys(leading, begins), prefix,
+                                   sketches(hashes, first), *marks(hashes, first)],
+                                  ["doc_id", "size", "set_a", "set_b", "lead_a", "lead_b", "prefix", "sketch", *MARK_NAMES])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, size long, set_a long, set_b long, lead_a long, lead_b long, prefix array<long>, "
+        run, "doc_id long, size long, set_a long, set_b long, lead_a long, lead_b long, prefix array<long>, sketch array<long>, "
              + ", ".join(f"{name} long" for name in MARK_NAMES))
 
 
+def with_partners(places: DataFrame) -> DataFrame:
+    """Places (shingle, at, size, n, ...) of groups that may be similar to another one with the shingle, or have members to compare."""
+    reach = F.floor((100 + SIMILAR) * (F.col("size") - F.col("at")) / SIMILAR) - F.col("size")  # the largest set that can be similar
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    before = by_size.rowsBetween(Window.unboundedPreceding, -1)
+    found = places.withColumn("reach", reach).select(
+        "*", F.min("size").over(before).alias("least"), F.max("reach").over(before).alias("most"), F.lead("size").over(by_size).alias("next"))
+    smaller, larger = (F.col("least") <= F.col("reach")) & (F.col("most") >= F.col("size")), F.col("next") <= F.col("reach")
+    members = (F.col("n") > 1) & (F.col("at") == 0)  # they have the whole prefix in common
+    return found.filter(members | smaller | larger).select(*places.columns)
+
+
 def grouped(sets: DataFrame) -> DataFrame:
     """(shingle, at, size, id, mark_0...): the sets that have a shingle of their prefix in common with others."""
     led = sets.filter(F.size("prefix") > 0)
-    groups = led.groupBy("size", "lead_a", "lead_b").agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = reliable_checkpoint(led.groupBy("size", "lead_a", "lead_b")
+                                 .agg(F.min(F.struct("id", "row")).alias("first"), F.count(F.lit(1)).alias("n")))
     members = (led.select("id", "size", "lead_a", "lead_b", *MARK_NAMES).join(groups, ["size", "lead_a", "lead_b"])
                .select(F.col("first.row").alias("group"), "id", *MARK_NAMES))
     places = (led.join(groups.select("first.row", "n"), "row")
@@ -140,8 +169,7 @@ def grouped(sets: DataFrame) -> DataFrame:
     some = places.filter(F.pmod(F.xxhash64("group"), F.lit(16)) == 0)
     frequent = F.col("groups") * FREQUENT > F.lit(some.count())
     often = reliable_checkpoint(some.groupBy("shingle").agg(F.count(F.lit(1)).alias("groups")).filter((F.col("groups") > 1) & frequent).select("shingle"))
-    seldom = (places.join(F.broadcast(often), "shingle", "left_anti")
-              .withColumn("sets", F.sum("n").over(Window.partitionBy("shingle"))).filter("sets > 1").drop("sets"))
+    seldom = with_partners(places.join(F.broadcast(often), "shingle", "left_anti"))
     shared = places.join(F.broadcast(often), "shingle", "left_semi").unionByName(seldom)
     return shared.join(members, "group").select("shingle", "at", "size", "id", *MARK_NAMES)
 
@@ -165,6 +193,25 @@ def met(ones: DataFrame, others: DataFrame) -> DataFrame:
             .filter((F.col("root") != F.col("own")) & similar(F.col("size_1"), F.col("size"), common)).withColumn("apart", apart))
 
 
+def closer(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The written pairs (one, own, id, root) that may be similar by their sketches."""
+    sketched = sets.select("id", "size", "sketch")
+    ones = sketched.join(sent(reliable_checkpoint(pairs.select(F.col("one").alias("id")).distinct())), "id").toDF("one", "size_1", "sketch_1")
+    longs = F.least(F.size("sketch"), F.size("sketch_1"))
+
+    def differing(a: Column, b: Column) -> Column:
+        return a.bitwiseXOR(b)
+
+    def folded(name: str) -> Column:
+        halves = F.zip_with(F.slice(name, 1, longs), F.slice(name, longs + 1, longs), differing)
+        return F.when(F.size(name) > longs, halves).otherwise(F.col(name))
+
+    apart = F.aggregate(F.zip_with(folded("sketch"), folded("sketch_1"), differing), F.lit(0), lambda n, bits: n + F.bit_count(bits))
+    common = F.floor((F.col("size_1") + F.col("size") - apart) / 2)
+    return reliable_checkpoint(sketched.join(sent(pairs), "id").join(ones, "one").filter(similar(F.col("size_1"), F.col("size"), common))
+                               .select("one", "own", "id", "root").distinct())
+
+
 def with_turns(places: DataFrame) -> DataFrame:
     """Places of shingles whose sets aren't all connected; those outside the largest component get a turn from 0 up to their number."""
     parts = places.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
@@ -181,7 +228,7 @@ def connect(sets: DataFrame, docs: DataFrame) -> DataFrame:
     earliest = rooted.groupBy("shingle").agg(F.min_by(F.struct("id", "root", "size", "at", *MARK_NAMES), F.struct("at", "id")).alias("one"))
     pairs = (met(earliest.select("shingle", "one.*"), rooted).groupBy("id", "root")
              .agg(F.min(F.struct("apart", "one", "own")).alias("best")).select("best.one", "best.own", "id", "root"))
-    roots = components(verified(reliable_checkpoint(pairs), docs))
+    roots = components(verified(closer(reliable_checkpoint(pairs), sets), docs))
 
     def with_roots(rows: DataFrame) -> DataFrame:
         return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
@@ -192,7 +239,7 @@ def connect(sets: DataFrame, docs: DataFrame) -> DataFrame:
     while last is not None and begin <= last:
         now = with_roots(waiting.filter(F.col("turn").isNull() | (F.col("turn") >= begin)))
         later = F.col("turn").isNull() | (F.col("turn") >= end) | (F.struct("turn", "id") > F.struct("turn_1", "one"))
-        pairs = reliable_checkpoint(met(now.filter(F.col("turn") < end), now).filter(later).select("one", "own", "id", "root").distinct())
+        pairs = closer(reliable_checkpoint(met(now.filter(F.col("turn") < end), now).filter(later).select("one", "own", "id", "root").distinct()), sets)
         if not pairs.isEmpty():
             joined = components(verified(pairs, docs)).select(F.col("node").alias("root"), F.col("root").alias("new"))
             moved = roots.join(joined, "root", "left").select("node", F.coalesce("new", "root").alias("root"))
@@ -241,8 +288,9 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def join_similar(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that similar documents lead to."""
     found = reliable_checkpoint(with_prefixes(docs).withColumn("row", F.monotonically_increasing_id()))
-    equal = (found.filter("size > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-             .select("set_a", "set_b", "first.row", F.col("first.doc_id").alias("first_id")))
+    equal = reliable_checkpoint(
+        found.filter("size > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+        .select("set_a", "set_b", "first.row", F.col("first.doc_id").alias("first_id")))
     sets = found.join(equal.select("row"), "row", "left_semi").withColumnRenamed("doc_id", "id")
     roots = connect(sets, docs)
     answers = (equal.join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")

@@ -1,7 +1,9 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import prefixes
 
@@ -74,6 +76,30 @@ def test_large_groups_and_chains_are_not_paired_throughout(documents, monkeypatc
     assert sum(compared) < 5 * len(texts)
 
 
+def test_shingles_shared_with_sets_of_other_sizes_do_not_travel_on(documents, monkeypatch):
+    # Made-up texts: beginnings of one long text, of which only the last two are similar.
+    monkeypatch.setattr(prefixes, "FREQUENT", 1)
+    monkeypatch.setattr(prefixes, "frequency_classes", lambda docs: np.zeros(1 << prefixes.COUNTER_BITS, dtype=np.uint8))
+    words = [f"w{i}" for i in range(1000)]
+    sets = prefixes.with_prefixes(documents([" ".join(words[:n]) for n in (60, 120, 240, 480, 960, 970)]))
+    places = prefixes.grouped(sets.withColumnRenamed("doc_id", "id").withColumn("row", F.monotonically_increasing_id()))
+    assert {r.id for r in places.select("id").distinct().collect()} == {4, 5}
+
+
+def test_texts_of_long_sets_that_are_not_similar_are_not_compared(documents, monkeypatch):
+    # Made-up texts of thousands of words that share a third, and two similar ones whose sketches differ in length.
+    shared, compared = [f"s{i}" for i in range(1000)], []
+    texts = [" ".join(shared + [f"t{k}_{i}" for i in range(2000 + k)]) for k in range(8)]
+    pair = [f"p{i}" for i in range(4200)]
+    texts += [" ".join(pair), " ".join(pair[:4000])]
+    monkeypatch.setattr(prefixes, "frequency_classes", lambda docs: np.zeros(1 << prefixes.COUNTER_BITS, dtype=np.uint8))
+    verified = prefixes.verified
+    monkeypatch.setattr(prefixes, "verified", lambda pairs, docs: compared.extend(pairs.collect()) or verified(pairs, docs))
+    rows = prefixes.join_similar(documents(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {**{i: i for i in range(9)}, 9: 8}
+    assert {(r.one, r.id) for r in compared} <= {(8, 9), (9, 8)}
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert prefixes.join_similar(documents(["x"]).limit(0)).count() == 0
     long = " ".join(f"w{i}" for i in range(60_000))
