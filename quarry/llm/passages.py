@@ -11,8 +11,10 @@ about a megabyte of text:
 2. For those anchors, each shard names its distinct windows.
 3. Windows that occur in several shards are confirmed there, and every shard but
    the one with the smallest id learns which of its windows came earlier.
-4. Each shard compiles its recurring windows into an Aho-Corasick automaton and
-   streams all its documents through it, which finds every occurrence.
+4. Each shard compiles the anchors of its recurring windows into an Aho-Corasick
+   automaton and streams all its documents through it. That locates every occurrence;
+   windows around the anchors found are then confirmed word by word. Anchors are short and
+   shared by neighbouring windows, so the automaton stays small.
 
 A null text has no words. A null id counts as larger than any other, and rows of
 the same id never remove each other's words. Other columns stay as they are, but
@@ -33,7 +35,7 @@ from pyspark.sql import types as T
 from quarry.llm.words import Words, find_words, shingle_hashes
 
 WINDOW, ANCHOR = 13, 5
-#: Bytes of text in a shard, on average; an automaton takes about fifty times the repeated part of it.
+#: Bytes of text in a shard, on average; an automaton takes some fifteen times the repeated part of it.
 SHARD_BYTES = 1 << 20
 _LAST_ID = 2**63 - 1
 
@@ -92,29 +94,27 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     shard holds: (at, which), a bit for each window from ``at`` on.
     """
     docs, ids, words = _ordered(docs)
-    windows, at = shingle_hashes(words, WINDOW)
-    _, first, distinct, count = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
+    windows, at, anchors, where = _anchored(words)
+    distinct, first, count = np.unique(windows, return_index=True, return_counts=True)
     earlier = np.zeros(len(words.hashes) + WINDOW, dtype=bool)
     begin, which = known["at"].to_numpy(), known["which"].to_numpy()
     for bit in range(WINDOW - ANCHOR + 1):
         earlier[begin[which >> bit & 1 == 1] + bit] = True
     came_earlier, owner = earlier[at[first]], words.owner()
-    sought = np.flatnonzero(came_earlier | (count > 1))
+    sought = came_earlier | (count > 1)
     covered = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    if len(sought):
-        letters = _spell(words.hashes)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for i, start in zip(sought.tolist(), at[first[sought]].tolist()):
-            automaton.add_word(letters[3 * start:3 * (start + WINDOW)], i)
-        automaton.make_automaton()
+    if sought.any():
+        distinct, first, came_earlier = distinct[sought], first[sought], came_earlier[sought]
         holder = np.where(came_earlier, -_LAST_ID, ids[owner[at[first]]])
-        for row, (low, high) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-            hits = list(automaton.iter(letters, 3 * low, 3 * high))
-            if hits:
-                ends, found = np.array(hits).T
-                ends = ends[holder[found] < ids[row]] // 3 + 1
-                covered[ends - WINDOW] += 1
-                covered[ends] -= 1
+        places = where[first[np.unique(anchors[first], return_index=True)[1]]]
+        near = np.flatnonzero(_locate(words, places)[where])
+        same = np.searchsorted(distinct, windows[near]).clip(max=len(distinct) - 1)
+        begin, model = at[near], at[first[same]]
+        gone = holder[same] < ids[owner[begin]]
+        for word in range(WINDOW):
+            gone &= words.hashes[begin + word] == words.hashes[model + word]
+        covered[begin[gone]] += 1
+        covered[begin[gone] + WINDOW] -= 1
     keep = np.cumsum(covered[:-1]) == 0
     removed = words.counts - np.diff(np.concatenate([[0], np.cumsum(keep)])[words.first])
     texts = docs["text"].cast(pa.binary()).to_pylist()
@@ -124,6 +124,19 @@ def remove_known(docs: pa.Table, known: pa.Table) -> pa.Table:
     return docs.drop_columns("__shard").append_column("n_words", pa.array(words.counts)).append_column("n_removed", pa.array(removed))
 
 
+def _locate(words: Words, places: np.ndarray) -> np.ndarray:
+    """For each word, whether one of the anchors at these places also starts there."""
+    letters = _spell(words.hashes)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    for start in places.tolist():
+        automaton.add_word(letters[3 * start:3 * (start + ANCHOR)])
+    automaton.make_automaton()
+    ends = np.fromiter((end for end, _ in automaton.iter(letters)), dtype=np.int64)
+    found = np.zeros(len(words.hashes), dtype=bool)
+    found[ends // 3 + 1 - ANCHOR] = True
+    return found
+
+
 def _spell(hashes: np.ndarray) -> str:
     """Three letters for each word, from three alphabets, so that matches begin at words and nodes have few branches."""
     distinct, word = np.unique(hashes, return_inverse=True)

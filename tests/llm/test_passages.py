@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,6 +63,26 @@ def test_windows_with_half_a_hash_in_common_differ(documents, monkeypatch):
     assert {r.n_removed for r in passages.remove_repeats(docs).collect()} == {0}
 
 
+def test_automata_stay_small(monkeypatch):
+    made, automaton = [], ahocorasick.Automaton
+    monkeypatch.setattr(ahocorasick, "Automaton", lambda *args: made.append(automaton(*args)) or made[-1])
+    n = 2000
+    text = " ".join(f"w{i}" for i in range(n))
+    docs = pa.table({"doc_id": [1, 2], "text": [text, f"new {text}"], "__shard": [0, 0]})
+    known = pa.table({"at": pa.array([], pa.int64()), "which": pa.array([], pa.int32())})
+    assert passages.remove_known(docs, known)["n_removed"].to_pylist() == [0, n]
+    assert 0 < sum(a.get_stats()["nodes_count"] for a in made) < 6 * n  # nodes for each repeated word, not each window
+
+
+def test_windows_around_a_shared_anchor_are_told_apart():
+    runs = [f"a{i} b c d e" for i in range(100_000)]
+    shared = runs[np.argmin(shingle_hashes(find_words(pa.array(runs)), passages.ANCHOR)[0])]  # anchors all windows below
+    passage = f"{shared} f g h i j k l m"
+    docs = pa.table({"doc_id": [1, 2, 3], "text": [passage, f"{shared} f g h i j k l n", f"x {passage}"], "__shard": [0, 0, 0]})
+    known = pa.table({"at": pa.array([], pa.int64()), "which": pa.array([], pa.int32())})
+    assert passages.remove_known(docs, known)["text"].to_pylist() == [passage, docs["text"][1].as_py(), "x"]
+
+
 def test_same_and_missing_ids(documents):
     text = " ".join(map(str, range(20)))
     docs = documents([(3, text), (3, text), (None, text), (None, text), (5, text)])
